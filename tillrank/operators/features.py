@@ -1,18 +1,23 @@
-"""Ranking features of customers, articles and candidate pairs, all from training purchases."""
+"""Ranking features of customers, articles and candidate pairs, all from training purchases.
+
+The purchases are summed once per customer and article. Both sides' features are roll-ups of
+that summary, so none of their distinct counts needs a pass of its own.
+"""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillrank.columns import ARTICLE, CATEGORY, CUSTOMER, PAIR
-from tillrank.functions.scalars import TINY, flag, or_zero, ratio, snap
+from tillrank.functions.scalars import TINY, decay, flag, or_zero, ratio, snap
 from tillrank.operators.candidates import STRATEGY_SCORES
-from tillrank.operators.periods import PurchaseLog, holdings
 from tillrank.operators.ranking import top_rows, with_dense_ranks
-from tillrank.operators.recall import POPULARITY_DAYS, favourite_categories, popularity_scores
+from tillrank.operators.recall import POPULARITY_DAYS, POPULARITY_DECAY, relative_appeal
 from tillrank.operators.skew import lookup
 from tillrank.operators.statistics import exact_median, modes
+from tillrank.session import materialize
 
 LAST_WEEK_DAYS = 7
 TREND_DAYS = 15
@@ -32,6 +37,7 @@ ARTICLE_CODES = [
     "section_no",
     "garment_group_no",
 ]
+DEMOGRAPHICS = ["age", "fn", "active"]
 RANKED_SCORES = [score for name, score in STRATEGY_SCORES.items() if name != "text_similarity"]
 
 # The feature columns of the matrix by family, in their order.
@@ -66,9 +72,7 @@ FAMILIES = {
         "n_unique_articles",
         "n_unique_categories",
         "exploration_rate",
-        "age",
-        "fn",
-        "active",
+        *DEMOGRAPHICS,
         "purchase_trend",
     ],
     "article": [
@@ -87,84 +91,138 @@ FAMILIES = {
     "article_code": ARTICLE_CODES,
 }
 
+_EXTREMES = {
+    "first_days_ago": (F.max, "days_ago"),
+    "last_days_ago": (F.min, "days_ago"),
+    "min_price": (F.min, "price"),
+    "max_price": (F.max, "price"),
+}
+
 
 def feature_names(*families: str) -> list[str]:
     """The columns of the given families, or of all."""
     return [name for family in families or FAMILIES for name in FAMILIES[family]]
 
 
-def _in_last_week() -> Column:
-    return F.col("days_ago") <= LAST_WEEK_DAYS
+def _additive_figures() -> dict[str, Column]:
+    days_ago, price = F.col("days_ago"), F.col("price")
+    last_week, popular = days_ago <= LAST_WEEK_DAYS, days_ago <= POPULARITY_DAYS
+    return {
+        "pairs": F.max(F.lit(1)),
+        "units": F.count("*"),
+        "priced": F.count(price),
+        "price_sum": F.sum(price),
+        "price_squares": F.sum(price * price),
+        "week_pairs": F.max(flag(last_week)),
+        "week_units": F.count_if(last_week),
+        "week_priced": F.count(F.when(last_week, price)),
+        "week_price_sum": F.sum(F.when(last_week, price)),
+        "recent_units": F.count_if(days_ago <= TREND_DAYS),
+        "older_units": F.count_if(days_ago.between(TREND_DAYS + 1, 2 * TREND_DAYS)),
+        "weighted_purchases": F.sum(flag(popular) * decay(days_ago, POPULARITY_DECAY)),
+        "unique_buyers": F.max(flag(popular)),
+    }
+
+
+def summarise_sales(training: DataFrame) -> DataFrame:
+    """The sums and extremes behind all features, per customer and article."""
+    return training.groupBy(*PAIR).agg(
+        *(figure.alias(name) for name, figure in _additive_figures().items()),
+        *(extreme(source).alias(name) for name, (extreme, source) in _EXTREMES.items()),
+    )
+
+
+def _rolled_up() -> list[Column]:
+    return [
+        *(F.sum(name).alias(name) for name in _additive_figures()),
+        *(extreme(name).alias(name) for name, (extreme, _) in _EXTREMES.items()),
+    ]
+
+
+def _mean_price() -> Column:
+    return snap(F.try_divide("price_sum", "priced"))
+
+
+def _price_deviation() -> Column:
+    """The sample standard deviation. Equal prices give exactly 0, not the sums' rounding error."""
+    variance = F.expr("(price_squares - price_sum * price_sum / priced) / (priced - 1)")
+    varies = F.col("min_price") < F.col("max_price")
+    return F.when(F.col("priced") > 1, snap(flag(varies) * F.sqrt(F.abs(variance))))
 
 
 def _units_per_day() -> Column:
-    return F.count("*") / (F.max("days_ago") + 1)
+    return F.col("units") / (F.col("first_days_ago") + 1)
 
 
 def _trend() -> Column:
     """The growth of purchases from the period before last to the last one."""
-    recent = F.count_if(F.col("days_ago") <= TREND_DAYS)
-    old = F.count_if(F.col("days_ago").between(TREND_DAYS + 1, 2 * TREND_DAYS))
-    return (recent - old) / (old + 1)
-
-
-def describe_customers(training: DataFrame, shoppers: DataFrame, articles: DataFrame) -> DataFrame:
-    """The 'customer' features of everyone who bought in training."""
-    habits = training.groupBy(CUSTOMER).agg(
-        F.count("*").alias("n_purchases"),
-        snap(F.avg("price")).alias("user_avg_price"),
-        snap(F.stddev_samp("price")).alias("user_std_price"),
-        snap(F.min("price")).alias("user_min_price"),
-        snap(F.max("price")).alias("user_max_price"),
-        F.max("days_ago").alias("days_since_first_purchase"),
-        F.min("days_ago").alias("days_since_last_purchase"),
-        _units_per_day().alias("purchase_frequency"),
-        F.count_if(_in_last_week()).alias("n_purchases_last_week"),
-        or_zero(snap(F.avg(F.when(_in_last_week(), F.col("price"))))).alias("avg_price_last_week"),
-        F.max(flag(_in_last_week())).alias("is_active_last_week"),
-        F.count_distinct(ARTICLE).alias("n_unique_articles"),
-        (F.count_distinct(ARTICLE) / F.count("*")).alias("exploration_rate"),
-        _trend().alias("purchase_trend"),
-    )
-    variety = (
-        training.join(articles.select(ARTICLE, CATEGORY), ARTICLE)
+    return (F.col("recent_units") - F.col("older_units")) / (F.col("older_units") + 1)
+
+
+def describe_habits(sales: DataFrame, articles: DataFrame) -> DataFrame:
+    """The 'customer' features that come from purchases, and each one's ``favourite_category``."""
+    by_category = sales.join(articles.select(ARTICLE, CATEGORY), ARTICLE, "left")
+    standing = F.when(F.isnotnull(CATEGORY), F.struct("units", -F.col(CATEGORY).cast("bigint")))
+    return (
+        by_category.groupBy(CUSTOMER, CATEGORY)
+        .agg(*_rolled_up())
         .groupBy(CUSTOMER)
-        .agg(F.count_distinct(CATEGORY).alias("n_unique_categories"))
+        .agg(
+            *_rolled_up(),
+            F.count(CATEGORY).alias("n_unique_categories"),
+            F.max_by(CATEGORY, standing).alias("favourite_category"),
+        )
+        .select(
+            CUSTOMER,
+            F.col("units").alias("n_purchases"),
+            _mean_price().alias("user_avg_price"),
+            _price_deviation().alias("user_std_price"),
+            snap(F.col("min_price")).alias("user_min_price"),
+            snap(F.col("max_price")).alias("user_max_price"),
+            F.col("first_days_ago").alias("days_since_first_purchase"),
+            F.col("last_days_ago").alias("days_since_last_purchase"),
+            _units_per_day().alias("purchase_frequency"),
+            F.col("week_units").alias("n_purchases_last_week"),
+            snap(ratio("week_price_sum", "week_priced")).alias("avg_price_last_week"),
+            flag(F.col("week_units") > 0).alias("is_active_last_week"),
+            F.col("pairs").alias("n_unique_articles"),
+            "n_unique_categories",
+            (F.col("pairs") / F.col("units")).alias("exploration_rate"),
+            _trend().alias("purchase_trend"),
+            "favourite_category",
+        )
     )
-    people = shoppers.select(CUSTOMER, *(F.col(c).cast("double") for c in ("age", "fn", "active")))
-    buyers = people.join(training.select(CUSTOMER).distinct(), CUSTOMER, "left_semi")
+
+
+def describe_customers(sales: DataFrame, shoppers: DataFrame, articles: DataFrame) -> DataFrame:
+    """Habits with demographics. A missing age is the buyers' median, a missing flag 0."""
+    people = shoppers.select(CUSTOMER, *(F.col(name).cast("double") for name in DEMOGRAPHICS))
+    buyers = materialize(describe_habits(sales, articles).join(people, CUSTOMER, "left"))
     return (
-        habits.join(variety, CUSTOMER, "left")
-        .join(people, CUSTOMER, "left")
-        .fillna(0, ["n_unique_categories", "fn", "active"])
+        buyers.fillna(0, ["fn", "active"])
         .withColumn("age", F.coalesce("age", F.lit(exact_median(buyers, "age"))))
-        .select(CUSTOMER, *FAMILIES["customer"])
+        .select(CUSTOMER, *FAMILIES["customer"], "favourite_category")
     )
 
 
-def describe_articles(log: PurchaseLog, articles: DataFrame) -> DataFrame:
+def describe_articles(sales: DataFrame, articles: DataFrame) -> DataFrame:
     """The 'article' and 'article_code' features of everything that sold in training."""
-    per_buyer = log.training.groupBy(*PAIR).agg(F.min("days_ago").alias("days_ago"))
-    buyers = per_buyer.groupBy(ARTICLE).agg(
-        F.count("*").alias("n_unique_buyers"), F.count_if(_in_last_week()).alias("buyers_last_week")
-    )
-    sales = log.training.groupBy(ARTICLE).agg(
-        F.count("*").alias("total_sales"),
-        snap(F.avg("price")).alias("item_avg_price"),
-        snap(F.stddev_samp("price")).alias("item_std_price"),
-        F.max("days_ago").alias("days_since_first_sale"),
-        F.min("days_ago").alias("days_since_last_sale"),
+    totals = materialize(sales.groupBy(ARTICLE).agg(*_rolled_up()))
+    return totals.join(articles.select(ARTICLE, *ARTICLE_CODES), ARTICLE, "left").select(
+        ARTICLE,
+        F.col("units").alias("total_sales"),
+        F.col("pairs").alias("n_unique_buyers"),
+        _mean_price().alias("item_avg_price"),
+        _price_deviation().alias("item_std_price"),
+        F.col("first_days_ago").alias("days_since_first_sale"),
+        F.col("last_days_ago").alias("days_since_last_sale"),
         _units_per_day().alias("sales_frequency"),
-        F.count_if(_in_last_week()).alias("sales_last_week"),
+        F.col("week_units").alias("sales_last_week"),
+        F.col("week_pairs").alias("buyers_last_week"),
         _trend().alias("sales_trend"),
-    )
-    return (
-        sales.join(buyers, ARTICLE)
-        .join(popularity_scores(log.recent(POPULARITY_DAYS)), ARTICLE, "left")
-        .withColumn("item_popularity_score", or_zero(snap(F.col("popularity_score"))))
-        .join(articles.select(ARTICLE, *ARTICLE_CODES), ARTICLE, "left")
-        .select(ARTICLE, *feature_names("article", "article_code"))
-    )
+        relative_appeal(totals).alias("item_popularity_score"),
+        *ARTICLE_CODES,
+    ).withColumn("item_popularity_score", snap(F.col("item_popularity_score")))
 
 
 def _purchase_positions(training: DataFrame) -> DataFrame:
@@ -184,31 +242,35 @@ def _purchase_positions(training: DataFrame) -> DataFrame:
     )
 
 
-def with_history_features(pairs: DataFrame, training: DataFrame, articles: DataFrame) -> DataFrame:
-    """Add the 'pair_history' features, which relate a candidate to what the customer bought."""
-    held = holdings(training)
-    favourite = favourite_categories(held, articles, 1)
-    customers = (
-        training.groupBy(CUSTOMER)
-        .agg(F.avg("price").alias("usual_price"), F.stddev_samp("price").alias("price_spread"))
-        .join(favourite.select(CUSTOMER, F.col(CATEGORY).alias("favourite")), CUSTOMER, "left")
-    )
-    sold = (
-        training.groupBy(ARTICLE)
-        .agg(F.avg("price").alias("going_price"))
-        .join(articles.select(ARTICLE, F.col(CATEGORY).alias("category")), ARTICLE, "left")
-    )
-    known = pairs.join(held, PAIR, "left").join(_purchase_positions(training), PAIR, "left")
-    surcharge = F.col("going_price") - F.col("usual_price")
-    return lookup(lookup(known, sold, ARTICLE), customers, CUSTOMER).select(
-        *pairs.columns,
-        flag(F.col("units") > 0).alias("has_purchased_item"),
-        F.least("position", F.lit(NEVER_BOUGHT)).cast("int").alias("purchase_position"),
-        F.coalesce("days_ago", F.lit(NEVER_BOUGHT)).alias("days_since_item_purchase"),
-        flag(F.col("category") == F.col("favourite")).alias("category_match"),
-        snap(ratio(surcharge, F.col("price_spread") + PRICE_GUARD)).alias("price_vs_user_avg"),
-        flag(surcharge < -TINY).alias("is_cheaper_than_usual"),
-    )
+def with_entity_features(pairs: DataFrame, customers: DataFrame, articles: DataFrame) -> DataFrame:
+    """Add customer and article features to pairs; they are null for anyone without a history."""
+    return lookup(lookup(pairs, customers, CUSTOMER), articles, ARTICLE)
+
+
+@dataclass(frozen=True)
+class History:
+    """The training purchases with their stored summary and the feature tables made from it."""
+
+    training: DataFrame
+    sales: DataFrame
+    customers: DataFrame
+    articles: DataFrame
+
+    def describe(self, pairs: DataFrame) -> DataFrame:
+        """Add the customer's and the article's features, and the 'pair_history' that relates them."""
+        last_bought = self.sales.select(*PAIR, "last_days_ago")
+        bought = last_bought.join(_purchase_positions(self.training), PAIR, "left")
+        known = with_entity_features(pairs.join(bought, PAIR, "left"), self.customers, self.articles)
+        surcharge = F.col("item_avg_price") - F.col("user_avg_price")
+        relations = {
+            "has_purchased_item": flag(F.isnotnull("last_days_ago")),
+            "purchase_position": F.least("position", F.lit(NEVER_BOUGHT)).cast("int"),
+            "days_since_item_purchase": F.coalesce("last_days_ago", F.lit(NEVER_BOUGHT)),
+            "category_match": flag(F.col(CATEGORY) == F.col("favourite_category")),
+            "price_vs_user_avg": snap(ratio(surcharge, F.col("user_std_price") + PRICE_GUARD)),
+            "is_cheaper_than_usual": flag(surcharge < -TINY),
+        }
+        return known.withColumns(relations).drop("last_days_ago", "position", "favourite_category")
 
 
 def with_rank_features(pool: DataFrame) -> DataFrame:
@@ -228,35 +290,22 @@ def with_rank_features(pool: DataFrame) -> DataFrame:
     )
 
 
-def with_entity_features(pairs: DataFrame, customers: DataFrame, articles: DataFrame) -> DataFrame:
-    """Add customer and article features to pairs; they are null for anyone without a history."""
-    return lookup(lookup(pairs, customers, CUSTOMER), articles, ARTICLE)
-
-
-def assemble_matrix(
-    pool: DataFrame,
-    training: DataFrame,
-    articles: DataFrame,
-    customer_features: DataFrame,
-    article_features: DataFrame,
-) -> DataFrame:
+def assemble_matrix(pool: DataFrame, history: History) -> DataFrame:
     """Every candidate of a stored pool with the features of all families, and no gaps.
 
     A missing code becomes the most frequent one over the pool, any other gap 0.
     """
-    votes = pool.groupBy(ARTICLE).count().join(article_features, ARTICLE)
-    fills = modes(votes, ARTICLE_CODES, "count")
-    pairs = with_history_features(with_rank_features(pool), training, articles)
-    matrix = with_entity_features(pairs, customer_features, article_features)
-    return matrix.select(*PAIR, *feature_names()).fillna(fills).fillna(0)
+    votes = pool.groupBy(ARTICLE).count().join(history.articles, ARTICLE)
+    matrix = history.describe(with_rank_features(pool)).select(*PAIR, *feature_names())
+    return refuse_gaps(matrix.fillna(modes(votes, ARTICLE_CODES, "count")).fillna(0), feature_names())
 
 
-def refuse_gaps(matrix: DataFrame) -> DataFrame:
-    """The same rows, but computing them fails at the first null or NaN feature."""
+def refuse_gaps(matrix: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The same rows, but computing them fails at the first null or NaN among these features."""
     # NaN sorts above every number, so it is the greatest value wherever it occurs.
-    values = ", ".join(f"coalesce(double({name}), double('NaN'))" for name in feature_names())
+    values = ", ".join(f"coalesce(double({name}), double('NaN'))" for name in names)
     problem = F.raise_error(F.format_string("The features of %s and %d have a gap.", *PAIR))
-    checked = F.when(F.expr(f"isnan(greatest({values}))"), problem).otherwise(F.col(ARTICLE))
+    checked = F.when(F.expr(f"isnan(greatest(0, {values}))"), problem).otherwise(F.col(ARTICLE))
     return matrix.withColumn(ARTICLE, checked)
 
 

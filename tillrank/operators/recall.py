@@ -3,7 +3,7 @@
 ``held`` is always the result of ``periods.holdings`` and ``recent`` that of ``PurchaseLog.recent``.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillrank.columns import ARTICLE, CATEGORY, CUSTOMER, DATE, PAIR
@@ -33,6 +33,12 @@ def repurchase_candidates(held: DataFrame, count: int = 25) -> DataFrame:
     return latest_holdings(held, count).select(*PAIR, score.alias("repurchase_score"))
 
 
+def relative_appeal(articles: DataFrame) -> Column:
+    """An article's mix of ``weighted_purchases`` and ``unique_buyers`` over the best in the table."""
+    appeal = SALES_WEIGHT * F.col("weighted_purchases") + BUYERS_WEIGHT * F.col("unique_buyers")
+    return appeal / articles.agg(F.max(appeal)).scalar()
+
+
 def popularity_scores(recent: DataFrame, units: str | None = None) -> DataFrame:
     """Score articles by decayed sales and distinct buyers, so that the best one gets 1.
 
@@ -45,8 +51,7 @@ def popularity_scores(recent: DataFrame, units: str | None = None) -> DataFrame:
             F.count_distinct(CUSTOMER).alias("unique_buyers"),
         )
     )
-    appeal = SALES_WEIGHT * F.col("weighted_purchases") + BUYERS_WEIGHT * F.col("unique_buyers")
-    return totals.withColumn("popularity_score", appeal / totals.agg(F.max(appeal)).scalar())
+    return totals.withColumn("popularity_score", relative_appeal(totals))
 
 
 def popular_candidates(customers: DataFrame, popularity: DataFrame, count: int = 25) -> DataFrame:

@@ -16,27 +16,30 @@ from tillrank.sources.shop import EMBEDDING_SIZE, Shop, first_existing
 from tillrank.sources.workspace import Workspace
 
 INPUTS = ("purchases", "shoppers", "articles")
-DEMOGRAPHICS = ["age", "fn", "active"]
 
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each training customer's spending, recency, variety, demographics and trend."""
     shop = Shop(spark, data_dir)
-    training = PurchaseLog(shop["purchases"]).training
-    return features.describe_customers(training, shop["shoppers"], shop["articles"])
+    sales = features.summarise_sales(PurchaseLog(shop["purchases"]).training)
+    return features.describe_customers(sales, shop["shoppers"], shop["articles"]).drop("favourite_category")
 
 
 def article_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each sold article's sales, prices, recency, trend, popularity and codes."""
     shop = Shop(spark, data_dir)
-    return features.describe_articles(PurchaseLog(shop["purchases"]), shop["articles"])
+    sales = features.summarise_sales(PurchaseLog(shop["purchases"]).training)
+    return features.describe_articles(sales, shop["articles"])
 
 
 def pair_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relate each delivered candidate to what, when and how dearly its customer bought."""
     shop = Shop(spark, data_dir)
-    pairs = shop["nominations"].select(*PAIR).distinct()
-    return features.with_history_features(pairs, PurchaseLog(shop["purchases"]).training, shop["articles"])
+    training, articles = PurchaseLog(shop["purchases"]).training, shop["articles"]
+    sales = materialize(features.summarise_sales(training))
+    sides = features.describe_habits(sales, articles), features.describe_articles(sales, articles)
+    described = features.History(training, sales, *sides).describe(shop["nominations"].select(*PAIR).distinct())
+    return described.select(*PAIR, *features.FAMILIES["pair_history"])
 
 
 def pair_rank_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,20 +48,14 @@ def pair_rank_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.with_rank_features(pool).select(*PAIR, *features.FAMILIES["pair_rank"])
 
 
-def stored_entity_features(shop: Shop, log: PurchaseLog, workspace: Workspace) -> list[DataFrame]:
-    """The customer and the article feature table, each built unless it is finished already."""
-    builders = {
-        "customer_features": lambda: features.describe_customers(log.training, shop["shoppers"], shop["articles"]),
-        "article_features": lambda: features.describe_articles(log, shop["articles"]),
-    }
-    return [*workspace.stage_all(**builders).values()]
-
-
-def matrix_for(pool: DataFrame, shop: Shop, log: PurchaseLog, workspace: Workspace) -> DataFrame:
-    """The feature matrix of a stored pool. Computing it fails if a null or NaN is left."""
-    entities = stored_entity_features(shop, log, workspace)
-    matrix = features.assemble_matrix(pool, log.training, shop["articles"], *entities)
-    return features.refuse_gaps(matrix)
+def stored_history(shop: Shop, log: PurchaseLog, workspace: Workspace) -> features.History:
+    """The sales summary and both feature tables, each built unless it is finished already."""
+    sales = workspace.stage("sales_summary", lambda: features.summarise_sales(log.training))
+    sides = workspace.stage_all(
+        customer_features=lambda: features.describe_customers(sales, shop["shoppers"], shop["articles"]),
+        article_features=lambda: features.describe_articles(sales, shop["articles"]),
+    )
+    return features.History(log.training, sales, *sides.values())
 
 
 def report_matrix(matrix: DataFrame, workspace: Workspace) -> None:
@@ -82,7 +79,8 @@ def build_feature_matrix(
     pool = first_existing(spark, sources or [shop.path("nominations"), workspace.path("candidates")])
     if "strategy" in pool.columns:
         pool = materialize(candidates.merge(pool))
-    matrix = workspace.write("feature_matrix", matrix_for(pool, shop, PurchaseLog(shop["purchases"]), workspace))
+    history = stored_history(shop, PurchaseLog(shop["purchases"]), workspace)
+    matrix = workspace.write("feature_matrix", features.assemble_matrix(pool, history))
     report_matrix(matrix, workspace)
     return matrix
 
@@ -90,8 +88,8 @@ def build_feature_matrix(
 def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the customer and article features over the training pairs, and against the label."""
     shop = Shop(spark, data_dir)
-    entities = stored_entity_features(shop, PurchaseLog(shop["purchases"]), Workspace(spark))
-    rows = features.with_entity_features(distinct_pairs(shop["train_pairs"]), *entities)
+    history = stored_history(shop, PurchaseLog(shop["purchases"]), Workspace(spark))
+    rows = features.with_entity_features(distinct_pairs(shop["train_pairs"]), history.customers, history.articles)
     return features.profile_features(rows, features.feature_names("customer", "article"))
 
 
@@ -105,12 +103,12 @@ def standardise_features(spark: SparkSession, data_dir: str, output_dir: str | N
     """Standardise demographics and image vectors with statistics of the training pairs alone."""
     shop = Shop(spark, data_dir)
     pairs = materialize(labelled_subsets(shop))
-    people = shop["shoppers"].select(CUSTOMER, F.array(*DEMOGRAPHICS).alias("user_values"))
+    people = shop["shoppers"].select(CUSTOMER, F.array(*features.DEMOGRAPHICS).alias("user_values"))
     images = shop["article_vectors"].select(ARTICLE, F.col("embedding").alias("image_values"))
     fitted = side_by_side(
         spark,
         {
-            "user_values": lambda: encoding.standard_scores(pairs, people, len(DEMOGRAPHICS)),
+            "user_values": lambda: encoding.standard_scores(pairs, people, len(features.DEMOGRAPHICS)),
             "image_values": lambda: encoding.standard_scores(pairs, images, EMBEDDING_SIZE),
         },
     )

@@ -122,10 +122,9 @@ GROUP BY product_type_no, article_id QUALIFY place <= 10
 """
 
 CATEGORY_CANDIDATES = f"""
-WITH {PERIODS}
+WITH {PERIODS}, favourites AS ({CUSTOMER_TOP_CATEGORIES}), leaders AS ({CATEGORY_BESTSELLERS})
 SELECT customer_id, article_id, 1 / leaders.place AS category_score
-FROM ({CUSTOMER_TOP_CATEGORIES}) JOIN ({CATEGORY_BESTSELLERS}) leaders USING (product_type_no)
-LEFT JOIN held USING (customer_id, article_id) WHERE units IS NULL
+FROM favourites JOIN leaders USING (product_type_no) ANTI JOIN held USING (customer_id, article_id)
 """
 
 CLOSEST_VECTORS = f"""
