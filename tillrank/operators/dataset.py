@@ -43,6 +43,12 @@ def summarise_selection(selected: DataFrame) -> DataFrame:
     )
 
 
+def ground_truth(validation: DataFrame) -> DataFrame:
+    """Each customer's ``purchased_articles``, ascending with repeats."""
+    runs = validation.groupBy(*PAIR).count()
+    return runs.groupBy(CUSTOMER).agg(collect_runs(ARTICLE, "count").alias("purchased_articles"))
+
+
 def list_histories(training: DataFrame) -> DataFrame:
     """Each customer's distinct articles ascending, and all their purchases newest first."""
     runs = training.groupBy(*PAIR, "days_ago").count()

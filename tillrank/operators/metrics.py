@@ -89,15 +89,15 @@ def all_map_variants(lists: DataFrame) -> DataFrame:
     )
 
 
-def metrics_at(lists: DataFrame, cutoffs: Sequence[int] = CUTOFFS) -> DataFrame:
-    """MAP, precision, recall and NDCG per model at each cutoff, from one ranking."""
+def metrics_at(lists: DataFrame, cutoffs: Sequence[int] = CUTOFFS, by: Sequence[str] = ()) -> DataFrame:
+    """MAP, precision, recall and NDCG per model and ``by`` group at each cutoff, from one ranking."""
     cut = lists.withColumn("k", F.explode(F.lit(list(cutoffs)))).withColumn(
         "hits", F.filter("hits", lambda place: place <= F.col("k"))
     )
     n_hits, n_positive, shown = F.size("hits"), F.col("n_positive"), F.least("n_pairs", "k")
     ideal_gain = _discounted_gain(F.sequence(F.lit(1), F.least(n_positive, shown)))
     ndcg = _discounted_gain("hits") / ideal_gain
-    return cut.groupBy("model", "k").agg(
+    return cut.groupBy("model", *by, "k").agg(
         mean_average_precision("truth").alias("map_at_k"),
         F.avg(n_hits / shown).alias("precision_at_k"),
         or_zero(F.avg(F.when(n_positive > 0, n_hits / n_positive))).alias("recall_at_k"),

@@ -24,7 +24,7 @@ def article_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def article_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh the 100 most frequent informative words and word pairs in each article's text."""
     shop = Shop(spark, data_dir)
-    return text.tfidf(text.corpus(shop["articles"]), shop["stop_words"]).drop("term_no")
+    return text.tfidf(text.corpus(shop["articles"]), shop["stop_words"]).cells()
 
 
 def article_text_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -38,11 +38,13 @@ SELECT customer_id, article_id, 1 / (sum(place - 1) + 1) AS borda_score,
 FROM ranked GROUP BY customer_id, article_id
 """
 
+_ENSEMBLES = "['equal', 'preset', 'performance', 'best_only', 'borda', 'reciprocal']"
+
 ENSEMBLE_COMPARISON = f"""
 WITH {ALIGNED_SCORES},
 combined AS (
     SELECT customer_id, article_id, label,
-        unnest(['equal', 'preset', 'performance', 'best_only', 'borda', 'reciprocal']) AS model,
+        unnest({_ENSEMBLES}) AS model,
         unnest([
             equal_score, preset_score, performance_score, best_only_score, borda_score, reciprocal_score
         ]) AS score
@@ -53,7 +55,9 @@ combined AS (
 singles AS ({_map_by_model("scores")}),
 methods AS (
     SELECT *, 'model' AS kind FROM singles
-    UNION ALL SELECT *, 'ensemble' FROM ({_map_by_model("combined")})
+    UNION ALL SELECT model, coalesce(quality, 0), 'ensemble'
+    FROM (SELECT unnest({_ENSEMBLES}) AS model)
+    LEFT JOIN ({_map_by_model("combined")}) USING (model)
 )
 SELECT model AS method, kind, quality AS map_at_12,
     100 * (quality / (SELECT nullif(max(quality), 0) FROM singles) - 1) AS improvement_pct,

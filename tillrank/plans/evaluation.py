@@ -1,9 +1,12 @@
 """Jobs that measure how well the delivered rankers order the evaluation pairs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillrank.columns import CUSTOMER
 from tillrank.operators import metrics
 from tillrank.operators.periods import PurchaseLog
+from tillrank.operators.sampling import hold_out_customers
 from tillrank.plans.ensembles import delivered_scores
 from tillrank.sources.shop import Shop
 from tillrank.sources.workspace import Workspace
@@ -22,6 +25,14 @@ def evaluate_models(spark: SparkSession, data_dir: str, output_dir: str | None =
     return stored["model_metrics"]
 
 
+def evaluate_on_test_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the rankers' metrics for validation and test customers apart, to expose overtuning."""
+    board = delivered_scores(spark, data_dir)
+    lists = metrics.hit_lists(board.rows(), exact_order=True).join(hold_out_customers(board.table), CUSTOMER)
+    subset = F.when(F.col("held_out"), "test").otherwise("val")
+    return metrics.metrics_at(lists.withColumn("subset", subset), by=["subset"])
+
+
 def map_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each ranker's MAP@12 under four definitions, so that outside figures can be compared."""
     scores = delivered_scores(spark, data_dir).rows()

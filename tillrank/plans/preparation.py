@@ -7,6 +7,7 @@ from tillrank.columns import ARTICLE, CUSTOMER
 from tillrank.functions.scalars import SEED
 from tillrank.operators import activity, dataset
 from tillrank.operators.periods import PurchaseLog, holdings
+from tillrank.operators.quality import narrow_columns
 from tillrank.session import materialize, side_by_side
 from tillrank.sources.shop import Shop
 from tillrank.sources.workspace import Workspace
@@ -114,6 +115,17 @@ def prepare_active_dataset(
     return selected
 
 
+def validation_ground_truth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List what every validation customer bought, without any sampling or article filter."""
+    return dataset.ground_truth(PurchaseLog(Shop(spark, data_dir)["purchases"]).validation)
+
+
+def narrow_purchase_types(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the purchases with each numeric column in the narrowest type that holds its range."""
+    narrowed = narrow_columns(Shop(spark, data_dir)["purchases"])
+    return Workspace(spark, output_dir).write("narrowed_purchases", narrowed)
+
+
 def purchase_histories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each training customer's set of articles and their full purchase list, newest first."""
     training = PurchaseLog(Shop(spark, data_dir)["purchases"]).training

@@ -40,6 +40,12 @@ QUALIFY count(*) FILTER (age_days > 7) OVER (PARTITION BY article_id) >= 2
     OR min(age_days) OVER (PARTITION BY article_id) <= 7
 """
 
+GROUND_TRUTH = f"""
+WITH {PERIODS}
+SELECT customer_id, list(article_id ORDER BY article_id) AS purchased_articles
+FROM validation GROUP BY customer_id
+"""
+
 PURCHASE_HISTORIES = f"""
 WITH {PERIODS}
 SELECT customer_id, list(DISTINCT article_id ORDER BY article_id) AS purchased_articles,
