@@ -11,14 +11,19 @@ def vector_literal(values: Iterable[float]) -> Column:
     return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
 
 
-def dot(left: str, right: str, size: int) -> Column:
-    """The dot product of two vector columns, written out so that Spark compiles it."""
-    return F.expr(" + ".join(f"double({left}[{i}]) * {right}[{i}]" for i in range(size)))
+def total(values: Column) -> Column:
+    """The sum of an array's elements."""
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+
+def dot(left: Column | str, right: Column | str) -> Column:
+    """The dot product of two vectors, in double precision; null if either is null."""
+    return total(F.zip_with(left, right, lambda x, y: x.cast("double") * y))
 
 
 def length(vector: Column | str) -> Column:
     """The Euclidean length of a vector."""
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x))
+    return F.sqrt(dot(vector, vector))
 
 
 def has_direction(vector: Column | str) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillrank.columns import ARTICLE, CUSTOMER, PAIR
+from tillrank.functions.arrays import total
 from tillrank.functions.scalars import or_zero, tie_key
 from tillrank.operators.candidates import truth_sizes
 from tillrank.operators.periods import PurchaseLog
@@ -35,16 +36,12 @@ def hit_lists(scores: DataFrame, k: int = LIST_LENGTH, exact_order: bool = False
     return sizes.join(hits, LIST)
 
 
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
-
-
 def _summed_precision() -> Column:
-    return _total(F.transform("hits", lambda place, earlier: (earlier + 1) / place))
+    return total(F.transform("hits", lambda place, earlier: (earlier + 1) / place))
 
 
 def _discounted_gain(places: Column | str) -> Column:
-    return _total(F.transform(places, lambda place: 1 / F.log2(place + 1)))
+    return total(F.transform(places, lambda place: 1 / F.log2(place + 1)))
 
 
 def mean_average_precision(variant: str, k: int = LIST_LENGTH) -> Column:

@@ -10,7 +10,7 @@ from tillrank.columns import ARTICLE, CATEGORY, CUSTOMER, DATE, PAIR
 from tillrank.functions.scalars import decay, tie_key
 from tillrank.operators.ranking import best_articles, top_rows
 from tillrank.operators.similarity import as_cells, nearest_rows
-from tillrank.operators.skew import lookup
+from tillrank.operators.skew import lookup, salted_join
 from tillrank.session import materialize
 
 POPULARITY_DAYS = 14
@@ -20,6 +20,7 @@ POPULARITY_DECAY = 0.1
 # Popularity weighs decayed sales against distinct buyers.
 SALES_WEIGHT, BUYERS_WEIGHT = 0.7, 0.3
 POSITION_PENALTY = 0.01
+SLICE_ARTICLES = 500
 
 
 def latest_holdings(held: DataFrame, count: int) -> DataFrame:
@@ -130,7 +131,7 @@ def neighbour_candidates(held: DataFrame, neighbours: DataFrame, count: int = 15
     """Propose unbought articles by the summed similarity of the neighbours who bought them."""
     theirs = held.select(F.col(CUSTOMER).alias("neighbour_id"), ARTICLE)
     scored = (
-        neighbours.join(theirs, "neighbour_id")
+        salted_join(neighbours, theirs, "neighbour_id", ARTICLE, SLICE_ARTICLES)
         .groupBy(*PAIR)
         .agg(F.sum("similarity").alias("userknn_score"))
         .join(held, PAIR, "left_anti")

@@ -257,12 +257,11 @@ def cosine_to_holders(cells: DataFrame, asked: DataFrame, tiling: Tiling = Tilin
 
 
 def _shares_of_hubs(cells: DataFrame, asked: DataFrame, workload: _Workload) -> DataFrame:
-    size = len(workload.hubs)
     of_rows = materialize(workload.hub_weights(cells))
-    sums = F.array(*(F.sum(F.col("hubs")[hub]) for hub in range(size)))
+    sums = F.array(*(F.sum(F.col("hubs")[hub]) for hub in range(len(workload.hubs))))
     of_holders = cells.join(of_rows, "row").groupBy("feature").agg(sums.alias("holder_hubs"))
     both = lookup(asked.join(of_rows, "row"), of_holders, "feature", "inner")
-    return both.select("row", "feature", dot("hubs", "holder_hubs", size).alias("total"))
+    return both.select("row", "feature", dot("hubs", "holder_hubs").alias("total"))
 
 
 def added_products(cells: DataFrame, tiling: Tiling = Tiling(tile_products=20_000_000, max_hubs=0)) -> DataFrame:

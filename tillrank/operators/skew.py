@@ -36,3 +36,16 @@ def slice_groups(table: DataFrame, group: Sequence[str], member: str, limit: int
         .fillna({"n_slices": 1})
         .withColumn("slice", hash_bucket(F.col("n_slices"), member))
     )
+
+
+def salted_join(left: DataFrame, right: DataFrame, key: str, member: str, limit: int) -> DataFrame:
+    """An inner join in which one key may have very many right rows, each a different ``member``.
+
+    Spark judges skew by a partition's input and cannot see that such a key multiplies rows. So
+    its right rows are sliced, and its left rows are copied to every slice.
+    """
+    slices = F.coalesce("n_slices", F.lit(1))
+    copied = lookup(left, oversized_groups(right, [key], limit), key)
+    copied = copied.select(*left.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"))
+    sliced = slice_groups(right, [key], member, limit)
+    return copied.join(sliced, [key, "slice"]).drop("slice", "n_slices")

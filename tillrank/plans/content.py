@@ -76,7 +76,7 @@ def add_semantic_features(
         held = materialize(holdings(PurchaseLog(shop["purchases"]).training))
         profiles = taste.mean_profiles(held, vectors, EMBEDDING_SIZE)
         spread = taste.diversity(held, vectors).drop("n_vectors")
-        extended = taste.with_profile_match(pairs, profiles, vectors, EMBEDDING_SIZE)
+        extended = taste.with_profile_match(pairs, profiles, vectors)
         extended = lookup(extended, spread, CUSTOMER).fillna(0, spread.columns[1:])
         extended = lookup(extended, encoding.frequency_codes(shop["articles"]), ARTICLE)
     else:
