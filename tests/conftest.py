@@ -16,7 +16,14 @@ NULLABLE = {
     "nominations": ["score"],
     "model_scores": ["pred_score"],
 }
-REPEATABLE = ["purchases", "purchase_feed", "nominations", "train_pairs", "eval_pairs", "model_scores"]
+REPEATABLE = [
+    "purchases",
+    "purchase_feed",
+    "nominations",
+    "train_pairs",
+    "eval_pairs",
+    "model_scores",
+]
 
 
 @pytest.fixture(scope="session")
@@ -49,7 +56,7 @@ def empty_shop(spark, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def odd_shop(spark, shop, tmp_path_factory):
-    """The shop with more nulls and repeats, and a customer and an article on a third of all rows."""
+    """The shop with more nulls and repeats, and one customer and article on a third of the rows."""
     random = np.random.default_rng(7)
     tables = {name: pq.read_table(f"{shop}/{name}.parquet") for name in SCHEMAS}
 

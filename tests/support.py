@@ -55,12 +55,16 @@ def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
     if not len(found):
         return
     scalars = [field for field in found.schema if not pa.types.is_list(field.type)]
-    order = [(f.name, "ascending") for f in sorted(scalars, key=lambda f: pa.types.is_floating(f.type))]
+    order = [
+        (f.name, "ascending") for f in sorted(scalars, key=lambda f: pa.types.is_floating(f.type))
+    ]
     found, expected = found.sort_by(order), expected.sort_by(order)
     for name in found.column_names:
         mine, theirs = found[name], expected[name]
         if pa.types.is_list(mine.type):
-            assert pc.list_value_length(mine).to_pylist() == pc.list_value_length(theirs).to_pylist()
+            assert pc.list_value_length(mine).to_pylist() == pc.list_value_length(
+                theirs
+            ).to_pylist()
             mine, theirs = pc.list_flatten(mine), pc.list_flatten(theirs)
         theirs = theirs.cast(mine.type)
         assert mine.is_null().equals(theirs.is_null()), name
@@ -87,5 +91,7 @@ def map_at_12(scores: pd.DataFrame, column: str = "pred_score", cap: float = np.
     for _, labels in ranked.groupby("customer_id").label:
         places = np.flatnonzero(labels.to_numpy()[:12]) + 1
         if len(places):
-            precisions.append(sum((i + 1) / p for i, p in enumerate(places)) / min(labels.sum(), cap))
+            precisions.append(
+                sum((i + 1) / p for i, p in enumerate(places)) / min(labels.sum(), cap)
+            )
     return float(np.mean(precisions or [0]))

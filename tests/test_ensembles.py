@@ -18,21 +18,36 @@ from tillrank.sources.shop import SCHEMAS
 
 def test_metrics_of_three_known_lists(spark):
     positives = {"hits": {1, 3, *range(13, 27)}, "misses": {20}, "nothing": set()}
-    rows = [("m", name, a, int(a in bought), -a) for name, bought in positives.items() for a in range(1, 31)]
+    rows = [
+        ("m", name, a, int(a in bought), -a)
+        for name, bought in positives.items()
+        for a in range(1, 31)
+    ]
     schema = "model string, customer_id string, article_id bigint, label int, pred_score double"
     lists = metrics.hit_lists(small_table(spark, rows, schema))
     summed = 1 + 2 / 3
     variants = metrics.all_map_variants(lists).first()
     assert variants[1:] == pytest.approx((2, 1, summed / 12, summed / 4, summed / 16, summed / 2))
     ndcg = 1.5 / (1.5 + 1 / math.log2(3))
-    assert metrics.metrics_at(lists, [3]).first()[2:] == pytest.approx((summed / 16, 2 / 9, 1 / 16, ndcg / 2))
+    assert metrics.metrics_at(lists, [3]).first()[2:] == pytest.approx(
+        (summed / 16, 2 / 9, 1 / 16, ndcg / 2)
+    )
 
 
 def test_board_ignores_unreal_scores_and_leaves_constants_alone(spark):
     pairs = small_table(spark, [("c", 1, 1), ("c", 1, 1), ("c", 2, 0)], SCHEMAS["eval_pairs"])
-    given = [("c", 1, "a", math.nan), ("c", 1, "a", -2.0), ("c", 9, "a", 5.0), ("c", 1, "b.v2", 3.0), ("c", 2, "b.v2", 3.0)]
+    given = [
+        ("c", 1, "a", math.nan),
+        ("c", 1, "a", -2.0),
+        ("c", 9, "a", 5.0),
+        ("c", 1, "b.v2", 3.0),
+        ("c", 2, "b.v2", 3.0),
+    ]
     board = ScoreBoard.align(pairs, small_table(spark, given, SCHEMAS["model_scores"]))
-    assert sorted(board.table.select("article_id", *board.rescaled.values()).collect()) == [(1, 0, 3), (2, 1, 3)]
+    assert sorted(board.table.select("article_id", *board.rescaled.values()).collect()) == [
+        (1, 0, 3),
+        (2, 1, 3),
+    ]
     assert board.unscored().collect() == [("a", "c", 2, 0)]
     assert performance_weights({"a": 0.0, "b": 0.0}) == {"a": 0.5, "b": 0.5}
 
@@ -49,8 +64,12 @@ def test_blends_are_measured_exactly_on_a_list_too_long_for_a_task(spark):
     )
     rows["n_positive"] = rows.groupby("customer_id").label.transform("sum")
     blends = weight_grid(2)
-    found = measure_blends(spark.createDataFrame(rows.assign(scores=scores.tolist())), blends, slice_rows=1)
-    np.testing.assert_allclose(found, [map_at_12(rows.assign(pred_score=scores @ b)) for b in blends])
+    found = measure_blends(
+        spark.createDataFrame(rows.assign(scores=scores.tolist())), blends, slice_rows=1
+    )
+    np.testing.assert_allclose(
+        found, [map_at_12(rows.assign(pred_score=scores @ b)) for b in blends]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -77,4 +96,6 @@ def test_stacking_keeps_up_with_the_best_ranker(spark, odd_shop, rescaled):
     stacked = ensembles.stack_scores(spark, odd_shop).toPandas()
     assert len(stacked) == len(stacked.merge(rescaled)) == len(rescaled)
     assert stacked.pred_score.between(0, 1).all()
-    assert mean_auc(stacked) > max(mean_auc(rescaled, model) for model in rescaled.columns[3:]) - 0.05
+    assert mean_auc(stacked) > max(
+        mean_auc(rescaled, model) for model in rescaled.columns[3:]
+    ) - 0.05

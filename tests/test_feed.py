@@ -55,7 +55,9 @@ def test_history_resumes_at_the_first_unmerged_day(spark, tmp_path, monkeypatch)
     shop = write_shop(
         tmp_path / "shop",
         purchases=[(date(2024, 3, 1), "a", 1, 0.1, 1)] * 2,
-        purchase_feed=[(f"{i}.csv", 2, NOON.replace(day=5 + i), text) for i, text in enumerate(texts)],
+        purchase_feed=[
+            (f"{i}.csv", 2, NOON.replace(day=5 + i), text) for i, text in enumerate(texts)
+        ],
     )
     output, upsert = str(tmp_path / "out"), RunningTable.upsert
 

@@ -27,8 +27,12 @@ def test_narrow_types_need_room_at_both_ends(spark):
         "k date": ([None, None], "date"),
     }
     rows = zip(*([*values, *[None] * 4] for values, _ in columns.values()))
-    profile = with_narrow_types(profile_columns({"t": small_table(spark, rows, ", ".join(columns))}))
-    assert [row.narrow_type for row in sorted(profile.collect())] == [kind for _, kind in columns.values()]
+    profile = with_narrow_types(
+        profile_columns({"t": small_table(spark, rows, ", ".join(columns))})
+    )
+    assert [row.narrow_type for row in sorted(profile.collect())] == [
+        kind for _, kind in columns.values()
+    ]
 
 
 def test_column_profile_matches_pandas(spark, odd_shop):
@@ -49,7 +53,12 @@ def test_narrowing_keeps_all_purchases(spark, odd_shop):
 
 def test_buyer_estimates_are_close(spark):
     shop = data_folder("sf0.1")
-    found = exploration.approx_article_buyers(spark, shop).toPandas().set_index("article_id").sort_index()
+    found = (
+        exploration.approx_article_buyers(spark, shop)
+        .toPandas()
+        .set_index("article_id")
+        .sort_index()
+    )
     exact = run_sql(shop, EXACT_ARTICLE_BUYERS).to_pandas().set_index("article_id").sort_index()
     assert found.n_purchases.equals(exact.n_purchases) and (found == 0).equals(exact == 0)
     assert ((found - exact).abs() <= (0.05 * exact).clip(lower=2)).all(axis=None)
@@ -57,7 +66,9 @@ def test_buyer_estimates_are_close(spark):
 
 @pytest.mark.parametrize("gap", [None, float("nan")])
 def test_a_gap_in_the_features_stops_the_job(spark, gap):
-    matrix = small_table(spark, [("c", 1, 2, gap)], "customer_id string, article_id bigint, a int, b double")
+    matrix = small_table(
+        spark, [("c", 1, 2, gap)], "customer_id string, article_id bigint, a int, b double"
+    )
     assert len(refuse_gaps(matrix, ["a"]).collect()) == 1
     with pytest.raises(SparkRuntimeException, match="c and 1 have a gap"):
         refuse_gaps(matrix, ["a", "b"]).collect()

@@ -25,7 +25,12 @@ def test_period_edges(spark):
     rows += [(latest + timedelta(5), None, -5), (None, "c", -1)]
     log = PurchaseLog(small_table(spark, rows, "t_dat date, customer_id string, article_id bigint"))
     assert {row.article_id for row in log.validation.collect()} == {0, 7}
-    assert dict(log.training.select("article_id", "days_ago").collect()) == {11: 0, 25: 14, 26: 15, 168: 157}
+    assert dict(log.training.select("article_id", "days_ago").collect()) == {
+        11: 0,
+        25: 14,
+        26: 15,
+        168: 157,
+    }
     assert log.recent(14).count() == 2
 
 
@@ -65,14 +70,18 @@ def test_customer_sample_meets_its_quotas(spark, odd_shop):
 
 
 def test_sampled_dataset_follows_from_its_customers(spark, odd_shop, tmp_path):
-    found = preparation.prepare_sampled_dataset(spark, odd_shop, str(tmp_path), target=200).toArrow()
+    found = preparation.prepare_sampled_dataset(
+        spark, odd_shop, str(tmp_path), target=200
+    ).toArrow()
     expected = f"""
         WITH {PERIODS}, chosen AS (
-            SELECT *, count(*) FILTER (age_days > 7) OVER a >= 5 OR min(age_days) OVER a <= 7 AS kept
+            SELECT *,
+                count(*) FILTER (age_days > 7) OVER a >= 5 OR min(age_days) OVER a <= 7 AS kept
             FROM windowed SEMI JOIN found USING (customer_id) WINDOW a AS (PARTITION BY article_id)
         )
         SELECT customer_id, count(*) AS total_purchases,
-            count(*) FILTER (kept AND age_days > 7) AS n_train, count(*) FILTER (age_days <= 7) AS n_val,
+            count(*) FILTER (kept AND age_days > 7) AS n_train,
+            count(*) FILTER (age_days <= 7) AS n_val,
             coalesce(list_sort(list(article_id) FILTER (age_days <= 7)), []) AS purchased_articles
         FROM chosen GROUP BY customer_id
     """
@@ -92,7 +101,10 @@ def test_training_sets_have_exact_shares(spark, shop, tmp_path):
         assert (subsets == "val").sum() == math.floor(0.15 * len(subsets) + 0.5)
     for subset, part in rows.groupby("subset"):
         positives = part.label.sum()
-        assert part[part.kept].label.value_counts().to_dict() == {1: positives, 0: 7 * positives // 3}
+        assert part[part.kept].label.value_counts().to_dict() == {
+            1: positives,
+            0: 7 * positives // 3,
+        }
         assert len(read_table(tmp_path, f"{subset}_set")) == part.kept.sum()
 
 
@@ -108,9 +120,14 @@ def test_test_customers_are_whole_reused_and_judged_apart(spark, odd_shop, tmp_p
     assert sorted((tmp_path / "test_set").iterdir()) == stored
     assert_same_rows(first.drop("subset"), run_sql(odd_shop, "SELECT DISTINCT * FROM eval_pairs"))
     sides = first.to_pandas()[["customer_id", "subset"]].drop_duplicates()
-    assert sides.customer_id.is_unique and (sides.subset == "test").sum() == math.ceil(3 * len(sides) / 10)
+    assert (
+        sides.customer_id.is_unique
+        and (sides.subset == "test").sum() == math.ceil(3 * len(sides) / 10)
+    )
 
     scores = pq.read_table(f"{odd_shop}/model_scores.parquet")
-    alone = write_shop(tmp_path / "alone", eval_pairs=pq.read_table(tmp_path / "test_set"), model_scores=scores)
+    alone = write_shop(
+        tmp_path / "alone", eval_pairs=pq.read_table(tmp_path / "test_set"), model_scores=scores
+    )
     judged = evaluation.evaluate_on_test_customers(spark, odd_shop).filter("subset = 'test'")
     assert_same_rows(judged.drop("subset").toArrow(), run_sql(alone, MODEL_METRICS))

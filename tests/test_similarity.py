@@ -42,7 +42,9 @@ def tile_of(matrix):
 
 
 @every_tiling
-@pytest.mark.parametrize("measure, min_product, min_score", [("cosine", 0, 0.3), ("product", 3, 0), ("jaccard", 2, 0)])
+@pytest.mark.parametrize(
+    "measure, min_product, min_score", [("cosine", 0, 0.3), ("product", 3, 0), ("jaccard", 2, 0)]
+)
 def test_neighbours_are_exact(spark, matrix, tiling, measure, min_product, min_score):
     matrix = np.sign(matrix) if measure == "jaccard" else matrix
     products = matrix @ matrix.T

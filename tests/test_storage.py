@@ -33,7 +33,9 @@ def test_dimensions_survive_export_and_load(spark, odd_shop, tmp_path):
     ingestion.export_dimensions(spark, odd_shop, str(tmp_path))
     profile = ingestion.load_dimensions(spark, str(tmp_path), str(tmp_path)).collect()
     for table in ingestion.DIMENSIONS:
-        assert_same_rows(pq.read_table(tmp_path / table), pq.read_table(f"{odd_shop}/{table}.parquet"))
+        assert_same_rows(
+            pq.read_table(tmp_path / table), pq.read_table(f"{odd_shop}/{table}.parquet")
+        )
     assert len(profile) == 32
     for table, column, *figures in profile:
         values = read_table(odd_shop, f"{table}.parquet")[column]
@@ -76,6 +78,13 @@ def test_missing_inputs_are_named(spark, small_shop, tmp_path):
 
 def test_command_line_runs_a_job(spark, small_shop, tmp_path):
     assert {"recommend_end_to_end", "purchase_volume"} <= batch_jobs().keys()
-    folders = ["--data", small_shop, "--output", f"{tmp_path}/out", "--result", f"{tmp_path}/result"]
+    folders = [
+        "--data",
+        small_shop,
+        "--output",
+        f"{tmp_path}/out",
+        "--result",
+        f"{tmp_path}/result",
+    ]
     main(["merge_nominations", *folders])
     assert len(read_table(tmp_path, "result")) == len(read_table(tmp_path, "out/candidates")) > 0

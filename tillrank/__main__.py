@@ -29,7 +29,9 @@ def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions in ``tillrank.plans`` that turn a folder of tables into a DataFrame."""
     jobs = {}
     for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, job in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
+        for name, job in inspect.getmembers(
+            importlib.import_module(module.name), inspect.isfunction
+        ):
             signature = inspect.signature(job)
             takes_a_shop = [*signature.parameters][:2] == ["spark", "data_dir"]
             if takes_a_shop and signature.return_annotation is DataFrame and name[0] != "_":
@@ -44,7 +46,9 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in sorted(jobs.items()):
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
-        command.add_argument("--data", required=True, help="folder of input tables or arriving files")
+        command.add_argument(
+            "--data", required=True, help="folder of input tables or arriving files"
+        )
         command.add_argument("--result", help="new Parquet folder for the result; else it is shown")
         if name in STREAMS:
             command.add_argument("--output", required=True, help="folder for state and tables")

@@ -101,7 +101,7 @@ class SparseTile:
 
 
 def best_per_row(rows: np.ndarray, keys: np.ndarray, count: int) -> np.ndarray:
-    """Positions of each row's ``count`` highest keys. Rows are sorted; earlier positions win ties."""
+    """Positions of the ``count`` highest keys in each of the sorted rows. Earlier ones win ties."""
     starts = np.flatnonzero(np.diff(rows, prepend=-1))
     lengths = np.diff(starts, append=len(rows))
     long = lengths > max(2 * count, 128)
@@ -109,7 +109,10 @@ def best_per_row(rows: np.ndarray, keys: np.ndarray, count: int) -> np.ndarray:
     for start, size in zip(starts[long], lengths[long], strict=True):
         row = keys[start : start + size]
         cut = np.partition(row, -count)[-count]
-        contenders += [start + np.flatnonzero(row > cut), start + np.flatnonzero(row == cut)[:count]]
+        contenders += [
+            start + np.flatnonzero(row > cut),
+            start + np.flatnonzero(row == cut)[:count],
+        ]
     kept = np.concatenate(contenders)
     kept = kept[np.lexsort((-keys[kept], rows[kept]))]
     places = np.arange(len(kept)) - np.searchsorted(rows[kept], rows[kept])

@@ -13,7 +13,9 @@ from tillrank.session import side_by_side
 STACKING = BoostingSettings(max_trees=100)
 
 
-def stacked_scores(board: ScoreBoard, folds: int = 3, settings: BoostingSettings = STACKING) -> DataFrame:
+def stacked_scores(
+    board: ScoreBoard, folds: int = 3, settings: BoostingSettings = STACKING
+) -> DataFrame:
     """Each pair's chance of purchase, from a classifier trained on the other folds' customers."""
     inputs = {f"score_{i}": score for i, score in enumerate(board.rescaled.values())}
     table = board.table.withColumns(inputs)
@@ -22,7 +24,9 @@ def stacked_scores(board: ScoreBoard, folds: int = 3, settings: BoostingSettings
     def score_fold(number: int) -> DataFrame:
         others = table.filter((fold != number) & bool(inputs))
         booster = train_booster(others, None, [*inputs], settings)
-        return table.filter(fold == number).select(*PAIR, "label", booster.score().alias("pred_score"))
+        return table.filter(fold == number).select(
+            *PAIR, "label", booster.score().alias("pred_score")
+        )
 
     steps = {f"fold {number}": partial(score_fold, number) for number in range(folds)}
     return reduce(DataFrame.union, side_by_side(table.sparkSession, steps).values())

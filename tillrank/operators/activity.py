@@ -80,7 +80,9 @@ def level_quotas(sizes: dict[str, int], picks: int) -> dict[str, int]:
     quotas = {
         level: round(Fraction(picks * sizes.get(level, 0), everyone)) for level in ACTIVITY_LEVELS
     }
-    quotas[max(quotas, key=lambda level: (level in sizes, quotas[level]))] += picks - sum(quotas.values())
+    quotas[max(quotas, key=lambda level: (level in sizes, quotas[level]))] += picks - sum(
+        quotas.values()
+    )
     return quotas
 
 

@@ -18,7 +18,9 @@ STRATEGY_SCORES = {strategy: f"{strategy}_score" for strategy in STRATEGIES}
 def as_nominations(lists: Mapping[str, DataFrame]) -> DataFrame:
     """Stack per-strategy candidate tables into (customer_id, article_id, strategy, score) rows."""
     stacked = (
-        table.select(*PAIR, F.lit(name).alias("strategy"), F.col(STRATEGY_SCORES[name]).alias("score"))
+        table.select(
+            *PAIR, F.lit(name).alias("strategy"), F.col(STRATEGY_SCORES[name]).alias("score")
+        )
         for name, table in lists.items()
     )
     return reduce(DataFrame.union, stacked)
@@ -59,7 +61,9 @@ def _with_hits(pool: DataFrame, truth: DataFrame) -> DataFrame:
     return marked.withColumn("hit", F.isnotnull("hit"))
 
 
-def recall_at(pool: DataFrame, truth: DataFrame, cutoffs: Sequence[int] = (12, 50, 100)) -> DataFrame:
+def recall_at(
+    pool: DataFrame, truth: DataFrame, cutoffs: Sequence[int] = (12, 50, 100)
+) -> DataFrame:
     """The mean share of buyers' purchases among their k candidates with the most strategies."""
     leading = top_rows(pool, [CUSTOMER], [F.desc("n_strategies"), ARTICLE], max(cutoffs))
     hits = leading.join(truth, PAIR, "left_semi").groupBy(CUSTOMER)
@@ -100,5 +104,8 @@ def backtest(pool: DataFrame, truth: DataFrame) -> DataFrame:
     ]
     counts = _with_hits(pool, truth).agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
     return counts.withColumns(
-        {"hit_rate": ratio("n_hits", "n_proposed"), "truth_share": ratio("n_hits", F.lit(truth.count()))}
+        {
+            "hit_rate": ratio("n_hits", "n_proposed"),
+            "truth_share": ratio("n_hits", F.lit(truth.count())),
+        }
     )

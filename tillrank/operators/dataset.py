@@ -31,7 +31,7 @@ def select_purchases(log: PurchaseLog, customers: DataFrame, min_sales: int) ->
 
 
 def summarise_selection(selected: DataFrame) -> DataFrame:
-    """Each customer's purchases per period, and their validation articles ascending with repeats."""
+    """Each customer's purchases per period, and their validation articles in ascending order."""
     per_article = selected.groupBy(*PAIR).agg(
         F.count_if(F.col("period") == "train").alias("n_train"),
         F.count_if(F.col("period") == "val").alias("n_val"),

@@ -58,7 +58,10 @@ class ScoreBoard:
             scores.select(*PAIR, "model", "pred_score")
             .unionByName(pairs.select(*PAIR, "label"), allowMissingColumns=True)
             .groupBy(*PAIR)
-            .agg(F.max("label").alias("label"), F.array(*highest).cast("array<double>").alias("scores"))
+            .agg(
+                F.max("label").alias("label"),
+                F.array(*highest).cast("array<double>").alias("scores"),
+            )
         )
         return cls(models, materialize(table.filter(F.isnotnull("label"))))
 
@@ -97,7 +100,7 @@ class ScoreBoard:
         return sum(terms, F.lit(0.0))
 
     def with_fused_ranks(self) -> DataFrame:
-        """The board with ``borda_score`` and ``reciprocal_score``, which ignore the models' scales."""
+        """The board with ``borda_score`` and ``reciprocal_score``, which depend on ranks alone."""
         orders = {
             f"_rank_{i}": F.struct((0.0 - score).alias("score"), ARTICLE)
             for i, score in enumerate(self.raw.values())
@@ -118,7 +121,9 @@ def equal_weights(models: Sequence[str]) -> dict[str, float]:
 def performance_weights(quality: Weights) -> dict[str, float]:
     """Weights in proportion to each model's quality; equal if all have none."""
     total = sum(quality.values())
-    return {m: value / total for m, value in quality.items()} if total else equal_weights([*quality])
+    return (
+        {m: value / total for m, value in quality.items()} if total else equal_weights([*quality])
+    )
 
 
 def best_of(quality: Weights) -> str | None:

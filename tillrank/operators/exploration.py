@@ -53,7 +53,7 @@ def behaviour(purchases: DataFrame) -> DataFrame:
 
 
 def distribution_measures(purchases: DataFrame) -> DataFrame:
-    """A (measure, value) row for each customer's volume, variety and span and each article's sales."""
+    """(measure, value) rows of customers' volume, variety and span, and of articles' sales."""
     of_customers = behaviour(purchases).select(
         F.col("total_purchases").alias("customer_purchases"),
         F.col("unique_items").alias("customer_articles"),

@@ -257,10 +257,12 @@ class History:
     articles: DataFrame
 
     def describe(self, pairs: DataFrame) -> DataFrame:
-        """Add the customer's and the article's features, and the 'pair_history' that relates them."""
+        """Add customer and article features, and the 'pair_history' that relates the two."""
         last_bought = self.sales.select(*PAIR, "last_days_ago")
         bought = last_bought.join(_purchase_positions(self.training), PAIR, "left")
-        known = with_entity_features(pairs.join(bought, PAIR, "left"), self.customers, self.articles)
+        known = with_entity_features(
+            pairs.join(bought, PAIR, "left"), self.customers, self.articles
+        )
         surcharge = F.col("item_avg_price") - F.col("user_avg_price")
         relations = {
             "has_purchased_item": flag(F.isnotnull("last_days_ago")),
@@ -279,7 +281,9 @@ def with_rank_features(pool: DataFrame) -> DataFrame:
     The pool is read several times, so pass a stored one.
     """
     descending = {f"{score}_rank": 0.0 - F.col(score) for score in RANKED_SCORES}
-    ranked = with_dense_ranks(pool, [CUSTOMER], {**descending, "overall_rank": -F.col("n_strategies")})
+    ranked = with_dense_ranks(
+        pool, [CUSTOMER], {**descending, "overall_rank": -F.col("n_strategies")}
+    )
     copurchase = F.col("copurchase_score")
     peaks = pool.groupBy(CUSTOMER).agg(F.max(copurchase).alias("peak"))
     return (
@@ -297,7 +301,9 @@ def assemble_matrix(pool: DataFrame, history: History) -> DataFrame:
     """
     votes = pool.groupBy(ARTICLE).count().join(history.articles, ARTICLE)
     matrix = history.describe(with_rank_features(pool)).select(*PAIR, *feature_names())
-    return refuse_gaps(matrix.fillna(modes(votes, ARTICLE_CODES, "count")).fillna(0), feature_names())
+    return refuse_gaps(
+        matrix.fillna(modes(votes, ARTICLE_CODES, "count")).fillna(0), feature_names()
+    )
 
 
 def refuse_gaps(matrix: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -18,7 +18,7 @@ LIST = ["model", CUSTOMER]
 
 
 def hit_lists(scores: DataFrame, k: int = LIST_LENGTH, exact_order: bool = False) -> DataFrame:
-    """Per model and customer: ``n_pairs``, ``n_positive`` and the places of the ``hits`` in the top k.
+    """Per model and customer: ``n_pairs``, ``n_positive`` and the places of the top-k ``hits``.
 
     Every metric follows from these. Scores equal at nine decimals tie unless ``exact_order`` is
     set, and ties go to the smaller article id.
@@ -86,8 +86,10 @@ def all_map_variants(lists: DataFrame) -> DataFrame:
     )
 
 
-def metrics_at(lists: DataFrame, cutoffs: Sequence[int] = CUTOFFS, by: Sequence[str] = ()) -> DataFrame:
-    """MAP, precision, recall and NDCG per model and ``by`` group at each cutoff, from one ranking."""
+def metrics_at(
+    lists: DataFrame, cutoffs: Sequence[int] = CUTOFFS, by: Sequence[str] = ()
+) -> DataFrame:
+    """MAP, precision, recall and NDCG per model, ``by`` group and cutoff, from one ranking."""
     cut = lists.withColumn("k", F.explode(F.lit(list(cutoffs)))).withColumn(
         "hits", F.filter("hits", lambda place: place <= F.col("k"))
     )

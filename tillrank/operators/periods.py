@@ -1,4 +1,4 @@
-"""The purchase log, cut into the training and validation periods that all other work starts from."""
+"""The purchase log, cut into the training and validation periods that all work starts from."""
 
 from datetime import date, timedelta
 from functools import cached_property

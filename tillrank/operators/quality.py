@@ -17,7 +17,11 @@ FLOAT_MAX = float(np.finfo(np.float32).max)
 
 # For each kind of number, the narrower types with their smallest and largest values.
 NARROW_TYPES = {
-    "bigint": {"tinyint": (-(2**7), 2**7 - 1), "smallint": (-(2**15), 2**15 - 1), "int": (-(2**31), 2**31 - 1)},
+    "bigint": {
+        "tinyint": (-(2**7), 2**7 - 1),
+        "smallint": (-(2**15), 2**15 - 1),
+        "int": (-(2**31), 2**31 - 1),
+    },
     "double": {"float": (-FLOAT_MAX, FLOAT_MAX)},
 }
 
@@ -32,7 +36,9 @@ def check_purchases(purchases: DataFrame, shoppers: DataFrame, articles: DataFra
     log = PurchaseLog(purchases)
 
     def unlisted(key: str, listing: DataFrame) -> DataFrame:
-        return purchases.filter(F.isnotnull(key)).groupBy(key).count().join(listing, key, "left_anti")
+        return (
+            purchases.filter(F.isnotnull(key)).groupBy(key).count().join(listing, key, "left_anti")
+        )
 
     per_customer = log.window.groupBy(CUSTOMER).agg(
         F.count_if(~log.is_validation).alias("train"), F.count_if(log.is_validation).alias("val")

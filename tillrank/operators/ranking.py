@@ -43,7 +43,9 @@ def number_rows(table: DataFrame, order: Sequence[str], name: str, start: int =
         .withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()})
     )
     shifts = []
-    for part, first, size in sorted(ranged.groupBy("_range").agg(F.min(name), F.count("*")).collect()):
+    for part, first, size in sorted(
+        ranged.groupBy("_range").agg(F.min(name), F.count("*")).collect()
+    ):
         shifts.append((part, start - first))
         start += size
     shift_table = small_table(table.sparkSession, shifts, "_range int, _shift bigint")
@@ -77,7 +79,9 @@ def with_dense_ranks(
     hot_groups = materialize(hot_groups)
     hot = ranked = table.join(hot_groups, group, "left_semi")
     for name, key in keys.items():
-        steps = number_rows(hot.select(*group, key.alias("_key")).distinct(), [*group, "_key"], name)
+        steps = number_rows(
+            hot.select(*group, key.alias("_key")).distinct(), [*group, "_key"], name
+        )
         firsts = steps.groupBy(*group).agg(F.min(name).alias("_first"))
         ranks = lookup(steps, firsts, group).select(
             *group, "_key", (F.col(name) - F.col("_first") + 1).cast("int").alias(name)

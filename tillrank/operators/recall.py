@@ -35,7 +35,7 @@ def repurchase_candidates(held: DataFrame, count: int = 25) -> DataFrame:
 
 
 def relative_appeal(articles: DataFrame) -> Column:
-    """An article's mix of ``weighted_purchases`` and ``unique_buyers`` over the best in the table."""
+    """An article's mix of ``weighted_purchases`` and ``unique_buyers``, over the table's best."""
     appeal = SALES_WEIGHT * F.col("weighted_purchases") + BUYERS_WEIGHT * F.col("unique_buyers")
     return appeal / articles.agg(F.max(appeal)).scalar()
 
@@ -161,7 +161,7 @@ def bestsellers(recent: DataFrame, articles: DataFrame, count: int = 10) -> Data
 
 
 def category_candidates(held: DataFrame, favourites: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Propose the unbought bestsellers of each customer's favourite types, scored by their place."""
+    """Propose the unbought bestsellers of each customer's favourite types, scored by place."""
     offers = leaders.select(CATEGORY, ARTICLE, (1 / F.col("place")).alias("category_score"))
     proposed = lookup(favourites.select(CUSTOMER, CATEGORY), offers, CATEGORY, "inner")
     return proposed.join(held, PAIR, "left_anti").select(*PAIR, "category_score")

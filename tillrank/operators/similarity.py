@@ -99,7 +99,9 @@ class _TileSide:
         weights = np.concatenate([first, second])
         columns = np.concatenate([self.features, self.features + width])
         keep = weights > 0
-        return SparseTile.of(np.tile(self.rows, 2)[keep], columns[keep], weights[keep], (rows, 2 * width))
+        return SparseTile.of(
+            np.tile(self.rows, 2)[keep], columns[keep], weights[keep], (rows, 2 * width)
+        )
 
     def squares(self) -> np.ndarray:
         squares = np.zeros(len(self.ids))
@@ -224,7 +226,9 @@ def cosine_to_holders(cells: DataFrame, asked: DataFrame, tiling: Tiling = Tilin
     cells = materialize(_with_squares(cells).withColumn("weight", unit_weight).drop("square"))
     workload = _Workload.of(cells, tiling)
     asked = asked.toDF("row", "feature")
-    left = lookup(cells.filter(~workload.is_hub()), asked.select("row").distinct(), "row", "left_semi")
+    left = lookup(
+        cells.filter(~workload.is_hub()), asked.select("row").distinct(), "row", "left_semi"
+    )
     left = materialize(left.unionByName(asked, allowMissingColumns=True))
 
     def totals_in_tile(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -264,7 +268,9 @@ def _shares_of_hubs(cells: DataFrame, asked: DataFrame, workload: _Workload) ->
     return both.select("row", "feature", dot("hubs", "holder_hubs").alias("total"))
 
 
-def added_products(cells: DataFrame, tiling: Tiling = Tiling(tile_products=20_000_000, max_hubs=0)) -> DataFrame:
+def added_products(
+    cells: DataFrame, tiling: Tiling = Tiling(tile_products=20_000_000, max_hubs=0)
+) -> DataFrame:
     """By how much the dot ``product`` of each ``row`` with each larger ``neighbour`` has grown.
 
     Each cell says how much of its weight was just ``added``. The growth is added x now plus

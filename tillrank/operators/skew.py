@@ -46,6 +46,8 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, member: str, limit:
     """
     slices = F.coalesce("n_slices", F.lit(1))
     copied = lookup(left, oversized_groups(right, [key], limit), key)
-    copied = copied.select(*left.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"))
+    copied = copied.select(
+        *left.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice")
+    )
     sliced = slice_groups(right, [key], member, limit)
     return copied.join(sliced, [key, "slice"]).drop("slice", "n_slices")

@@ -25,7 +25,9 @@ def exact_median(table: DataFrame, column: str, max_values: int = MEDIAN_VALUES)
         middle = [_value_at(lowest, place) for place in ((total + 1) // 2, total // 2 + 1)]
     else:
         total = counts.agg(F.sum("count")).first()[0]
-        middle = [_select(counts, place, max_values) for place in {(total + 1) // 2, total // 2 + 1}]
+        middle = [
+            _select(counts, place, max_values) for place in {(total + 1) // 2, total // 2 + 1}
+        ]
     return sum(middle) / len(middle)
 
 

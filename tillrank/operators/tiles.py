@@ -88,7 +88,9 @@ def multiply_cells(
         if blocks <= FEW_BLOCKS:
             cells = cells.withColumn(other_block, every_block(blocks))
         else:
-            cells = lookup(cells, other.select("feature", other_block).distinct(), "feature", "inner")
+            cells = lookup(
+                cells, other.select("feature", other_block).distinct(), "feature", "inner"
+            )
         tile = grid.tile(F.col("left_block"), F.col("right_block"))
         return cells.withColumn("tile", tile).drop("left_block", "right_block")
 

@@ -12,7 +12,8 @@ def _cosines(row: str, feature: str) -> str:
         FROM cells a JOIN cells b USING ({feature}) GROUP BY ALL
     ),
     neighbours AS (
-        SELECT *, row_number() OVER (PARTITION BY {row} ORDER BY round(cosine, 9) DESC, other) AS place
+        SELECT *,
+            row_number() OVER (PARTITION BY {row} ORDER BY round(cosine, 9) DESC, other) AS place
         FROM cosines WHERE other <> {row}
     )"""
 

@@ -27,7 +27,9 @@ def article_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.tfidf(text.corpus(shop["articles"]), shop["stop_words"]).cells()
 
 
-def article_text_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def article_text_vectors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store a 20-dimensional unit vector for each article's text."""
     shop = Shop(spark, data_dir)
     vectors = text.text_vectors(shop["articles"], shop["stop_words"])
@@ -58,7 +60,9 @@ def _list_features(workspace: Workspace, family: str, names: Sequence[str]) -> N
 
 
 def _candidates(shop: Shop, source: str | None) -> DataFrame:
-    return shop.spark.read.parquet(source) if source else shop["nominations"].select(*PAIR).distinct()
+    return (
+        shop.spark.read.parquet(source) if source else shop["nominations"].select(*PAIR).distinct()
+    )
 
 
 def add_semantic_features(
@@ -111,7 +115,9 @@ def embed_article_photos(
         return images.fill_missing_photos(articles, materialize(encoded), encoder.size)
 
     embeddings = workspace.stage("photo_embeddings", embed)
-    counts = dict.fromkeys(("ok", "broken", "missing"), 0) | dict(embeddings.groupBy("status").count().collect())
+    counts = dict.fromkeys(("ok", "broken", "missing"), 0) | dict(
+        embeddings.groupBy("status").count().collect()
+    )
     workspace.report("photos", {"found": counts["ok"] + counts["broken"], **counts})
     return embeddings
 

@@ -70,7 +70,8 @@ units AS MATERIALIZED (
     FROM training LEFT JOIN article_vectors USING (article_id)
 ),
 cosines AS (
-    SELECT customer_id, if(a.size * b.size = 0, 0, list_dot_product(a.v, b.v) / a.size / b.size) AS c
+    SELECT customer_id,
+        if(a.size * b.size = 0, 0, list_dot_product(a.v, b.v) / a.size / b.size) AS c
     FROM units a JOIN units b USING (customer_id) WHERE a.unit < b.unit
 )
 SELECT customer_id, n_vectors, coalesce(1 - avg(c), 0) AS semantic_diversity,

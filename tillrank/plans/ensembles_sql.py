@@ -5,7 +5,8 @@ from tillrank.plans.evaluation_sql import ALIGNED_SCORES
 RESCALED_SCORES = f"""{ALIGNED_SCORES},
 rescaled AS (
     SELECT * REPLACE (coalesce(
-        (score - min(score) OVER m) / nullif(max(score) OVER m - min(score) OVER m, 0), score) AS score)
+        (score - min(score) OVER m) / nullif(max(score) OVER m - min(score) OVER m, 0),
+        score) AS score)
     FROM scores WINDOW m AS (PARTITION BY model)
 )"""
 
@@ -16,8 +17,9 @@ def _map_by_model(table: str) -> str:
         SELECT model, sum(label) AS p,
             coalesce(avg(hits_so_far / place) FILTER (label = 1 AND place <= 12), 0) AS ap
         FROM (
-            SELECT *, row_number() OVER list AS place, sum(label) OVER list AS hits_so_far FROM {table}
-            WINDOW list AS (PARTITION BY model, customer_id ORDER BY round(score, 9) DESC, article_id)
+            SELECT *, row_number() OVER list AS place, sum(label) OVER list AS hits_so_far
+            FROM {table} WINDOW list AS (
+                PARTITION BY model, customer_id ORDER BY round(score, 9) DESC, article_id)
         ) GROUP BY model, customer_id
     ) GROUP BY model"""
 
@@ -46,7 +48,8 @@ combined AS (
     SELECT customer_id, article_id, label,
         unnest({_ENSEMBLES}) AS model,
         unnest([
-            equal_score, preset_score, performance_score, best_only_score, borda_score, reciprocal_score
+            equal_score, preset_score, performance_score, best_only_score,
+            borda_score, reciprocal_score
         ]) AS score
     FROM (SELECT DISTINCT * FROM eval_pairs)
     JOIN ({BLENDED_SCORES}) USING (customer_id, article_id)
@@ -73,7 +76,8 @@ blended AS (
     FROM rescaled GROUP BY customer_id, article_id
 )
 SELECT customer_id,
-    array_to_string(list(article_id ORDER BY round(score, 9) DESC, article_id)[:12], ' ') AS prediction,
+    array_to_string(list(article_id ORDER BY round(score, 9) DESC, article_id)[:12], ' ')
+        AS prediction,
     least(count(*), 12)::INT AS n_articles
 FROM blended GROUP BY customer_id
 """

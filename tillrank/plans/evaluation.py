@@ -28,7 +28,9 @@ def evaluate_models(spark: SparkSession, data_dir: str, output_dir: str | None =
 def evaluate_on_test_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the rankers' metrics for validation and test customers apart, to expose overtuning."""
     board = delivered_scores(spark, data_dir)
-    lists = metrics.hit_lists(board.rows(), exact_order=True).join(hold_out_customers(board.table), CUSTOMER)
+    lists = metrics.hit_lists(board.rows(), exact_order=True).join(
+        hold_out_customers(board.table), CUSTOMER
+    )
     subset = F.when(F.col("held_out"), "test").otherwise("val")
     return metrics.metrics_at(lists.withColumn("subset", subset), by=["subset"])
 

@@ -10,7 +10,9 @@ from tillrank.sources.shop import Shop
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the headline figures of the whole purchase history."""
     shop = Shop(spark, data_dir)
-    return exploration.overview(complete_purchases(shop["purchases"]), shop["shoppers"], shop["articles"])
+    return exploration.overview(
+        complete_purchases(shop["purchases"]), shop["shoppers"], shop["articles"]
+    )
 
 
 def purchase_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,5 +53,5 @@ def column_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_article_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each article's distinct buyers in three periods, in one pass and one small shuffle."""
+    """Estimate each article's distinct buyers in three periods, with one small shuffle."""
     return exploration.estimate_buyers(PurchaseLog(Shop(spark, data_dir)["purchases"]))

@@ -40,7 +40,8 @@ measures AS (
     UNION ALL SELECT 'article_purchases', count(*) FROM complete GROUP BY article_id
 ),
 ranges AS (
-    SELECT measure, min(v) - if(min(v) = max(v), 0.5, 0) AS low, greatest(max(v) - min(v), 1) AS span
+    SELECT measure, min(v) - if(min(v) = max(v), 0.5, 0) AS low,
+        greatest(max(v) - min(v), 1) AS span
     FROM measures GROUP BY measure
 ),
 bins AS (SELECT *, unnest(range(50))::INT AS bin_no FROM ranges)

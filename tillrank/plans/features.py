@@ -22,7 +22,9 @@ def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each training customer's spending, recency, variety, demographics and trend."""
     shop = Shop(spark, data_dir)
     sales = features.summarise_sales(PurchaseLog(shop["purchases"]).training)
-    return features.describe_customers(sales, shop["shoppers"], shop["articles"]).drop("favourite_category")
+    return features.describe_customers(sales, shop["shoppers"], shop["articles"]).drop(
+        "favourite_category"
+    )
 
 
 def article_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +40,9 @@ def pair_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     training, articles = PurchaseLog(shop["purchases"]).training, shop["articles"]
     sales = materialize(features.summarise_sales(training))
     sides = features.describe_habits(sales, articles), features.describe_articles(sales, articles)
-    described = features.History(training, sales, *sides).describe(shop["nominations"].select(*PAIR).distinct())
+    described = features.History(training, sales, *sides).describe(
+        shop["nominations"].select(*PAIR).distinct()
+    )
     return described.select(*PAIR, *features.FAMILIES["pair_history"])
 
 
@@ -52,7 +56,9 @@ def stored_history(shop: Shop, log: PurchaseLog, workspace: Workspace) -> featur
     """The sales summary and both feature tables, each built unless it is finished already."""
     sales = workspace.stage("sales_summary", lambda: features.summarise_sales(log.training))
     sides = workspace.stage_all(
-        customer_features=lambda: features.describe_customers(sales, shop["shoppers"], shop["articles"]),
+        customer_features=lambda: features.describe_customers(
+            sales, shop["shoppers"], shop["articles"]
+        ),
         article_features=lambda: features.describe_articles(sales, shop["articles"]),
     )
     return features.History(log.training, sales, *sides.values())
@@ -63,11 +69,18 @@ def report_matrix(matrix: DataFrame, workspace: Workspace) -> None:
     families = features.FAMILIES
     workspace.report("feature_names", families)
     counts = {family: len(names) for family, names in families.items()}
-    workspace.report("feature_matrix", {"rows": matrix.count(), "features": sum(counts.values()), "families": counts})
+    workspace.report(
+        "feature_matrix",
+        {"rows": matrix.count(), "features": sum(counts.values()), "families": counts},
+    )
 
 
 def build_feature_matrix(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, sources: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    sources: Sequence[str] = (),
 ) -> DataFrame:
     """Store every candidate with all its features, free of gaps.
 
@@ -76,7 +89,9 @@ def build_feature_matrix(
     """
     shop = Shop(spark, data_dir)
     workspace = Workspace(spark, output_dir, shop.signature(*INPUTS))
-    pool = first_existing(spark, sources or [shop.path("nominations"), workspace.path("candidates")])
+    pool = first_existing(
+        spark, sources or [shop.path("nominations"), workspace.path("candidates")]
+    )
     if "strategy" in pool.columns:
         pool = materialize(candidates.merge(pool))
     history = stored_history(shop, PurchaseLog(shop["purchases"]), workspace)
@@ -89,17 +104,23 @@ def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the customer and article features over the training pairs, and against the label."""
     shop = Shop(spark, data_dir)
     history = stored_history(shop, PurchaseLog(shop["purchases"]), Workspace(spark))
-    rows = features.with_entity_features(distinct_pairs(shop["train_pairs"]), history.customers, history.articles)
+    rows = features.with_entity_features(
+        distinct_pairs(shop["train_pairs"]), history.customers, history.articles
+    )
     return features.profile_features(rows, features.feature_names("customer", "article"))
 
 
 def impute_and_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill ages and article codes from the training pairs, and index the codes for both sets."""
     shop = Shop(spark, data_dir)
-    return encoding.fill_and_index(materialize(labelled_subsets(shop)), shop["shoppers"], shop["articles"])
+    return encoding.fill_and_index(
+        materialize(labelled_subsets(shop)), shop["shoppers"], shop["articles"]
+    )
 
 
-def standardise_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def standardise_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Standardise demographics and image vectors with statistics of the training pairs alone."""
     shop = Shop(spark, data_dir)
     pairs = materialize(labelled_subsets(shop))
@@ -108,10 +129,14 @@ def standardise_features(spark: SparkSession, data_dir: str, output_dir: str | N
     fitted = side_by_side(
         spark,
         {
-            "user_values": lambda: encoding.standard_scores(pairs, people, len(features.DEMOGRAPHICS)),
+            "user_values": lambda: encoding.standard_scores(
+                pairs, people, len(features.DEMOGRAPHICS)
+            ),
             "image_values": lambda: encoding.standard_scores(pairs, images, EMBEDDING_SIZE),
         },
     )
-    Workspace(spark, output_dir).report("scaling", {name: asdict(scaler) for name, (_, scaler) in fitted.items()})
+    Workspace(spark, output_dir).report(
+        "scaling", {name: asdict(scaler) for name, (_, scaler) in fitted.items()}
+    )
     scaled = features.with_entity_features(pairs, *(table for table, _ in fitted.values()))
     return scaled.select("subset", *PAIR, *fitted)

@@ -19,12 +19,14 @@ def _or_mode(code: str, table: str) -> str:
 CUSTOMER_FEATURES = f"""
 WITH {PERIODS}
 SELECT customer_id, count(*) AS n_purchases, avg(price) AS user_avg_price,
-    stddev_samp(price) AS user_std_price, min(price) AS user_min_price, max(price) AS user_max_price,
+    stddev_samp(price) AS user_std_price,
+    min(price) AS user_min_price, max(price) AS user_max_price,
     max(days_ago) AS days_since_first_purchase, min(days_ago) AS days_since_last_purchase,
     count(*) / (max(days_ago) + 1) AS purchase_frequency,
     count(*) FILTER (days_ago <= 7) AS n_purchases_last_week,
     coalesce(avg(price) FILTER (days_ago <= 7), 0) AS avg_price_last_week,
-    (min(days_ago) <= 7)::INT AS is_active_last_week, count(DISTINCT article_id) AS n_unique_articles,
+    (min(days_ago) <= 7)::INT AS is_active_last_week,
+    count(DISTINCT article_id) AS n_unique_articles,
     count(DISTINCT product_type_no) AS n_unique_categories,
     n_unique_articles / count(*) AS exploration_rate,
     coalesce(min(s.age)::DOUBLE, median(min(s.age)::DOUBLE) OVER ()) AS age,
@@ -61,7 +63,8 @@ bought AS (
 ),
 buyers AS (SELECT customer_id, avg(price) AS u, stddev_samp(price) AS s FROM training GROUP BY ALL),
 favourites AS (
-    SELECT customer_id, product_type_no AS favourite FROM ({CUSTOMER_TOP_CATEGORIES}) WHERE place = 1
+    SELECT customer_id, product_type_no AS favourite
+    FROM ({CUSTOMER_TOP_CATEGORIES}) WHERE place = 1
 ),
 sold AS (
     SELECT article_id, product_type_no, avg(price) AS a
@@ -152,7 +155,9 @@ scales AS (
     SELECT i, avg(x) AS centre, if(min(x) = max(x), 1, stddev_pop(x)) AS deviation
     FROM cells WHERE subset = 'train' GROUP BY i
 ),
-scaled AS (SELECT *, coalesce((x - centre) / deviation, x) AS z FROM cells LEFT JOIN scales USING (i))
+scaled AS (
+    SELECT *, coalesce((x - centre) / deviation, x) AS z FROM cells LEFT JOIN scales USING (i)
+)
 SELECT subset, customer_id, article_id, list(z ORDER BY i) FILTER (i < 3) AS user_values,
     list(z ORDER BY i) FILTER (i >= 3) AS image_values
 FROM scaled GROUP BY subset, customer_id, article_id

@@ -16,7 +16,9 @@ from tillrank.sources.shop import SCHEMAS, Shop
 from tillrank.sources.workspace import Workspace
 
 DIMENSIONS = ("articles", "shoppers")
-HISTORY_SCHEMA = "customer_id string, article_id bigint, units bigint, first_date date, last_date date"
+HISTORY_SCHEMA = (
+    "customer_id string, article_id bigint, units bigint, first_date date, last_date date"
+)
 
 
 def ingest_lines(lines: DataFrame, workspace: Workspace) -> DataFrame:
@@ -27,7 +29,9 @@ def ingest_lines(lines: DataFrame, workspace: Workspace) -> DataFrame:
     return parsed.select(*feed.LINE_KEY, "status", *feed.FIELDS)
 
 
-def ingest_purchase_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_purchase_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the purchase feed into a typed table, setting unreadable lines aside."""
     return ingest_lines(Shop(spark, data_dir)["purchase_feed"], Workspace(spark, output_dir))
 
@@ -40,7 +44,9 @@ def export_dimensions(spark: SparkSession, data_dir: str, csv_dir: str) -> None:
 
 def load_dimensions(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load ``articles.csv`` and ``shoppers.csv`` into typed tables and describe each column."""
-    loaded = {table: read_csv(spark, f"{csv_dir}/{table}.csv", SCHEMAS[table]) for table in DIMENSIONS}
+    loaded = {
+        table: read_csv(spark, f"{csv_dir}/{table}.csv", SCHEMAS[table]) for table in DIMENSIONS
+    }
     profile = profile_columns(Workspace(spark, output_dir).write_all(**loaded))
     return profile.select("table_name", "column_name", "n_rows", "n_null", "n_distinct", "n_chars")
 
@@ -58,7 +64,9 @@ def _merge_history(rows: DataFrame) -> DataFrame:
     )
 
 
-def upsert_purchase_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_purchase_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge the feed, day by day, into the stored history of each customer and article.
 
     The history starts from the purchases table. A day is a UTC day of ``written_at`` and must be
@@ -70,7 +78,9 @@ def upsert_purchase_history(spark: SparkSession, data_dir: str, output_dir: str
     history.upsert(0, _as_history(complete_purchases(shop["purchases"])))
 
     day = F.date_format(utc_date("written_at"), "yyyyMMdd").cast("int")
-    unmerged = feed.accepted(feed.parse_lines(shop["purchase_feed"].filter(~day.isin(history.batches()))))
+    unmerged = feed.accepted(
+        feed.parse_lines(shop["purchase_feed"].filter(~day.isin(history.batches())))
+    )
     # Stored in order of day, so that reading one day skips the files of the others.
     by_day = unmerged.select(day.alias("day"), DATE, *PAIR).orderBy("day", *PAIR)
     pending = Workspace(spark).write("pending_purchases", by_day)
@@ -79,4 +89,6 @@ def upsert_purchase_history(spark: SparkSession, data_dir: str, output_dir: str
 
     current = history.read()
     latest = history.unmerged_rows().agg(F.max("last_date")).scalar()
-    return current.withColumn("repurchase_score", decay(F.datediff(latest, "last_date"), REPURCHASE_DECAY))
+    return current.withColumn(
+        "repurchase_score", decay(F.datediff(latest, "last_date"), REPURCHASE_DECAY)
+    )

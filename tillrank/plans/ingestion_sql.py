@@ -22,7 +22,8 @@ judged AS (
 accepted AS (
     SELECT file_name, line_no, written_at, try_cast(f[1] AS DATE) AS t_dat, f[2] AS customer_id,
         try_cast(f[3] AS BIGINT) AS article_id,
-        if(regexp_full_match(f[4], '-?[0-9]+([.][0-9]+)?'), try_cast(f[4] AS DOUBLE), NULL) AS price,
+        if(regexp_full_match(f[4], '-?[0-9]+([.][0-9]+)?'), try_cast(f[4] AS DOUBLE), NULL)
+            AS price,
         try_cast(f[5] AS INT) AS sales_channel_id
     FROM judged WHERE status = 'ok'
 )"""

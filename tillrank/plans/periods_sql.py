@@ -6,7 +6,9 @@ complete AS (
     WHERE t_dat IS NOT NULL AND customer_id IS NOT NULL AND article_id IS NOT NULL
 ),
 windowed AS (SELECT *, ((168 - age_days) // 7)::INT AS week FROM complete WHERE age_days <= 168),
-training AS (SELECT *, (max(t_dat) OVER () - t_dat)::INT AS days_ago FROM windowed WHERE age_days > 7),
+training AS (
+    SELECT *, (max(t_dat) OVER () - t_dat)::INT AS days_ago FROM windowed WHERE age_days > 7
+),
 validation AS (SELECT * FROM windowed WHERE age_days <= 7),
 truth AS (SELECT DISTINCT customer_id, article_id FROM validation),
 held AS (

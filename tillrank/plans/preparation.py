@@ -32,7 +32,9 @@ def sample_customers(
     spark: SparkSession, data_dir: str, *, target: int = activity.SAMPLE_SIZE, seed: int = SEED
 ) -> DataFrame:
     """Mark a repeatable sample of at most half the customers: cold starters and all levels."""
-    profiles = materialize(customer_activity(spark, data_dir).select(CUSTOMER, "total_purchases", "activity_level"))
+    profiles = materialize(
+        customer_activity(spark, data_dir).select(CUSTOMER, "total_purchases", "activity_level")
+    )
     return activity.mark_sample(profiles, min(target, profiles.count() // 2), seed=seed)
 
 
@@ -86,7 +88,12 @@ def prepare_sampled_dataset(
     workspace.report("sample", {row.activity_level: row.asDict() for row in strata})
 
     selected = materialize(dataset.select_purchases(log, sample, min_sales))
-    parameters = {"target": target, "cold_start_percent": activity.COLD_START_PERCENT, "min_sales": min_sales, "seed": seed}
+    parameters = {
+        "target": target,
+        "cold_start_percent": activity.COLD_START_PERCENT,
+        "min_sales": min_sales,
+        "seed": seed,
+    }
     summary = _store_dataset(shop, workspace, selected, sample, log.dates() | parameters)
     return (
         sample.select(CUSTOMER, "total_purchases")
@@ -120,19 +127,27 @@ def validation_ground_truth(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset.ground_truth(PurchaseLog(Shop(spark, data_dir)["purchases"]).validation)
 
 
-def narrow_purchase_types(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def narrow_purchase_types(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the purchases with each numeric column in the narrowest type that holds its range."""
     narrowed = narrow_columns(Shop(spark, data_dir)["purchases"])
     return Workspace(spark, output_dir).write("narrowed_purchases", narrowed)
 
 
-def purchase_histories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def purchase_histories(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store each training customer's set of articles and their full purchase list, newest first."""
     training = PurchaseLog(Shop(spark, data_dir)["purchases"]).training
-    return Workspace(spark, output_dir).write("purchase_histories", dataset.list_histories(training))
+    return Workspace(spark, output_dir).write(
+        "purchase_histories", dataset.list_histories(training)
+    )
 
 
-def interaction_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def interaction_matrix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the sparse customer-by-article matrix and the mappings from ids to its indexes."""
     workspace = Workspace(spark, output_dir)
     held = materialize(holdings(PurchaseLog(Shop(spark, data_dir)["purchases"]).training))

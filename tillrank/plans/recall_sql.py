@@ -63,7 +63,8 @@ QUALIFY row_number() OVER (PARTITION BY article_id ORDER BY jaccard DESC, neighb
 COPURCHASE_CANDIDATES = f"""
 WITH {PERIODS},
 seeds AS (
-    FROM held QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY days_ago, article_id) <= 10
+    FROM held
+    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY days_ago, article_id) <= 10
 ),
 scored AS (
     SELECT customer_id, neighbour_id AS article_id, sum(score) AS copurchase_score
@@ -76,7 +77,9 @@ QUALIFY row_number() OVER (
 
 SIMILAR_RECENT_BUYERS = f"""
 WITH {PERIODS},
-recent AS (SELECT *, count(*) OVER (PARTITION BY customer_id) AS size FROM held WHERE days_ago <= 28),
+recent AS (
+    SELECT *, count(*) OVER (PARTITION BY customer_id) AS size FROM held WHERE days_ago <= 28
+),
 shared AS (
     SELECT a.customer_id, b.customer_id AS neighbour_id, count(*) AS n_common,
         count(*) / sqrt(min(a.size * b.size)) AS similarity

@@ -1,4 +1,4 @@
-"""The purchase feed: CSV files whose lines become typed purchases or are set aside with a reason."""
+"""The purchase feed: CSV lines that become typed purchases or are set aside with a reason."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

@@ -73,4 +73,6 @@ class Workspace:
     def read_report(self, name: str) -> dict[str, Any]:
         """The figures of an earlier report; none if it was never made."""
         path = self.path(f"{name}.json")
-        return json.loads(files.read_bytes(self.spark, path)) if files.exists(self.spark, path) else {}
+        return (
+            json.loads(files.read_bytes(self.spark, path)) if files.exists(self.spark, path) else {}
+        )

@@ -8,14 +8,19 @@ from pyspark.sql.streaming import StreamingQuery
 from tillrank.sources.shop import SCHEMAS
 
 
-def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1_000) -> DataFrame:
-    """Stream the Parquet files that arrive in a folder, with the declared schema of a shop table."""
+def read_arrivals(
+    spark: SparkSession, folder: str, table: str, files_per_batch: int = 1_000
+) -> DataFrame:
+    """Stream the Parquet files that arrive in a folder, with a shop table's declared schema."""
     reader = spark.readStream.schema(SCHEMAS[table])
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def follow(
-    stream: DataFrame, apply: Callable[[DataFrame, int], None], progress_folder: str, every: str | None
+    stream: DataFrame,
+    apply: Callable[[DataFrame, int], None],
+    progress_folder: str,
+    every: str | None,
 ) -> StreamingQuery:
     """Apply a stream's batches at an interval such as '1 minute', or else until it has caught up.
 

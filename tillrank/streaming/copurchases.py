@@ -28,8 +28,12 @@ class CopurchaseCounter:
     def __init__(self, workspace: Workspace):
         self.workspace = workspace
         spark = workspace.spark
-        self._baskets = RunningTable(spark, workspace.path("baskets"), BASKET_SCHEMA, add_up("basket", ARTICLE))
-        self._counts = RunningTable(spark, workspace.path("pair_counts"), COUNT_SCHEMA, add_up(ARTICLE, "other_id"))
+        self._baskets = RunningTable(
+            spark, workspace.path("baskets"), BASKET_SCHEMA, add_up("basket", ARTICLE)
+        )
+        self._counts = RunningTable(
+            spark, workspace.path("pair_counts"), COUNT_SCHEMA, add_up(ARTICLE, "other_id")
+        )
 
     def start(self, purchases: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of purchases from where an earlier run stopped."""
@@ -45,10 +49,15 @@ class CopurchaseCounter:
             earlier.withColumn("added", F.lit(0))
             .unionByName(added.withColumn("added", F.col("units")))
             .groupBy(F.col(ARTICLE).alias("row"), F.col("basket").alias("feature"))
-            .agg(F.sum("units").cast("double").alias("weight"), F.sum("added").cast("double").alias("added"))
+            .agg(
+                F.sum("units").cast("double").alias("weight"),
+                F.sum("added").cast("double").alias("added"),
+            )
         )
         growth = added_products(cells).toDF(ARTICLE, "other_id", "pair_count")
-        self._counts.upsert(batch, growth.withColumn("pair_count", F.col("pair_count").cast("bigint")))
+        self._counts.upsert(
+            batch, growth.withColumn("pair_count", F.col("pair_count").cast("bigint"))
+        )
         self._baskets.upsert(batch, added)
 
     def current(self, min_count: int = 3) -> DataFrame:

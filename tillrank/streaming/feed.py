@@ -25,22 +25,31 @@ class FeedIngest:
 
     def __init__(self, workspace: Workspace):
         self.workspace = workspace
-        self._volumes = RunningTable(workspace.spark, workspace.path("daily_volumes"), VOLUME_SCHEMA, add_up(DATE))
+        self._volumes = RunningTable(
+            workspace.spark, workspace.path("daily_volumes"), VOLUME_SCHEMA, add_up(DATE)
+        )
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of feed lines from where an earlier run stopped."""
-        return follow(feed.parse_lines(lines), self.apply, self.workspace.path("feed_progress"), every)
+        return follow(
+            feed.parse_lines(lines), self.apply, self.workspace.path("feed_progress"), every
+        )
 
     def apply(self, parsed: DataFrame, batch: int) -> None:
         """Store one batch of parsed lines. A repeated batch replaces its own folders."""
         parsed = materialize(parsed)
         purchases = feed.accepted(parsed)
         self.workspace.write_all(
-            **{f"accepted_purchases/batch={batch}": purchases, f"quarantine/batch={batch}": feed.rejected(parsed)}
+            **{
+                f"accepted_purchases/batch={batch}": purchases,
+                f"quarantine/batch={batch}": feed.rejected(parsed),
+            }
         )
         is_late = F.datediff(utc_date("written_at"), DATE) > ON_TIME_DAYS
         volumes = purchases.select(
-            DATE, F.lit(1).alias("n_purchases"), flag(is_late).alias("n_late"), or_zero("price").alias("revenue")
+            DATE, F.lit(1).alias("n_purchases"), flag(is_late).alias("n_late"), or_zero(
+                "price"
+            ).alias("revenue")
         )
         self._volumes.upsert(batch, volumes)
 

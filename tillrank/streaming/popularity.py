@@ -34,7 +34,9 @@ class PopularityTracker:
 
     def __init__(self, workspace: Workspace):
         self.workspace = workspace
-        self._recent = RunningTable(workspace.spark, workspace.path("recent_purchases"), RECENT_SCHEMA, _merge_recent)
+        self._recent = RunningTable(
+            workspace.spark, workspace.path("recent_purchases"), RECENT_SCHEMA, _merge_recent
+        )
 
     def start(self, purchases: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of purchases from where an earlier run stopped."""
