@@ -34,6 +34,19 @@ def test_period_edges(spark):
     assert log.recent(14).count() == 2
 
 
+@pytest.mark.parametrize("incomplete_days", [2, 30])
+def test_periods_of_a_table_with_many_files(spark, tmp_path, incomplete_days):
+    latest = date(2024, 10, 16)
+    rows = [
+        (latest + timedelta(day), None if day > 0 else "c", 1)
+        for day in range(-40, incomplete_days)
+    ]
+    table = small_table(spark, rows, "t_dat date, customer_id string, article_id bigint")
+    table.write.partitionBy("t_dat").parquet(str(tmp_path / "purchases"))
+    log = PurchaseLog(spark.read.parquet(str(tmp_path / "purchases")))
+    assert (log.before_latest(0), log.latest_training) == (latest, latest - timedelta(8))
+
+
 def test_a_draw_is_a_fair_order_that_ignores_row_order(spark):
     rows = spark.range(9_000).withColumn("stratum", F.col("id") % 3 == 0)
 

@@ -3,6 +3,7 @@ from itertools import product
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 
 from tests.support import assert_same_rows, read_table
 from tillrank.__main__ import batch_jobs, main
@@ -44,8 +45,10 @@ def test_dimensions_survive_export_and_load(spark, odd_shop, tmp_path):
 
 
 def test_a_stage_is_reused_only_if_finished_from_the_same_inputs(spark, tmp_path):
-    spark.range(9).write.parquet(str(tmp_path / "numbers"))
     workspace = Workspace(spark, str(tmp_path), "first inputs")
+    workspace.write("numbers", spark.range(9))
+    with pytest.raises(SparkRuntimeException):
+        workspace.write("numbers", spark.range(9).filter("assert_true(id < 8) IS NULL"))
     assert workspace.stage("numbers", lambda: spark.range(1)).count() == 1
     assert workspace.stage("numbers", lambda: spark.range(2)).count() == 1
     changed = Workspace(spark, str(tmp_path), "other inputs")
@@ -53,6 +56,13 @@ def test_a_stage_is_reused_only_if_finished_from_the_same_inputs(spark, tmp_path
     assert workspace.stage("numbers", lambda: spark.range(4)).count() == 4
 
 
+def test_a_folder_that_no_job_wrote_is_never_replaced(spark, tmp_path):
+    spark.range(9).write.parquet(str(tmp_path / "articles"))
+    with pytest.raises(FileExistsError):
+        Workspace(spark, str(tmp_path)).write("articles", spark.range(1))
+    assert len(read_table(tmp_path, "articles")) == 9
+
+
 def test_running_table_takes_each_batch_once_across_snapshots(spark, tmp_path):
     schema = "key int, n bigint"
     table = RunningTable(spark, str(tmp_path), schema, add_up("key"), fold_after=2)

@@ -10,6 +10,8 @@ from tillrank.columns import CUSTOMER, DATE, PAIR
 
 WINDOW_DAYS = 168
 VALIDATION_DAYS = 8
+# With more files than this, skipping most of them is worth an extra job.
+FEW_FILES = 16
 
 
 def complete_purchases(purchases: DataFrame) -> DataFrame:
@@ -42,13 +44,23 @@ class PurchaseLog:
     ):
         if not 0 <= validation_days <= window_days:
             raise ValueError("The validation days must fit into the window.")
-        self.purchases = complete_purchases(purchases)
+        self._all_rows, self.purchases = purchases, complete_purchases(purchases)
         self.window_days, self.validation_days = window_days, validation_days
 
     @cached_property
     def _last_dates(self) -> list[date]:
-        newest_first = self.purchases.select(DATE).distinct().orderBy(F.desc(DATE))
-        return [day for (day,) in newest_first.limit(self.validation_days + 1).collect()]
+        """The latest dates with a complete purchase, enough of them to reach into training.
+
+        Checking completeness reads the wide id columns. In a large table the date column alone
+        first finds the last stretch, and all ids are only read if that stretch falls short.
+        """
+        count = self.validation_days + 1
+        if len(self._all_rows.inputFiles()) > FEW_FILES:
+            since = _day(min(_latest_dates(self._all_rows, 2 * count), default=None))
+            found = _latest_dates(self.purchases.filter(F.col(DATE) >= since), count)
+            if len(found) == count:
+                return found
+        return _latest_dates(self.purchases, count)
 
     def before_latest(self, days: int) -> date | None:
         """The date this many days before the latest purchase; None without purchases."""
@@ -125,5 +137,10 @@ class PurchaseLog:
         }
 
 
+def _latest_dates(purchases: DataFrame, count: int) -> list[date]:
+    newest_first = purchases.select(DATE).distinct().dropna().orderBy(F.desc(DATE))
+    return [day for (day,) in newest_first.limit(count).collect()]
+
+
 def _day(value: date | None) -> Column:
     return F.lit(value and value.isoformat()).cast("date")

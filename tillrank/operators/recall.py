@@ -98,12 +98,18 @@ def jaccard_edges(purchases: DataFrame, count: int = 30, min_baskets: int = 3) -
 def copurchase_candidates(
     held: DataFrame, edges: DataFrame, count: int = 15, seeds: int = 10
 ) -> DataFrame:
-    """Propose the companions of the customer's latest articles, other than those articles."""
-    latest = latest_holdings(held, seeds).select(
-        *PAIR, F.collect_list(ARTICLE).over(Window.partitionBy(CUSTOMER)).alias("seeds")
+    """Propose the companions of the customer's latest articles, other than those articles.
+
+    Both lists are short, so they travel as arrays and are only unpacked next to their customer.
+    """
+    companions = edges.groupBy(ARTICLE).agg(
+        F.collect_list(F.struct("neighbour_id", "score")).alias("companions")
     )
     scored = (
-        lookup(latest, edges, ARTICLE, "inner")
+        lookup(latest_holdings(held, seeds), companions, ARTICLE)
+        .groupBy(CUSTOMER)
+        .agg(F.collect_list(ARTICLE).alias("seeds"), F.collect_list("companions").alias("lists"))
+        .select(CUSTOMER, "seeds", F.inline(F.flatten("lists")))
         .filter(~F.array_contains("seeds", F.col("neighbour_id")))
         .groupBy(CUSTOMER, F.col("neighbour_id").alias(ARTICLE))
         .agg(F.sum("score").alias("copurchase_score"))

@@ -9,7 +9,7 @@ from tillrank.columns import ARTICLE, CUSTOMER, PAIR
 from tillrank.operators import encoding, images, taste, text
 from tillrank.operators.periods import PurchaseLog, holdings
 from tillrank.operators.skew import lookup
-from tillrank.session import materialize
+from tillrank.session import materialize, spread
 from tillrank.sources.shop import EMBEDDING_SIZE, Shop
 from tillrank.sources.workspace import Workspace
 
@@ -24,7 +24,7 @@ def article_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def article_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh the 100 most frequent informative words and word pairs in each article's text."""
     shop = Shop(spark, data_dir)
-    return text.tfidf(text.corpus(shop["articles"]), shop["stop_words"]).cells()
+    return text.tfidf(text.corpus(spread(shop["articles"])), shop["stop_words"]).cells()
 
 
 def article_text_vectors(
@@ -79,9 +79,9 @@ def add_semantic_features(
         vectors = shop["article_vectors"]
         held = materialize(holdings(PurchaseLog(shop["purchases"]).training))
         profiles = taste.mean_profiles(held, vectors, EMBEDDING_SIZE)
-        spread = taste.diversity(held, vectors).drop("n_vectors")
+        variety = taste.diversity(held, vectors).drop("n_vectors")
         extended = taste.with_profile_match(pairs, profiles, vectors)
-        extended = lookup(extended, spread, CUSTOMER).fillna(0, spread.columns[1:])
+        extended = lookup(extended, variety, CUSTOMER).fillna(0, variety.columns[1:])
         extended = lookup(extended, encoding.frequency_codes(shop["articles"]), ARTICLE)
     else:
         log.warning("There are no article vectors; the candidates stay as they are.")

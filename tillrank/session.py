@@ -56,6 +56,12 @@ def parallelism(table: DataFrame) -> int:
     return table.sparkSession.sparkContext.defaultParallelism
 
 
+def spread(table: DataFrame) -> DataFrame:
+    """Give a scanned table at least one partition per task slot, ahead of costly work per row."""
+    slots = parallelism(table)
+    return table.repartition(slots) if table.rdd.getNumPartitions() < slots else table
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a handful of result rows into a DataFrame that needs no Python worker to be read."""
     struct = StructType.fromDDL(schema)

@@ -15,8 +15,8 @@ DIALECT = {
 
 
 def write_csv(table: DataFrame, path: str) -> None:
-    """Write a table as a CSV folder. Null is an empty field and empty text is ``""``."""
-    table.write.mode("overwrite").options(**DIALECT).csv(path)
+    """Write a table as a new CSV folder. Null is an empty field and empty text is ``""``."""
+    table.write.options(**DIALECT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

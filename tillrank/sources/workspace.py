@@ -32,9 +32,18 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}"
 
+    def _claim(self, name: str) -> str:
+        """The path of an output, which may hold an earlier version of it but nothing else."""
+        claim = self.path(f"_outputs/{name}")
+        if not files.exists(self.spark, claim):
+            if files.exists(self.spark, self.path(name)):
+                raise FileExistsError(f"{self.path(name)} is in the way and is not a job's output.")
+            files.write_bytes(self.spark, claim, b"")
+        return self.path(name)
+
     def write(self, name: str, table: DataFrame) -> DataFrame:
         """Store a table in place of its earlier version and return the stored rows."""
-        table.write.mode("overwrite").parquet(self.path(name))
+        table.write.mode("overwrite").parquet(self._claim(name))
         files.write_bytes(self.spark, self.path(f"{name}/{self._marker}"), b"")
         return self.spark.read.schema(table.schema).parquet(self.path(name))
 
@@ -62,7 +71,7 @@ class Workspace:
 
     def write_csv(self, name: str, table: DataFrame) -> None:
         """Store a table as a folder of CSV files with headers, keeping its order across files."""
-        table.write.mode("overwrite").csv(self.path(name), header=True, escape='"')
+        table.write.mode("overwrite").csv(self._claim(name), header=True, escape='"')
 
     def report(self, name: str, figures: dict[str, Any]) -> None:
         """Log a few figures and keep them as ``<name>.json``."""
