@@ -62,9 +62,7 @@ def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
     for name in found.column_names:
         mine, theirs = found[name], expected[name]
         if pa.types.is_list(mine.type):
-            assert pc.list_value_length(mine).to_pylist() == pc.list_value_length(
-                theirs
-            ).to_pylist()
+            assert pc.list_value_length(mine).equals(pc.list_value_length(theirs))
             mine, theirs = pc.list_flatten(mine), pc.list_flatten(theirs)
         theirs = theirs.cast(mine.type)
         assert mine.is_null().equals(theirs.is_null()), name

@@ -96,6 +96,5 @@ def test_stacking_keeps_up_with_the_best_ranker(spark, odd_shop, rescaled):
     stacked = ensembles.stack_scores(spark, odd_shop).toPandas()
     assert len(stacked) == len(stacked.merge(rescaled)) == len(rescaled)
     assert stacked.pred_score.between(0, 1).all()
-    assert mean_auc(stacked) > max(
-        mean_auc(rescaled, model) for model in rescaled.columns[3:]
-    ) - 0.05
+    best_alone = max(mean_auc(rescaled, model) for model in rescaled.columns[3:])
+    assert mean_auc(stacked) > best_alone - 0.05

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 def vector_literal(values: Iterable[float]) -> Column:
     """A constant ``array<double>``."""
-    return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
+    elements = ", ".join(f"{float(value)!r}D" for value in values)
+    return F.expr(f"array({elements})").cast("array<double>")
 
 
 def total(values: Column) -> Column:

@@ -9,6 +9,7 @@ from tillrank.columns import CUSTOMER, DATE
 from tillrank.functions.scalars import SEED
 from tillrank.operators.periods import PurchaseLog
 from tillrank.operators.sampling import with_draw_order
+from tillrank.operators.statistics import with_overall
 
 # The fewest purchases that put a customer on each level.
 ACTIVITY_LEVELS = {"low": 1, "medium": 6, "high": 11, "very_high": 21, "extreme": 51}
@@ -53,13 +54,10 @@ def describe_strata(activity: DataFrame) -> DataFrame:
         F.stddev_samp(total).alias("std_purchases"),
         F.avg("active_weeks").alias("mean_active_weeks"),
     )
-    with_total = strata.agg(
-        F.max("n_customers").alias("everyone"), F.collect_list(F.struct("*")).alias("levels")
-    ).select("everyone", F.inline("levels"))
-    return with_total.select(
+    return with_overall(strata, F.max("n_customers")).select(
         F.coalesce("activity_level", F.lit("all")).alias("activity_level"),
         "n_customers",
-        (F.col("n_customers") / F.col("everyone")).alias("share"),
+        (F.col("n_customers") / F.col("overall")).alias("share"),
         *strata.columns[2:],
     )
 
@@ -80,9 +78,8 @@ def level_quotas(sizes: dict[str, int], picks: int) -> dict[str, int]:
     quotas = {
         level: round(Fraction(picks * sizes.get(level, 0), everyone)) for level in ACTIVITY_LEVELS
     }
-    quotas[max(quotas, key=lambda level: (level in sizes, quotas[level]))] += picks - sum(
-        quotas.values()
-    )
+    largest = max(quotas, key=lambda level: (level in sizes, quotas[level]))
+    quotas[largest] += picks - sum(quotas.values())
     return quotas
 
 

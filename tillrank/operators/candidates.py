@@ -10,6 +10,7 @@ from tillrank.columns import ARTICLE, CUSTOMER, PAIR
 from tillrank.functions.scalars import TINY, flag, or_zero, ratio
 from tillrank.operators.ranking import top_rows
 from tillrank.operators.skew import lookup
+from tillrank.operators.statistics import with_overall
 
 STRATEGIES = ["repurchase", "popularity", "copurchase", "userknn", "category", "text_similarity"]
 STRATEGY_SCORES = {strategy: f"{strategy}_score" for strategy in STRATEGIES}
@@ -42,11 +43,8 @@ def merge(nominations: DataFrame, backing_score: float = 0.0) -> DataFrame:
 def overlap(pool: DataFrame) -> DataFrame:
     """How many candidates, and what percentage, are backed by each number of strategies."""
     counts = pool.groupBy("n_strategies").agg(F.count("*").alias("n_candidates"))
-    with_total = counts.agg(
-        F.sum("n_candidates").alias("total"), F.collect_list(F.struct("*")).alias("counts")
-    ).select("total", F.inline("counts"))
-    percentage = 100 * F.col("n_candidates") / F.col("total")
-    return with_total.select(*counts.columns, percentage.alias("pct"))
+    percentage = (100 * F.col("n_candidates") / F.col("overall")).alias("pct")
+    return with_overall(counts, F.sum("n_candidates")).select(*counts.columns, percentage)
 
 
 def truth_sizes(truth: DataFrame) -> DataFrame:

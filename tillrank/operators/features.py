@@ -220,9 +220,9 @@ def describe_articles(sales: DataFrame, articles: DataFrame) -> DataFrame:
         F.col("week_units").alias("sales_last_week"),
         F.col("week_pairs").alias("buyers_last_week"),
         _trend().alias("sales_trend"),
-        relative_appeal(totals).alias("item_popularity_score"),
+        snap(relative_appeal(totals)).alias("item_popularity_score"),
         *ARTICLE_CODES,
-    ).withColumn("item_popularity_score", snap(F.col("item_popularity_score")))
+    )
 
 
 def _purchase_positions(training: DataFrame) -> DataFrame:

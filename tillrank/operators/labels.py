@@ -25,9 +25,8 @@ def distinct_pairs(labelled: DataFrame) -> DataFrame:
 def stack_subsets(subsets: Mapping[str, DataFrame]) -> DataFrame:
     """The distinct pairs of several labelled sets, each under its name in ``subset``."""
     named = (
-        distinct_pairs(pairs).select(
-            F.lit(name).alias("subset"), "*"
-        ) for name, pairs in subsets.items()
+        distinct_pairs(pairs).select(F.lit(name).alias("subset"), "*")
+        for name, pairs in subsets.items()
     )
     return reduce(DataFrame.union, named)
 
@@ -107,9 +106,10 @@ def summarise_subsets(stacked: DataFrame) -> DataFrame:
 def rates_by_entity(stacked: DataFrame) -> DataFrame:
     """Pairs and positives of every customer and every article within each subset."""
     ids = stacked.select(
-        "subset", "label", F.col(CUSTOMER).alias("customer"), F.col(ARTICLE).cast("string").alias(
-            "article"
-        )
+        "subset",
+        "label",
+        F.col(CUSTOMER).alias("customer"),
+        F.col(ARTICLE).cast("string").alias("article"),
     )
     return (
         ids.unpivot(["subset", "label"], None, "entity", "entity_id")

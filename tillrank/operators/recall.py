@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillrank.columns import ARTICLE, CATEGORY, CUSTOMER, DATE, PAIR
+from tillrank.functions.arrays import vector_literal
 from tillrank.functions.scalars import decay, tie_key
 from tillrank.operators.ranking import best_articles, top_rows
 from tillrank.operators.similarity import as_cells, nearest_rows
@@ -59,10 +60,8 @@ def popular_candidates(customers: DataFrame, popularity: DataFrame, count: int =
     """Propose the same most popular articles to every customer, bought before or not."""
     leaders = popularity.orderBy(tie_key("popularity_score").desc(), ARTICLE).limit(count).collect()
     ids = F.lit([row[ARTICLE] for row in leaders]).cast("array<bigint>")
-    scores = F.lit(
-        [row.popularity_score * (1 - POSITION_PENALTY * place) for place, row in enumerate(leaders)]
-    ).cast("array<double>")
-    offers = F.inline(F.arrays_zip(ids, scores)).alias(ARTICLE, "popularity_score")
+    scores = [row.popularity_score * (1 - POSITION_PENALTY * i) for i, row in enumerate(leaders)]
+    offers = F.inline(F.arrays_zip(ids, vector_literal(scores))).alias(ARTICLE, "popularity_score")
     return customers.select(CUSTOMER).distinct().select(CUSTOMER, offers)
 
 

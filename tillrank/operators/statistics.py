@@ -13,6 +13,12 @@ from tillrank.functions.batches import to_matrix, to_vectors
 MEDIAN_VALUES = 10_000
 
 
+def with_overall(summary: DataFrame, aggregate: Column) -> DataFrame:
+    """Add an aggregate of a summary to each of its rows, which must be few by construction."""
+    gathered = summary.agg(F.collect_list(F.struct("*")).alias("rows"), aggregate.alias("overall"))
+    return gathered.select(F.inline("rows"), "overall")
+
+
 def exact_median(table: DataFrame, column: str, max_values: int = MEDIAN_VALUES) -> float | None:
     """The median of the non-null values (mean of the middle two), or None without any."""
     counts = table.select(F.col(column).cast("double").alias("value")).dropna()

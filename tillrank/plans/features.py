@@ -22,9 +22,8 @@ def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each training customer's spending, recency, variety, demographics and trend."""
     shop = Shop(spark, data_dir)
     sales = features.summarise_sales(PurchaseLog(shop["purchases"]).training)
-    return features.describe_customers(sales, shop["shoppers"], shop["articles"]).drop(
-        "favourite_category"
-    )
+    customers = features.describe_customers(sales, shop["shoppers"], shop["articles"])
+    return customers.drop("favourite_category")
 
 
 def article_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,9 +47,10 @@ class FeedIngest:
         )
         is_late = F.datediff(utc_date("written_at"), DATE) > ON_TIME_DAYS
         volumes = purchases.select(
-            DATE, F.lit(1).alias("n_purchases"), flag(is_late).alias("n_late"), or_zero(
-                "price"
-            ).alias("revenue")
+            DATE,
+            F.lit(1).alias("n_purchases"),
+            flag(is_late).alias("n_late"),
+            or_zero("price").alias("revenue"),
         )
         self._volumes.upsert(batch, volumes)
 
