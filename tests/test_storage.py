@@ -63,11 +63,11 @@ def test_a_folder_that_no_job_wrote_is_never_replaced(spark, tmp_path):
     assert len(read_table(tmp_path, "articles")) == 9
 
 
-def test_running_table_takes_each_batch_once_across_snapshots(spark, tmp_path):
+def test_running_table_takes_each_batch_once_across_folds(spark, tmp_path):
     schema = "key int, n bigint"
     table = RunningTable(spark, str(tmp_path), schema, add_up("key"), fold_after=2)
     assert table.read().count() == 0
-    small_table(spark, [(0, 100)], schema).write.parquet(str(tmp_path / "changes" / "2"))
+    small_table(spark, [(0, 100)], schema).write.parquet(str(tmp_path / "2-2"))
     for batch in (1, 1, 2, 3, 2, 4, 6, 6):
         table.upsert(batch, small_table(spark, [(0, 1), (batch, 1)], schema))
     assert dict(table.read().collect()) == {0: 5, 1: 1, 2: 1, 3: 1, 4: 1, 6: 1}

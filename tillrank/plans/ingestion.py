@@ -51,9 +51,10 @@ def load_dimensions(spark: SparkSession, csv_dir: str, output_dir: str | None =
     return profile.select("table_name", "column_name", "n_rows", "n_null", "n_distinct", "n_chars")
 
 
-def _as_history(purchases: DataFrame) -> DataFrame:
-    dates = [F.col(DATE).alias(name) for name in ("first_date", "last_date")]
-    return purchases.select(*PAIR, F.lit(1).cast("bigint").alias("units"), *dates)
+def _as_history(purchases: DataFrame, *also_by: str) -> DataFrame:
+    return purchases.groupBy(*also_by, *PAIR).agg(
+        F.count("*").alias("units"), F.min(DATE).alias("first_date"), F.max(DATE).alias("last_date")
+    )
 
 
 def _merge_history(rows: DataFrame) -> DataFrame:
@@ -78,17 +79,13 @@ def upsert_purchase_history(
     history.upsert(0, _as_history(complete_purchases(shop["purchases"])))
 
     day = F.date_format(utc_date("written_at"), "yyyyMMdd").cast("int")
-    unmerged = feed.accepted(
-        feed.parse_lines(shop["purchase_feed"].filter(~day.isin(history.batches())))
-    )
+    lines = shop["purchase_feed"].filter(~day.isin(history.batches()))
+    changes = _as_history(feed.accepted(feed.parse_lines(lines)).withColumn("day", day), "day")
     # Stored in order of day, so that reading one day skips the files of the others.
-    by_day = unmerged.select(day.alias("day"), DATE, *PAIR).orderBy("day", *PAIR)
-    pending = Workspace(spark).write("pending_purchases", by_day)
+    pending = Workspace(spark).write("pending_changes", changes.orderBy("day", *PAIR))
     for (number,) in sorted(pending.select("day").distinct().collect()):
-        history.upsert(number, _as_history(pending.filter(F.col("day") == number)))
+        history.upsert(number, pending.filter(F.col("day") == number))
 
-    current = history.read()
     latest = history.unmerged_rows().agg(F.max("last_date")).scalar()
-    return current.withColumn(
-        "repurchase_score", decay(F.datediff(latest, "last_date"), REPURCHASE_DECAY)
-    )
+    score = decay(F.datediff(latest, "last_date"), REPURCHASE_DECAY)
+    return history.read().withColumn("repurchase_score", score)

@@ -2,14 +2,31 @@
 
 import math
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillrank.session import small_table
 from tillrank.sources import files
 
 
+class _Part(NamedTuple):
+    first: int
+    last: int
+
+
+def _in_force(finished: list[_Part], before: float) -> list[_Part]:
+    """The fewest parts that hold every batch before the given one exactly once, oldest first."""
+    parts = []
+    for part in reversed(finished):
+        if part.last < before:
+            parts.insert(0, part)
+            before = part.first
+    return parts
+
+
 def add_up(*keys: str) -> Callable[[DataFrame], DataFrame]:
     """The merge that sums all other columns by these keys."""
     return lambda rows: rows.groupBy(*keys).agg(
@@ -18,12 +35,13 @@ def add_up(*keys: str) -> Callable[[DataFrame], DataFrame]:
 
 
 class RunningTable:
-    """A Parquet snapshot plus the batches of changes that came after it.
+    """Parquet parts that each hold the changes of a range of batches.
 
-    ``merge`` folds rows with the same key into one, for example by adding their counts. A
-    change to a known key thereby updates its row and any other inserts one, at the cost of
-    writing the batch alone. Every ``fold_after`` batches the merged rows become a new snapshot.
-    Folders count only once marked as finished, and superseded ones stay for running readers.
+    ``merge`` folds rows with the same key into one, for example by adding their counts. A change
+    to a known key thereby updates its row and any other inserts one, at the cost of writing the
+    batch alone. Once there are ``fold_after`` parts the small ones are folded together; a large
+    part is rewritten only when the later ones outweigh it. A part counts once it is marked as
+    finished, and superseded parts stay for running readers.
     """
 
     def __init__(
@@ -34,49 +52,51 @@ class RunningTable:
         merge: Callable[[DataFrame], DataFrame],
         fold_after: int = 16,
     ):
-        self.spark, self.folder, self.schema = spark, folder, schema
+        self.spark, self.folder, self.schema = spark, folder, StructType.fromDDL(schema)
         self.merge, self.fold_after = merge, fold_after
 
-    def _finished(self, kind: str) -> list[int]:
-        markers = files.matching(self.spark, f"{self.folder}/{kind}/*/_FINISHED")
-        return sorted(int(marker.split("/")[-2]) for marker in markers)
+    def _path(self, part: _Part) -> str:
+        return f"{self.folder}/{part.first}-{part.last}"
 
-    def _parts(self, before: float) -> list[str]:
-        snapshots = [number for number in self._finished("snapshot") if number < before][-1:]
-        folded = max(snapshots, default=-math.inf)
-        changes = [number for number in self._finished("changes") if folded < number < before]
-        return [
-            *(f"{self.folder}/snapshot/{number}" for number in snapshots),
-            *(f"{self.folder}/changes/{number}" for number in changes),
-        ]
+    def _finished(self) -> list[_Part]:
+        markers = files.matching(self.spark, f"{self.folder}/*/_FINISHED")
+        parts = (_Part(*map(int, marker.split("/")[-2].split("-"))) for marker in markers)
+        return sorted(parts, key=lambda part: part.last)
 
-    def _rows(self, parts: list[str]) -> DataFrame:
+    def _rows(self, parts: list[_Part]) -> DataFrame:
         if not parts:
-            return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*parts)
+            return small_table(self.spark, [], self.schema.toDDL())
+        return self.spark.read.schema(self.schema).parquet(*map(self._path, parts))
+
+    def _worth_folding(self, parts: list[_Part]) -> list[_Part]:
+        if len(parts) < self.fold_after:
+            return []
+        sizes = [files.signature(self.spark, self._path(part))[0] for part in parts]
+        outweighed = (i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :]))
+        return parts[next(outweighed, -1) :]
 
     def batches(self) -> list[int]:
         """The numbers of the batches taken in so far."""
-        return self._finished("*")
+        return [part.last for part in self._finished()]
 
     def unmerged_rows(self, before: float = math.inf) -> DataFrame:
         """The stored rows, or those from before a batch, for readers that filter before merging."""
-        return self._rows(self._parts(before))
+        return self._rows(_in_force(self._finished(), before))
 
     def read(self) -> DataFrame:
         """The current rows, one per key."""
         return self.merge(self.unmerged_rows())
 
     def upsert(self, batch: int, changes: DataFrame) -> None:
-        """Take in a batch unless it is already in. Batch numbers must rise."""
-        taken = self.batches()
-        if batch in taken:
+        """Take in a batch unless it is already in. Batch numbers must rise from 0."""
+        finished = self._finished()
+        if any(part.last == batch for part in finished):
             return
-        if taken and batch < taken[-1]:
-            raise ValueError(f"Batch {batch} cannot follow batch {taken[-1]} in {self.folder}.")
-        kind, parts = "changes", self._parts(batch)
-        if len(parts) >= self.fold_after:
-            kind, changes = "snapshot", changes.unionByName(self._rows(parts))
-        path = f"{self.folder}/{kind}/{batch}"
-        self.merge(changes).write.mode("overwrite").parquet(path)
+        if finished and batch < finished[-1].last:
+            raise ValueError(f"Batch {batch} cannot follow {self._path(finished[-1])}.")
+        rows, first = changes.to(self.schema), batch
+        if folded := self._worth_folding(_in_force(finished, batch)):
+            rows, first = self.merge(rows.union(self._rows(folded))), folded[0].first
+        path = self._path(_Part(first, batch))
+        rows.write.mode("overwrite").parquet(path)
         files.write_bytes(self.spark, f"{path}/_FINISHED", b"")

@@ -54,10 +54,7 @@ class CopurchaseCounter:
                 F.sum("added").cast("double").alias("added"),
             )
         )
-        growth = added_products(cells).toDF(ARTICLE, "other_id", "pair_count")
-        self._counts.upsert(
-            batch, growth.withColumn("pair_count", F.col("pair_count").cast("bigint"))
-        )
+        self._counts.upsert(batch, added_products(cells).toDF(ARTICLE, "other_id", "pair_count"))
         self._baskets.upsert(batch, added)
 
     def current(self, min_count: int = 3) -> DataFrame:

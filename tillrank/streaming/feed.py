@@ -5,54 +5,69 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillrank.columns import DATE
-from tillrank.functions.scalars import flag, or_zero, utc_date
-from tillrank.session import materialize
+from tillrank.functions.scalars import or_zero, utc_date
+from tillrank.session import materialize, side_by_side
 from tillrank.sources import feed
 from tillrank.sources.running_table import RunningTable, add_up
 from tillrank.sources.workspace import Workspace
 from tillrank.streaming.batches import follow
 
 VOLUME_SCHEMA = "t_dat date, n_purchases bigint, n_late bigint, revenue double"
+SEEN_SCHEMA = "file_name string, line_no bigint, written_at timestamp"
 ON_TIME_DAYS = 1
 
 
+def _daily_volumes(purchases: DataFrame) -> DataFrame:
+    is_late = F.datediff(utc_date("written_at"), DATE) > ON_TIME_DAYS
+    return purchases.groupBy(DATE).agg(
+        F.count("*").alias("n_purchases"),
+        F.count_if(is_late).alias("n_late"),
+        or_zero(F.sum("price")).alias("revenue"),
+    )
+
+
+def _by_closing_time(seen: DataFrame) -> DataFrame:
+    return seen.orderBy("written_at", *feed.LINE_KEY)
+
+
 class FeedIngest:
     """Appends each line once to ``accepted_purchases`` or ``quarantine``, and counts it by day.
 
-    A line may be resent or be late by any time, so there is no watermark: the state store keeps
-    the file name and number of every line. Use its RocksDB provider for a long-lived feed.
+    A line may be resent or be late by any time, so no watermark could bound a state store. The
+    lines seen are a table instead. A resent line has its first copy's ``written_at``, so a batch
+    reads only the stretch of that table in which its own files were closed.
     """
 
     def __init__(self, workspace: Workspace):
+        spark, path = workspace.spark, workspace.path
         self.workspace = workspace
-        self._volumes = RunningTable(
-            workspace.spark, workspace.path("daily_volumes"), VOLUME_SCHEMA, add_up(DATE)
-        )
+        self._seen = RunningTable(spark, path("seen_lines"), SEEN_SCHEMA, _by_closing_time)
+        self._volumes = RunningTable(spark, path("daily_volumes"), VOLUME_SCHEMA, add_up(DATE))
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of feed lines from where an earlier run stopped."""
-        return follow(
-            feed.parse_lines(lines), self.apply, self.workspace.path("feed_progress"), every
-        )
+        return follow(lines, self.apply, self.workspace.path("feed_progress"), every)
 
-    def apply(self, parsed: DataFrame, batch: int) -> None:
-        """Store one batch of parsed lines. A repeated batch replaces its own folders."""
-        parsed = materialize(parsed)
-        purchases = feed.accepted(parsed)
-        self.workspace.write_all(
-            **{
-                f"accepted_purchases/batch={batch}": purchases,
-                f"quarantine/batch={batch}": feed.rejected(parsed),
-            }
+    def _unseen(self, lines: DataFrame, batch: int) -> DataFrame:
+        closed = F.unix_micros("written_at")
+        stretch = (
+            F.timestamp_micros(F.lit(end))
+            for end in lines.agg(F.min(closed), F.max(closed)).first()
         )
-        is_late = F.datediff(utc_date("written_at"), DATE) > ON_TIME_DAYS
-        volumes = purchases.select(
-            DATE,
-            F.lit(1).alias("n_purchases"),
-            flag(is_late).alias("n_late"),
-            or_zero("price").alias("revenue"),
-        )
-        self._volumes.upsert(batch, volumes)
+        seen = self._seen.unmerged_rows(before=batch).filter(F.col("written_at").between(*stretch))
+        return lines.dropDuplicates(feed.LINE_KEY).join(seen, feed.LINE_KEY, "left_anti")
+
+    def apply(self, lines: DataFrame, batch: int) -> None:
+        """Store one batch of feed lines. A repeated batch replaces its own folders."""
+        parsed = materialize(feed.parse_lines(self._unseen(lines, batch)))
+        purchases, write = feed.accepted(parsed), self.workspace.write
+        steps = {
+            "accepted": lambda: write(f"accepted_purchases/batch={batch}", purchases),
+            "rejected": lambda: write(f"quarantine/batch={batch}", feed.rejected(parsed)),
+            "volumes": lambda: self._volumes.upsert(batch, _daily_volumes(purchases)),
+            "seen": lambda: self._seen.upsert(batch, parsed),
+        }
+        side_by_side(self.workspace.spark, steps)
 
     def current(self) -> DataFrame:
         """Purchases, late purchases and revenue by day of purchase."""

@@ -45,7 +45,8 @@ class PopularityTracker:
 
     def apply(self, purchases: DataFrame, batch: int) -> None:
         """Count one batch of complete purchases, unless it is counted already, and publish."""
-        self._recent.upsert(batch, purchases.select(DATE, *PAIR, F.lit(1).alias("units")))
+        units = purchases.select(DATE, *PAIR, F.lit(1).alias("units"))
+        self._recent.upsert(batch, _merge_recent(units))
         self.workspace.write("article_popularity", self.current())
 
     def current(self) -> DataFrame:
