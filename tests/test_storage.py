@@ -1,4 +1,5 @@
 from itertools import product
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,7 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from tests.support import assert_same_rows, read_table
 from tillrank.__main__ import batch_jobs, main
 from tillrank.plans import ingestion
-from tillrank.session import small_table
+from tillrank.session import shared_folder, small_table
 from tillrank.sources.csv_tables import read_csv, write_csv
 from tillrank.sources.running_table import RunningTable, add_up
 from tillrank.sources.shop import Shop, first_existing
@@ -98,3 +99,15 @@ def test_command_line_runs_a_job(spark, small_shop, tmp_path):
     ]
     main(["merge_nominations", *folders])
     assert len(read_table(tmp_path, "result")) == len(read_table(tmp_path, "out/candidates")) > 0
+
+
+def test_unnamed_outputs_go_to_the_shared_folder(spark):
+    assert Workspace(spark).folder.startswith(shared_folder(spark))
+    assert Workspace(spark).folder != Workspace(spark).folder
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock(**{"conf.get.return_value": None})
+    cluster.sparkContext = Mock(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
