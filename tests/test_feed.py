@@ -51,7 +51,7 @@ def test_lines_of_split_files_keep_their_numbers(spark, tmp_path):
 
 
 def test_history_resumes_at_the_first_unmerged_day(spark, tmp_path, monkeypatch):
-    texts = ["2024-03-04,a,1,,1", "2024-01-01,a,1,,1", "2024-03-06,b,1,,1"]
+    texts = ["2024-03-04,a,1,,1", "1024-01-01,a,1,,1", "2024-03-06,b,1,,1"]
     shop = write_shop(
         tmp_path / "shop",
         purchases=[(date(2024, 3, 1), "a", 1, 0.1, 1)] * 2,
@@ -72,4 +72,4 @@ def test_history_resumes_at_the_first_unmerged_day(spark, tmp_path, monkeypatch)
     for _ in range(2):
         history = ingestion.upsert_purchase_history(spark, shop, output)
         assert_same_rows(history.toArrow(), run_sql(shop, ingestion_sql.MERGED_HISTORY))
-    assert min(history.collect())[:5] == ("a", 1, 4, date(2024, 1, 1), date(2024, 3, 4))
+    assert min(history.collect())[:5] == ("a", 1, 4, date(1024, 1, 1), date(2024, 3, 4))

@@ -18,6 +18,7 @@ from tillrank.sources.workspace import Workspace
 
 def test_csv_keeps_every_awkward_text(spark, tmp_path):
     pieces = ["", " ", "\t", ",", '"', "\\", "\n", "\r", "#", "é ", "null", "N/A"]
+    pieces += ["\0", "\ufeff", "\u2028"]
     texts = [None, "x" * 50_000, *map("".join, product(pieces, repeat=3))]
     schema = "before string, id int, after string"
     table = small_table(spark, [(text, i, text) for i, text in enumerate(texts)], schema)
@@ -36,7 +37,8 @@ def test_dimensions_survive_export_and_load(spark, odd_shop, tmp_path):
     profile = ingestion.load_dimensions(spark, str(tmp_path), str(tmp_path)).collect()
     for table in ingestion.DIMENSIONS:
         assert_same_rows(
-            pq.read_table(tmp_path / table), pq.read_table(f"{odd_shop}/{table}.parquet")
+            pq.read_table(tmp_path / f"{table}.parquet"),
+            pq.read_table(f"{odd_shop}/{table}.parquet"),
         )
     assert len(profile) == 32
     for table, column, *figures in profile:
@@ -101,6 +103,19 @@ def test_command_line_runs_a_job(spark, small_shop, tmp_path):
     assert len(read_table(tmp_path, "result")) == len(read_table(tmp_path, "out/candidates")) > 0
 
 
+def test_raw_files_become_a_shop(spark, small_shop, tmp_path):
+    raw, shop = tmp_path / "raw files", str(tmp_path / "shop")
+    ingestion.export_dimensions(spark, small_shop, str(raw))
+    (raw / "purchases.csv").write_text("header\n2024-03-01,c,07,0.5,2\nbroken\n")
+    (raw / "photos" / "000").mkdir(parents=True)
+    (raw / "photos" / "000" / "0000000007.jpg").write_bytes(b"pixels")
+    main(["import_shop", "--data", str(raw), "--output", shop])
+    Shop(spark, shop).validate("purchases", "articles", "shoppers", "article_photos")
+    assert [row[1:] for row in Shop(spark, shop)["purchases"].collect()] == [("c", 7, 0.5, 2)]
+    assert Shop(spark, shop)["article_photos"].first()[::2] == ("000/0000000007.jpg", b"pixels")
+    assert read_table(shop, "quarantine").line.tolist() == ["broken"]
+
+
 def test_unnamed_outputs_go_to_the_shared_folder(spark):
     assert Workspace(spark).folder.startswith(shared_folder(spark))
     assert Workspace(spark).folder != Workspace(spark).folder

@@ -26,15 +26,15 @@ STREAMS = {
 
 
 def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions in ``tillrank.plans`` that turn a folder of tables into a DataFrame."""
+    """The public functions in ``tillrank.plans`` that turn an input folder into a DataFrame."""
     jobs = {}
     for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
         for name, job in inspect.getmembers(
             importlib.import_module(module.name), inspect.isfunction
         ):
             signature = inspect.signature(job)
-            takes_a_shop = [*signature.parameters][:2] == ["spark", "data_dir"]
-            if takes_a_shop and signature.return_annotation is DataFrame and name[0] != "_":
+            reads_a_folder = {"data_dir", "raw_dir"} & {*signature.parameters}
+            if reads_a_folder and signature.return_annotation is DataFrame and name[0] != "_":
                 jobs[name] = job
     return jobs
 
@@ -53,8 +53,12 @@ def _parser() -> argparse.ArgumentParser:
         if name in STREAMS:
             command.add_argument("--output", required=True, help="folder for state and tables")
             command.add_argument("--every", help="keep running at this interval, e.g. '1 minute'")
-        elif "output_dir" in inspect.signature(job).parameters:
-            command.add_argument("--output", help="folder for tables, models and reports")
+        for parameter in inspect.signature(job).parameters.values():
+            if parameter.name == "output_dir":
+                command.add_argument("--output", dest="output_dir", help="folder for all outputs")
+            elif isinstance(parameter.default, int):
+                option = f"--{parameter.name.replace('_', '-')}"
+                command.add_argument(option, type=int, default=parameter.default)
     return parser
 
 
@@ -64,8 +68,9 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         job = job_type(Workspace(spark, options.output))
         job.start(read_arrivals(spark, options.data, table), options.every).awaitTermination()
         return job.current()
-    output = {"output_dir": options.output} if "output" in options else {}
-    return batch_jobs()[options.job](spark, options.data, **output)
+    job = batch_jobs()[options.job]
+    accepted = inspect.signature(job).parameters
+    return job(spark, options.data, **{k: v for k, v in vars(options).items() if k in accepted})
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -21,11 +21,26 @@ from tillrank.operators.skew import lookup
 from tillrank.operators.tiles import Grid, multiply_cells
 from tillrank.session import materialize, parallelism
 
-# Each measure turns a dot product and the two rows' squared lengths into a score.
-MEASURES: dict[str, Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]] = {
-    "product": lambda product, mine, theirs: product,
-    "cosine": lambda product, mine, theirs: product / np.sqrt(mine * theirs),
-    "jaccard": lambda product, mine, theirs: product / (mine + theirs - product),
+
+@dataclass(frozen=True)
+class Measure:
+    """How a dot product and the two rows' squared lengths make a score.
+
+    Scores that carry rounding noise tie at nine decimals. Whole numbers and their quotients are
+    compared as they are.
+    """
+
+    score: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+    noisy: bool = False
+
+    def key(self, score: np.ndarray | float) -> np.ndarray | float:
+        return np.rint(score * TIE_SCALE) if self.noisy else score
+
+
+MEASURES = {
+    "product": Measure(lambda product, mine, theirs: product),
+    "jaccard": Measure(lambda product, mine, theirs: product / (mine + theirs - product)),
+    "cosine": Measure(lambda product, mine, theirs: product / np.sqrt(mine * theirs), noisy=True),
 }
 
 
@@ -151,8 +166,8 @@ def nearest_rows(
 ) -> DataFrame:
     """Each row's ``count`` most similar other rows: row, neighbour, product, score and place.
 
-    Only rows that share a feature are neighbours. Scores equal at nine decimals tie, and the
-    smaller id wins. ``probes``, a table with one id column, limits whose lists are made.
+    Only rows that share a feature are neighbours, and ties go to the smaller id. ``probes``, a
+    table with one id column, limits whose lists are made.
 
     A hub would link all its holders to each other. But among rows with the same weights on the
     hubs, a shorter row always scores at least as well through hubs alone. So only the
@@ -162,7 +177,7 @@ def nearest_rows(
     """
     cells = materialize(cells)
     workload = _Workload.of(cells, tiling)
-    n_hubs, score_of = len(workload.hubs), MEASURES[measure]
+    n_hubs, scoring = len(workload.hubs), MEASURES[measure]
     left = right = (
         cells.withColumn("square", F.lit(0.0)) if measure == "product" else _with_squares(cells)
     )
@@ -185,10 +200,10 @@ def nearest_rows(
             product = part.values + sum(my_hub[i] * their_hub[j] for my_hub, their_hub in hubs)
             keep = np.flatnonzero((product >= min_product) & (j != itself[i]))
             i, j, product = i[keep], j[keep], product[keep]
-            score = score_of(product, my_squares[i], their_squares[j])
-            keys = np.rint(score * TIE_SCALE)
+            score = scoring.score(product, my_squares[i], their_squares[j])
+            keys = scoring.key(score)
             best = best_per_row(i, keys, count)
-            best = best[keys[best] >= np.rint(min_score * TIE_SCALE)]
+            best = best[keys[best] >= scoring.key(min_score)]
             found.append([i[best], j[best], product[best], score[best]])
         return _pair_table(mine, theirs, found, ["product", "score"])
 
@@ -200,7 +215,8 @@ def nearest_rows(
         best_in_tile,
         f"row {id_type}, neighbour {id_type}, product double, score double",
     )
-    return top_rows(contenders, ["row"], [tie_key("score").desc(), "neighbour"], count)
+    key = tie_key("score") if scoring.noisy else F.col("score")
+    return top_rows(contenders, ["row"], [key.desc(), "neighbour"], count)
 
 
 def _thin_out_hubs(cells: DataFrame, is_hub: Column, count: int) -> DataFrame:

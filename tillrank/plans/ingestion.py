@@ -9,8 +9,9 @@ from tillrank.operators.periods import complete_purchases
 from tillrank.operators.quality import profile_columns
 from tillrank.operators.recall import REPURCHASE_DECAY
 from tillrank.session import materialize
-from tillrank.sources import feed
+from tillrank.sources import feed, files
 from tillrank.sources.csv_tables import read_csv, write_csv
+from tillrank.sources.photos import read_photos
 from tillrank.sources.running_table import RunningTable
 from tillrank.sources.shop import SCHEMAS, Shop
 from tillrank.sources.workspace import Workspace
@@ -21,19 +22,23 @@ HISTORY_SCHEMA = (
 )
 
 
-def ingest_lines(lines: DataFrame, workspace: Workspace) -> DataFrame:
-    """Store the purchases among feed lines, quarantine the rest, and return every line's fate."""
-    unreadable_line = F.when(F.col("status") != "ok", F.col("line"))
-    parsed = materialize(feed.parse_lines(lines).withColumn("line", unreadable_line))
-    workspace.write_all(accepted_purchases=feed.accepted(parsed), quarantine=feed.rejected(parsed))
-    return parsed.select(*feed.LINE_KEY, "status", *feed.FIELDS)
+def _parse_once(lines: DataFrame) -> DataFrame:
+    """Parse feed lines for several readers, keeping the text of the rejected ones only."""
+    rejected_text = F.when(F.col("status") != "ok", F.col("line"))
+    return materialize(feed.parse_lines(lines).withColumn("line", rejected_text))
 
 
 def ingest_purchase_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the purchase feed into a typed table, setting unreadable lines aside."""
-    return ingest_lines(Shop(spark, data_dir)["purchase_feed"], Workspace(spark, output_dir))
+    """Load the purchase feed into a typed table, setting unreadable lines aside.
+
+    Returns every data line with its status, and with its typed fields if it was accepted.
+    """
+    parsed = _parse_once(Shop(spark, data_dir)["purchase_feed"])
+    workspace = Workspace(spark, output_dir)
+    workspace.write_all(accepted_purchases=feed.accepted(parsed), quarantine=feed.rejected(parsed))
+    return parsed.select(*feed.LINE_KEY, "status", *feed.FIELDS)
 
 
 def export_dimensions(spark: SparkSession, data_dir: str, csv_dir: str) -> None:
@@ -44,13 +49,33 @@ def export_dimensions(spark: SparkSession, data_dir: str, csv_dir: str) -> None:
 
 def load_dimensions(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load ``articles.csv`` and ``shoppers.csv`` into typed tables and describe each column."""
-    loaded = {
-        table: read_csv(spark, f"{csv_dir}/{table}.csv", SCHEMAS[table]) for table in DIMENSIONS
-    }
-    profile = profile_columns(Workspace(spark, output_dir).write_all(**loaded))
+    workspace = Workspace(spark, output_dir)
+
+    def load(table: str) -> DataFrame:
+        rows = read_csv(spark, f"{csv_dir}/{table}.csv", SCHEMAS[table])
+        return workspace.write(f"{table}.parquet", rows)
+
+    profile = profile_columns({table: load(table) for table in DIMENSIONS})
     return profile.select("table_name", "column_name", "n_rows", "n_null", "n_distinct", "n_chars")
 
 
+def import_shop(spark: SparkSession, raw_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Make a shop from ``purchases.csv``, ``articles.csv``, ``shoppers.csv`` and ``photos``.
+
+    The photo folder is optional. Purchases are stored in date order, so that later jobs can skip
+    the old ones. Returns the number of purchase lines by status.
+    """
+    workspace = Workspace(spark, output_dir)
+    load_dimensions(spark, raw_dir, workspace.folder)
+    if files.exists(spark, f"{raw_dir}/photos"):
+        workspace.write("article_photos.parquet", read_photos(spark, f"{raw_dir}/photos"))
+    parsed = _parse_once(feed.read_lines(spark, f"{raw_dir}/purchases.csv"))
+    purchases = feed.accepted(parsed).orderBy(DATE, *feed.LINE_KEY).select(*feed.FIELDS)
+    workspace.write("purchases.parquet", purchases)
+    workspace.write("quarantine", feed.rejected(parsed))
+    return parsed.groupBy("status").count()
+
+
 def _as_history(purchases: DataFrame, *also_by: str) -> DataFrame:
     return purchases.groupBy(*also_by, *PAIR).agg(
         F.count("*").alias("units"), F.min(DATE).alias("first_date"), F.max(DATE).alias("last_date")
