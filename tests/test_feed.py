@@ -62,7 +62,7 @@ def test_history_resumes_at_the_first_unmerged_day(spark, tmp_path, monkeypatch)
     output, upsert = str(tmp_path / "out"), RunningTable.upsert
 
     def stop_on_the_second_day(table, batch, changes):
-        if batch == 20240306:
+        if len(table.batches()) == 2:
             raise InterruptedError
         upsert(table, batch, changes)
 
@@ -73,3 +73,12 @@ def test_history_resumes_at_the_first_unmerged_day(spark, tmp_path, monkeypatch)
         history = ingestion.upsert_purchase_history(spark, shop, output)
         assert_same_rows(history.toArrow(), run_sql(shop, ingestion_sql.MERGED_HISTORY))
     assert min(history.collect())[:5] == ("a", 1, 4, date(1024, 1, 1), date(2024, 3, 4))
+
+
+def test_history_takes_the_rest_of_a_day_that_was_merged_early(spark, tmp_path):
+    times = [datetime(1970, 1, 1, tzinfo=UTC), NOON, NOON.replace(hour=13)]
+    lines = [(f"{i}.csv", 2, time, "2024-03-04,a,1,,1") for i, time in enumerate(times)]
+    for arrived in (2, 3):
+        shop = write_shop(tmp_path / "shop", purchase_feed=lines[:arrived])
+        history = ingestion.upsert_purchase_history(spark, shop, str(tmp_path / "out"))
+        assert history.first().units == arrived

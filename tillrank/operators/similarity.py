@@ -21,6 +21,9 @@ from tillrank.operators.skew import lookup
 from tillrank.operators.tiles import Grid, multiply_cells
 from tillrank.session import materialize, parallelism
 
+# The least work for which starting another task pays.
+TASK_CELLS, TASK_PRODUCTS = 100_000, 10_000_000
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -74,8 +77,9 @@ class _Workload:
         return cls(size, [hub.feature for hub in hubs], products - sum(h.rows**2 for h in hubs))
 
     def grid(self, left_cells: int, tiling: Tiling, slots: int) -> Grid:
+        """Tiles that are bounded in cells and in products, and fill the slots if that pays."""
         products = self.products * min(1, left_cells / max(self.cells, 1))
-        worth_a_task = (left_cells + self.cells) / 100_000 + products / 10_000_000
+        worth_a_task = (left_cells + self.cells) / TASK_CELLS + products / TASK_PRODUCTS
         min_tiles = max(min(slots, worth_a_task), products / tiling.tile_products)
         return Grid.covering(left_cells, self.cells, tiling.block_cells, min_tiles)
 

@@ -30,7 +30,11 @@ def article_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 def article_text_vectors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a 20-dimensional unit vector for each article's text."""
+    """Store a 20-dimensional unit vector for each article's text.
+
+    ``kept_length`` tells how much of an article's TF-IDF row survives the reduction, and
+    ``explained_variance`` how much of the whole catalogue's variance does.
+    """
     shop = Shop(spark, data_dir)
     vectors = text.text_vectors(shop["articles"], shop["stop_words"])
     return Workspace(spark, output_dir).write("article_text_vectors", vectors)
@@ -60,9 +64,9 @@ def _list_features(workspace: Workspace, family: str, names: Sequence[str]) -> N
 
 
 def _candidates(shop: Shop, source: str | None) -> DataFrame:
-    return (
-        shop.spark.read.parquet(source) if source else shop["nominations"].select(*PAIR).distinct()
-    )
+    if source:
+        return shop.spark.read.parquet(source)
+    return shop["nominations"].select(*PAIR).distinct()
 
 
 def add_semantic_features(
@@ -104,7 +108,11 @@ def embed_article_photos(
     *,
     encoder: images.PhotoEncoder = images.COLOUR_HISTOGRAM,
 ) -> DataFrame:
-    """Store one vector per article from its photo, whether the file is sound, broken or missing."""
+    """Store one vector per article from its photo, whether the file is sound, broken or missing.
+
+    A broken file gives zeros and a missing one the mean of all others. Writes ``photo_embeddings``,
+    which a rerun reuses, and the counts as ``photos.json``.
+    """
     shop = Shop(spark, data_dir)
     made_from = shop.signature("articles", "article_photos"), encoder.name, encoder.size
     workspace = Workspace(spark, output_dir, made_from)
@@ -115,9 +123,8 @@ def embed_article_photos(
         return images.fill_missing_photos(articles, materialize(encoded), encoder.size)
 
     embeddings = workspace.stage("photo_embeddings", embed)
-    counts = dict.fromkeys(("ok", "broken", "missing"), 0) | dict(
-        embeddings.groupBy("status").count().collect()
-    )
+    counts = {"ok": 0, "broken": 0, "missing": 0}
+    counts.update(embeddings.groupBy("status").count().collect())
     workspace.report("photos", {"found": counts["ok"] + counts["broken"], **counts})
     return embeddings
 

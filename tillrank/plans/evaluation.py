@@ -13,7 +13,11 @@ from tillrank.sources.workspace import Workspace
 
 
 def evaluate_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Compare the rankers by MAP, precision, recall and NDCG at five list lengths."""
+    """Compare the rankers by MAP, precision, recall and NDCG at five list lengths.
+
+    A pair that a ranker did not score counts as 0 and is listed in ``unscored_pairs``.
+    ``model_comparison.csv`` has one line per ranker, best first.
+    """
     board, workspace = delivered_scores(spark, data_dir), Workspace(spark, output_dir)
     stored = workspace.write_all(
         model_metrics=metrics.metrics_at(metrics.hit_lists(board.rows(), exact_order=True)),
@@ -42,6 +46,10 @@ def map_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_against_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the rankers by everything bought, candidate or not, for new and regular customers."""
+    """Judge the rankers by everything bought, candidate or not, for new and regular customers.
+
+    Unlike the labels, this also counts what recall missed, so it is what customers would
+    experience.
+    """
     log = PurchaseLog(Shop(spark, data_dir)["purchases"])
     return metrics.metrics_against_purchases(delivered_scores(spark, data_dir).rows(), log)

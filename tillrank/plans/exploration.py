@@ -38,7 +38,11 @@ def customer_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count missing and unknown keys, and size the training and validation periods."""
+    """Count missing and unknown keys, and size the training and validation periods.
+
+    Read it before training: it shows how many rows will be ignored, and how many validation
+    customers have no history to recommend from.
+    """
     shop = Shop(spark, data_dir)
     return quality.check_purchases(shop["purchases"], shop["shoppers"], shop["articles"])
 

@@ -20,6 +20,8 @@ DIMENSIONS = ("articles", "shoppers")
 HISTORY_SCHEMA = (
     "customer_id string, article_id bigint, units bigint, first_date date, last_date date"
 )
+# A day's batch number is its last ``written_at``, in microseconds from this time before year 1.
+BATCH_ZERO_MICROS = -(10**17)
 
 
 def _parse_once(lines: DataFrame) -> DataFrame:
@@ -76,10 +78,9 @@ def import_shop(spark: SparkSession, raw_dir: str, output_dir: str | None = None
     return parsed.groupBy("status").count()
 
 
-def _as_history(purchases: DataFrame, *also_by: str) -> DataFrame:
-    return purchases.groupBy(*also_by, *PAIR).agg(
-        F.count("*").alias("units"), F.min(DATE).alias("first_date"), F.max(DATE).alias("last_date")
-    )
+def _as_history(purchases: DataFrame) -> DataFrame:
+    dates = (F.col(DATE).alias(name) for name in ("first_date", "last_date"))
+    return purchases.select(*PAIR, F.lit(1).alias("units"), *dates)
 
 
 def _merge_history(rows: DataFrame) -> DataFrame:
@@ -95,21 +96,24 @@ def upsert_purchase_history(
 ) -> DataFrame:
     """Merge the feed, day by day, into the stored history of each customer and article.
 
-    The history starts from the purchases table. A day is a UTC day of ``written_at`` and must be
-    complete when it is merged: days already in are skipped, which also resumes a stopped run.
+    The history starts from the purchases table and is never rebuilt. It remembers the latest
+    ``written_at`` that it has merged and takes only files closed after that, one UTC day at a time,
+    so a rerun adds nothing twice and a stopped run resumes. Returns the units, first and last date
+    and repurchase score of every pair.
     """
     shop = Shop(spark, data_dir)
     folder = Workspace(spark, output_dir).path("purchase_history")
     history = RunningTable(spark, folder, HISTORY_SCHEMA, _merge_history)
-    history.upsert(0, _as_history(complete_purchases(shop["purchases"])))
-
-    day = F.date_format(utc_date("written_at"), "yyyyMMdd").cast("int")
-    lines = shop["purchase_feed"].filter(~day.isin(history.batches()))
-    changes = _as_history(feed.accepted(feed.parse_lines(lines)).withColumn("day", day), "day")
-    # Stored in order of day, so that reading one day skips the files of the others.
-    pending = Workspace(spark).write("pending_changes", changes.orderBy("day", *PAIR))
-    for (number,) in sorted(pending.select("day").distinct().collect()):
-        history.upsert(number, pending.filter(F.col("day") == number))
+    history.upsert(0, _merge_history(_as_history(complete_purchases(shop["purchases"]))))
+
+    merged_until = F.timestamp_micros(F.lit(BATCH_ZERO_MICROS + history.batches()[-1]))
+    lines = shop["purchase_feed"].filter(F.col("written_at") > merged_until)
+    # Stored in order of time, so that reading one day skips the files of the others.
+    in_order = feed.accepted(feed.parse_lines(lines)).orderBy("written_at", *feed.LINE_KEY)
+    pending = Workspace(spark).write("pending", in_order.withColumn("day", utc_date("written_at")))
+    days = pending.groupBy("day").agg(F.max(F.unix_micros("written_at")) - BATCH_ZERO_MICROS)
+    for day, batch in sorted(days.collect()):
+        history.upsert(batch, _as_history(pending.filter(F.col("day") == day)))
 
     latest = history.unmerged_rows().agg(F.max("last_date")).scalar()
     score = decay(F.datediff(latest, "last_date"), REPURCHASE_DECAY)

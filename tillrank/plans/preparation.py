@@ -31,7 +31,12 @@ def weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_customers(
     spark: SparkSession, data_dir: str, *, target: int = activity.SAMPLE_SIZE, seed: int = SEED
 ) -> DataFrame:
-    """Mark a repeatable sample of at most half the customers: cold starters and all levels."""
+    """Mark a repeatable sample of at most half the customers: cold starters and all levels.
+
+    Every customer in the window gets a row. ``cold_pick`` marks 15% of the target among those with
+    a single purchase, so that models meet newcomers; ``regular_pick`` marks the rest in proportion
+    to the activity levels.
+    """
     profiles = materialize(
         customer_activity(spark, data_dir).select(CUSTOMER, "total_purchases", "activity_level")
     )
@@ -79,7 +84,12 @@ def prepare_sampled_dataset(
     min_sales: int = 5,
     seed: int = SEED,
 ) -> DataFrame:
-    """Store 24 weeks of a stratified customer sample, split by time, with its ground truth."""
+    """Store 24 weeks of a stratified customer sample, split by time, with its ground truth.
+
+    Writes ``train_purchases``, ``val_purchases``, ``ground_truth``, ``customer_activity``, the
+    matching ``shoppers`` and ``articles``, ``sample.json`` and ``dataset.json``. Returns each
+    sampled customer's purchase counts and validation articles.
+    """
     shop, workspace = Shop(spark, data_dir), Workspace(spark, output_dir)
     log = PurchaseLog(shop["purchases"])
     marked = activity.mark_sample(materialize(activity.profile_activity(log)), target, seed=seed)
@@ -112,7 +122,11 @@ def prepare_active_dataset(
     active_days: int = 29,
     min_sales: int = 2,
 ) -> DataFrame:
-    """Store 13 weeks of all recently active customers, split by time, with their ground truth."""
+    """Store 13 weeks of all recently active customers, split by time, with their ground truth.
+
+    Writes ``train_purchases``, ``val_purchases``, ``ground_truth``, the matching ``shoppers`` and
+    ``articles``, and ``dataset.json``. Returns the kept purchases with their period and week.
+    """
     shop = Shop(spark, data_dir)
     log = PurchaseLog(shop["purchases"], window_days)
     active = materialize(log.since(active_days).select(CUSTOMER).distinct())
