@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,9 +40,8 @@ def pair_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     training, articles = PurchaseLog(shop["purchases"]).training, shop["articles"]
     sales = materialize(features.summarise_sales(training))
     sides = features.describe_habits(sales, articles), features.describe_articles(sales, articles)
-    described = features.History(training, sales, *sides).describe(
-        shop["nominations"].select(*PAIR).distinct()
-    )
+    pairs = shop["nominations"].select(*PAIR).distinct()
+    described = features.History(training, sales, *sides).describe(pairs)
     return described.select(*PAIR, *features.FAMILIES["pair_history"])
 
 
@@ -53,12 +53,11 @@ def pair_rank_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_history(shop: Shop, log: PurchaseLog, workspace: Workspace) -> features.History:
     """The sales summary and both feature tables, each built unless it is finished already."""
-    sales = workspace.stage("sales_summary", lambda: features.summarise_sales(log.training))
+    shoppers, articles = shop["shoppers"], shop["articles"]
+    sales = workspace.stage("sales_summary", features.summarise_sales, log.training)
     sides = workspace.stage_all(
-        customer_features=lambda: features.describe_customers(
-            sales, shop["shoppers"], shop["articles"]
-        ),
-        article_features=lambda: features.describe_articles(sales, shop["articles"]),
+        customer_features=lambda: features.describe_customers(sales, shoppers, articles),
+        article_features=lambda: features.describe_articles(sales, articles),
     )
     return features.History(log.training, sales, *sides.values())
 
@@ -125,17 +124,12 @@ def standardise_features(
     pairs = materialize(labelled_subsets(shop))
     people = shop["shoppers"].select(CUSTOMER, F.array(*features.DEMOGRAPHICS).alias("user_values"))
     images = shop["article_vectors"].select(ARTICLE, F.col("embedding").alias("image_values"))
-    fitted = side_by_side(
-        spark,
-        {
-            "user_values": lambda: encoding.standard_scores(
-                pairs, people, len(features.DEMOGRAPHICS)
-            ),
-            "image_values": lambda: encoding.standard_scores(pairs, images, EMBEDDING_SIZE),
-        },
-    )
-    Workspace(spark, output_dir).report(
-        "scaling", {name: asdict(scaler) for name, (_, scaler) in fitted.items()}
-    )
-    scaled = features.with_entity_features(pairs, *(table for table, _ in fitted.values()))
-    return scaled.select("subset", *PAIR, *fitted)
+    standardise = partial(encoding.standard_scores, pairs)
+    steps = {
+        "user_values": lambda: standardise(people, len(features.DEMOGRAPHICS)),
+        "image_values": lambda: standardise(images, EMBEDDING_SIZE),
+    }
+    tables, scalers = zip(*side_by_side(spark, steps).values(), strict=True)
+    scaling = dict(zip(steps, map(asdict, scalers), strict=True))
+    Workspace(spark, output_dir).report("scaling", scaling)
+    return features.with_entity_features(pairs, *tables).select("subset", *PAIR, *steps)

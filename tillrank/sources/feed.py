@@ -53,8 +53,7 @@ def _typed(field: str, data_type: str) -> Column:
 def parse_lines(feed: DataFrame) -> DataFrame:
     """Give every distinct data line a ``status`` and, if that is 'ok', its five typed fields.
 
-    Works on batches and on streams. Headers and empty lines are skipped. An unreadable price
-    does not reject a line; it is left null.
+    Headers and empty lines are skipped. An unreadable price is left null and rejects no line.
     """
     parts = F.split("line", ",", len(FIELDS) + 1)
     status = (

@@ -52,12 +52,12 @@ class Workspace:
         steps = {name: partial(self.write, name, table) for name, table in tables.items()}
         return side_by_side(self.spark, steps)
 
-    def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """Return the finished table of this name, building and storing it only if there is none."""
+    def stage(self, name: str, build: Callable[..., DataFrame], *arguments: Any) -> DataFrame:
+        """The finished table of this name; if there is none, store ``build(*arguments)`` as it."""
         if files.exists(self.spark, self.path(f"{name}/{self._marker}")):
             log.info("Reusing %s", self.path(name))
             return self.spark.read.parquet(self.path(name))
-        return self.write(name, build())
+        return self.write(name, build(*arguments))
 
     def stage_all(self, **builders: Callable[[], DataFrame]) -> dict[str, DataFrame]:
         """Run independent stages concurrently."""

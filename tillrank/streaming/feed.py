@@ -50,11 +50,9 @@ class FeedIngest:
 
     def _unseen(self, lines: DataFrame, batch: int) -> DataFrame:
         closed = F.unix_micros("written_at")
-        stretch = (
-            F.timestamp_micros(F.lit(end))
-            for end in lines.agg(F.min(closed), F.max(closed)).first()
-        )
-        seen = self._seen.unmerged_rows(before=batch).filter(F.col("written_at").between(*stretch))
+        ends = lines.agg(F.min(closed), F.max(closed)).first()
+        in_stretch = F.col("written_at").between(*(F.timestamp_micros(F.lit(end)) for end in ends))
+        seen = self._seen.unmerged_rows(before=batch).filter(in_stretch)
         return lines.dropDuplicates(feed.LINE_KEY).join(seen, feed.LINE_KEY, "left_anti")
 
     def apply(self, lines: DataFrame, batch: int) -> None:
