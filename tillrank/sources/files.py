@@ -52,3 +52,10 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         return bytes(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file another name on the same file system."""
+    system, location = _locate(spark, path)
+    if not system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"{path} could not be renamed to {new_path}.")
