@@ -2,7 +2,8 @@
 
 A text is cut into overlapping chunks. Learned filters slide over each chunk's byte embeddings and
 are max-pooled, a dense layer describes the chunk, and the mean and maximum of all chunks'
-descriptions give one probability.
+descriptions give one probability. No linear filter can notice that bytes equal earlier ones, so a
+byte that only continues a nearby repeat is shown to the network as a symbol of its own.
 """
 
 from dataclasses import dataclass
@@ -18,7 +19,8 @@ from tillrank.llm.tables import checkpoint
 from tillrank.llm.texts import bounds_of, flat_bytes, ranges, slabs
 from tillrank.session import spread
 
-PADDING = 256
+PADDING, ECHO, SYMBOLS = 256, 257, 258
+ECHO_REACH = 24
 EMBEDDING, FILTER_BYTES, FILTER_STEP, FILTERS, HIDDEN = 8, 8, 2, 32, 32
 CHUNK_STEP = 96
 CHUNK_BYTES = CHUNK_STEP + FILTER_BYTES - FILTER_STEP
@@ -46,6 +48,16 @@ class Training:
     seed: int = 1
 
 
+def _mark_echoes(symbols: np.ndarray) -> None:
+    """Replace the last of any four bytes that also stand at most ``ECHO_REACH`` places earlier."""
+    pairs = symbols[:-1] << 8 | symbols[1:] & 255
+    fours = pairs[:-2].astype(np.uint32) << 16 | pairs[2:]
+    echoes = np.zeros(len(fours), bool)
+    for distance in range(1, ECHO_REACH + 1):
+        echoes[distance:] |= fours[distance:] == fours[:-distance]
+    symbols[3:][echoes & (symbols[3:] != PADDING) & (symbols[:-3] != PADDING)] = ECHO
+
+
 def chunk_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Overlapping chunks that cover every byte, and the bounds of each text's (one at least)."""
     content, bounds = flat_bytes(texts)
@@ -54,6 +66,7 @@ def chunk_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     padded = np.full(slots[-1] * CHUNK_STEP, PADDING, np.uint16)
     for slot, start, stop in zip(slots * CHUNK_STEP, bounds, bounds[1:]):
         padded[slot : slot + stop - start] = content[start:stop]
+    _mark_echoes(padded)
     chunks = sliding_window_view(padded, CHUNK_BYTES)[::CHUNK_STEP]
     return chunks[ranges(slots[:-1], counts)], bounds_of(counts)
 
@@ -103,7 +116,7 @@ def loss_gradients(
         by_embedded[:, start : start + part.shape[1]] += part
     symbols, columns = chunks.ravel().astype(np.intp), by_embedded.reshape(-1, EMBEDDING).T
     return {
-        "embedding": np.column_stack([np.bincount(symbols, c, PADDING + 1) for c in columns]),
+        "embedding": np.column_stack([np.bincount(symbols, c, SYMBOLS) for c in columns]),
         "filters": windows.reshape(len(by_response), -1).T @ by_response,
         "dense": pooled.T @ by_hidden,
         "dense_bias": by_hidden.sum(axis=0),
@@ -116,7 +129,7 @@ def initial_weights(random: np.random.Generator) -> Weights:
     """Random filters under an output layer of zeros, which scores every text 0.5."""
     inputs = FILTER_BYTES * EMBEDDING
     weights = {
-        "embedding": random.normal(0, 0.5, (PADDING + 1, EMBEDDING)),
+        "embedding": random.normal(0, 0.5, (SYMBOLS, EMBEDDING)),
         "filters": random.normal(0, inputs**-0.5, (inputs, FILTERS)),
         "dense": random.normal(0, FILTERS**-0.5, (FILTERS, HIDDEN)),
         "dense_bias": np.zeros(HIDDEN),
