@@ -50,7 +50,8 @@ def test_lines_of_split_files_keep_their_numbers(spark, tmp_path):
     assert all(row.line == f"{row.file_name[-5]}{row.line_no}" for row in lines)
 
 
-def test_history_resumes_at_the_first_unmerged_day(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("stopped", ["purchase_history", "merged_lines"])
+def test_history_resumes_at_the_first_unmerged_day(spark, tmp_path, monkeypatch, stopped):
     texts = ["2024-03-04,a,1,,1", "1024-01-01,a,1,,1", "2024-03-06,b,1,,1"]
     shop = write_shop(
         tmp_path / "shop",
@@ -62,7 +63,7 @@ def test_history_resumes_at_the_first_unmerged_day(spark, tmp_path, monkeypatch)
     output, upsert = str(tmp_path / "out"), RunningTable.upsert
 
     def stop_on_the_second_day(table, batch, changes):
-        if len(table.batches()) == 2:
+        if table.folder.endswith(stopped) and len(table.batches()) == 2:
             raise InterruptedError
         upsert(table, batch, changes)
 
@@ -75,10 +76,11 @@ def test_history_resumes_at_the_first_unmerged_day(spark, tmp_path, monkeypatch)
     assert min(history.collect())[:5] == ("a", 1, 4, date(1024, 1, 1), date(2024, 3, 4))
 
 
-def test_history_takes_the_rest_of_a_day_that_was_merged_early(spark, tmp_path):
+def test_history_takes_late_files_and_those_closed_at_the_same_time(spark, tmp_path):
     times = [datetime(1970, 1, 1, tzinfo=UTC), NOON, NOON.replace(hour=13)]
+    times += [NOON.replace(hour=11), NOON.replace(hour=13), NOON.replace(year=2001)]
     lines = [(f"{i}.csv", 2, time, "2024-03-04,a,1,,1") for i, time in enumerate(times)]
-    for arrived in (2, 3):
+    for arrived in (2, 3, 6, 6):
         shop = write_shop(tmp_path / "shop", purchase_feed=lines[:arrived])
         history = ingestion.upsert_purchase_history(spark, shop, str(tmp_path / "out"))
         assert history.first().units == arrived

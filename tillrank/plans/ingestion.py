@@ -20,8 +20,10 @@ DIMENSIONS = ("articles", "shoppers")
 HISTORY_SCHEMA = (
     "customer_id string, article_id bigint, units bigint, first_date date, last_date date"
 )
-# A day's batch number is its last ``written_at``, in microseconds from this time before year 1.
-BATCH_ZERO_MICROS = -(10**17)
+LEDGER_SCHEMA = (
+    "file_name string, line_no bigint, written_at timestamp, batch bigint, "
+    "t_dat date, customer_id string, article_id bigint"
+)
 
 
 def _parse_once(lines: DataFrame) -> DataFrame:
@@ -91,29 +93,38 @@ def _merge_history(rows: DataFrame) -> DataFrame:
     )
 
 
+def _by_closing_time(lines: DataFrame) -> DataFrame:
+    return lines.orderBy("written_at", *feed.LINE_KEY)
+
+
 def upsert_purchase_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the feed, day by day, into the stored history of each customer and article.
 
-    The history starts from the purchases table and is never rebuilt. It remembers the latest
-    ``written_at`` that it has merged and takes only files closed after that, one UTC day at a time,
-    so a rerun adds nothing twice and a stopped run resumes. Returns the units, first and last date
-    and repurchase score of every pair.
+    The history starts from the purchases table and is never rebuilt. A ledger holds the lines that
+    are merged, so a file counts once however late it arrives. New lines are taken one UTC day of
+    ``written_at`` at a time, first into the ledger and from there into the history, which lets a
+    stopped run resume. Returns the units, first and last date and repurchase score of every pair.
     """
-    shop = Shop(spark, data_dir)
-    folder = Workspace(spark, output_dir).path("purchase_history")
-    history = RunningTable(spark, folder, HISTORY_SCHEMA, _merge_history)
+    shop, workspace = Shop(spark, data_dir), Workspace(spark, output_dir)
+    history = RunningTable(spark, workspace.path("purchase_history"), HISTORY_SCHEMA, _merge_history)
+    ledger = RunningTable(spark, workspace.path("merged_lines"), LEDGER_SCHEMA, _by_closing_time)
     history.upsert(0, _merge_history(_as_history(complete_purchases(shop["purchases"]))))
 
-    merged_until = F.timestamp_micros(F.lit(BATCH_ZERO_MICROS + history.batches()[-1]))
-    lines = shop["purchase_feed"].filter(F.col("written_at") > merged_until)
+    def catch_up(batch: int) -> None:
+        history.upsert(batch, _as_history(ledger.unmerged_rows().filter(F.col("batch") == batch)))
+
+    last_batch = max(ledger.batches(), default=0)
+    catch_up(last_batch)
+    lines = shop["purchase_feed"].join(ledger.unmerged_rows(), feed.LINE_KEY, "left_anti")
     # Stored in order of time, so that reading one day skips the files of the others.
-    in_order = feed.accepted(feed.parse_lines(lines)).orderBy("written_at", *feed.LINE_KEY)
-    pending = Workspace(spark).write("pending", in_order.withColumn("day", utc_date("written_at")))
-    days = pending.groupBy("day").agg(F.max(F.unix_micros("written_at")) - BATCH_ZERO_MICROS)
-    for day, batch in sorted(days.collect()):
-        history.upsert(batch, _as_history(pending.filter(F.col("day") == day)))
+    in_order = _by_closing_time(feed.accepted(feed.parse_lines(lines)))
+    pending = workspace.write("pending_lines", in_order.withColumn("day", utc_date("written_at")))
+    days = sorted(pending.select("day").distinct().collect())
+    for batch, (day,) in enumerate(days, last_batch + 1):
+        ledger.upsert(batch, pending.filter(F.col("day") == day).withColumn("batch", F.lit(batch)))
+        catch_up(batch)
 
     latest = history.unmerged_rows().agg(F.max("last_date")).scalar()
     score = decay(F.datediff(latest, "last_date"), REPURCHASE_DECAY)
