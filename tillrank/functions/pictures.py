@@ -28,10 +28,9 @@ def decode_png(content: bytes | None) -> np.ndarray | None:
         lines = inflater.decompress(packed, height * stride + 1)
         if not inflater.eof:
             return None
-        pixels = _unfilter(np.frombuffer(lines, np.uint8).reshape(height, stride))
+        return _unfilter(np.frombuffer(lines, np.uint8).reshape(height, stride))
     except (ValueError, OverflowError, struct.error, zlib.error):
         return None
-    return pixels.reshape(height, width, CHANNELS)
 
 
 def _chunks(content: bytes) -> Iterator[tuple[bytes, bytes]]:
@@ -46,31 +45,32 @@ def _chunks(content: bytes) -> Iterator[tuple[bytes, bytes]]:
 
 
 def _unfilter(lines: np.ndarray) -> np.ndarray:
-    pixels = lines[:, 1:].copy()
-    above = np.zeros_like(pixels[0])
-    for method, row in zip(lines[:, 0].tolist(), pixels, strict=True):
-        if method == 1:
-            row[:] = row.reshape(-1, CHANNELS).cumsum(axis=0, dtype=np.uint8).ravel()
-        elif method == 2:
-            row += above
-        elif method in (3, 4):
-            done, upper = [0] * CHANNELS, [0] * CHANNELS + above.tolist()
-            for i, byte in enumerate(row.tolist()):
-                left, up = done[i], upper[i + CHANNELS]
-                guess = (left + up) // 2 if method == 3 else _paeth(left, up, upper[i])
-                done.append((byte + guess) & 255)
-            row[:] = done[CHANNELS:]
-        elif method != 0:
-            raise ValueError("unknown line filter")
-        above = row
-    return pixels
+    """Undo the line filters, one anti-diagonal at a time.
 
+    A pixel is predicted from its left, upper and upper-left neighbours, so all pixels of an
+    anti-diagonal can be restored at once. In a bordered, flattened picture those are one slice.
+    """
+    methods, height, width = lines[:, :1], len(lines), lines.shape[1] // CHANNELS
+    if methods.max() > 4:
+        raise ValueError("unknown line filter")
+    bordered = np.zeros((height + 1, width + 1, CHANNELS), np.int16)
+    bordered[1:, 1:] = lines[:, 1:].reshape(height, width, CHANNELS)
+    flat = bordered.reshape(-1, CHANNELS)
+    for diagonal in range(height + width - 1 if methods.any() else 0):
+        top, bottom = max(diagonal - width + 1, 0), min(diagonal + 1, height)
+        corner, up, left, own = (
+            flat[diagonal + top * width + shift :: width][: bottom - top]
+            for shift in (0, 1, width + 1, width + 2)
+        )
+        own += methods[top:bottom].choose([0, left, up, left + up >> 1, _paeth(left, up, corner)])
+        own &= 255
+    return bordered[1:, 1:].astype(np.uint8)
 
-def _paeth(left: int, up: int, corner: int) -> int:
+
+def _paeth(left: np.ndarray, up: np.ndarray, corner: np.ndarray) -> np.ndarray:
     to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
-    if to_left <= to_up and to_left <= to_corner:
-        return left
-    return up if to_up <= to_corner else corner
+    nearer = np.where(to_up <= to_corner, up, corner)
+    return np.where(to_left <= np.minimum(to_up, to_corner), left, nearer)
 
 
 def colour_histograms(pictures: list[np.ndarray]) -> np.ndarray:
