@@ -101,9 +101,11 @@ def build_feature_matrix(
 def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the customer and article features over the training pairs, and against the label."""
     shop = Shop(spark, data_dir)
-    history = stored_history(shop, PurchaseLog(shop["purchases"]), Workspace(spark))
+    sales = materialize(features.summarise_sales(PurchaseLog(shop["purchases"]).training))
     rows = features.with_entity_features(
-        distinct_pairs(shop["train_pairs"]), history.customers, history.articles
+        distinct_pairs(shop["train_pairs"]),
+        materialize(features.describe_customers(sales, shop["shoppers"], shop["articles"])),
+        materialize(features.describe_articles(sales, shop["articles"])),
     )
     return features.profile_features(rows, features.feature_names("customer", "article"))
 

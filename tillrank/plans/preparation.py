@@ -137,14 +137,19 @@ def prepare_active_dataset(
 
 
 def validation_ground_truth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List what every validation customer bought, without any sampling or article filter."""
-    return dataset.ground_truth(PurchaseLog(Shop(spark, data_dir)["purchases"]).validation)
+    """Count the units of each article that each validation customer bought, with no filter."""
+    validation = PurchaseLog(Shop(spark, data_dir)["purchases"]).validation
+    return validation.groupBy(CUSTOMER, ARTICLE).agg(F.count("*").alias("units"))
 
 
 def narrow_purchase_types(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the purchases with each numeric column in the narrowest type that holds its range."""
+    """Store the purchases with each numeric column in the narrowest type that holds its range.
+
+    Integers stay exact. Prices become single precision, which rounds nearly all of them to about
+    seven digits.
+    """
     narrowed = narrow_columns(Shop(spark, data_dir)["purchases"])
     return Workspace(spark, output_dir).write("narrowed_purchases", narrowed)
 

@@ -42,8 +42,7 @@ QUALIFY count(*) FILTER (age_days > 7) OVER (PARTITION BY article_id) >= 2
 
 GROUND_TRUTH = f"""
 WITH {PERIODS}
-SELECT customer_id, list(article_id ORDER BY article_id) AS purchased_articles
-FROM validation GROUP BY customer_id
+SELECT customer_id, article_id, count(*) AS units FROM validation GROUP BY customer_id, article_id
 """
 
 PURCHASE_HISTORIES = f"""
