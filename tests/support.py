@@ -1,6 +1,8 @@
 """Comparing results with DuckDB and with plain pandas versions of the metrics."""
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -9,6 +11,8 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -48,6 +52,25 @@ def write_shop(folder: Path, **tables: list[dict] | list[tuple] | pa.Table) -> s
     return str(folder)
 
 
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The physical plan of every table that is stored, counted or gathered within the block."""
+    plans, frame = [], type(spark.range(0))
+
+    def recording(action):
+        def run(table, *arguments, **options):
+            plans.append(table._jdf.queryExecution().executedPlan().toString())
+            return action(table, *arguments, **options)
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("checkpoint", "collect", "count", "isEmpty", "toArrow"):
+            patch.setattr(frame, name, recording(getattr(frame, name)))
+        patch.setattr(frame, "write", property(recording(frame.write.fget)))
+        yield plans
+
+
 def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
     """The same columns and rows in any order, with floats equal up to rounding."""
     assert found.column_names == expected.column_names

@@ -65,10 +65,10 @@ def popular_candidates(customers: DataFrame, popularity: DataFrame, count: int =
     return customers.select(CUSTOMER).distinct().select(CUSTOMER, offers)
 
 
-def basket_lines(purchases: DataFrame) -> DataFrame:
+def basket_lines(purchases: DataFrame, *kept: str) -> DataFrame:
     """The ``units`` of each article in each ``basket``: one customer's purchases on one day."""
     basket = F.concat_ws(" ", F.unix_date(DATE), CUSTOMER).alias("basket")
-    return purchases.groupBy(basket, ARTICLE).agg(F.count("*").alias("units"))
+    return purchases.groupBy(*kept, basket, ARTICLE).agg(F.count("*").alias("units"))
 
 
 def copurchase_edges(purchases: DataFrame, count: int = 30, min_pairs: int = 3) -> DataFrame:

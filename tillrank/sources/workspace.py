@@ -67,7 +67,26 @@ class Workspace:
     def write_model(self, name: str, content: bytes) -> bytes:
         """Store a serialised model and return it as it reads back."""
         files.write_bytes(self.spark, self.path(f"models/{name}"), content)
-        return files.read_bytes(self.spark, self.path(f"models/{name}"))
+        return self.read_model(name)
+
+    def read_model(self, name: str) -> bytes:
+        """A serialised model that a job stored here."""
+        path = self.path(f"models/{name}")
+        if not files.exists(self.spark, path):
+            raise FileNotFoundError(f"There is no saved model at {path}.")
+        return files.read_bytes(self.spark, path)
+
+    def publish(self, name: str, version: int, table: DataFrame) -> None:
+        """Store a new version of a table beside the earlier ones, which readers may still use."""
+        self.stage(f"{name}/version={version}", lambda: table)
+
+    def published(self, name: str) -> DataFrame:
+        """The latest version of a table that was published completely."""
+        markers = files.matching(self.spark, self.path(f"{name}/version=*/{self._marker}"))
+        if not markers:
+            raise FileNotFoundError(f"No version of {self.path(name)} is published yet.")
+        latest = max(int(marker.split("/")[-2].removeprefix("version=")) for marker in markers)
+        return self.spark.read.parquet(self.path(f"{name}/version={latest}"))
 
     def write_csv(self, name: str, table: DataFrame) -> None:
         """Store a table as a folder of CSV files with headers, keeping its order across files."""

@@ -14,23 +14,27 @@ from tillrank.sources.running_table import RunningTable, add_up
 from tillrank.sources.workspace import Workspace
 from tillrank.streaming.batches import follow
 
-BASKET_SCHEMA = "basket string, article_id bigint, units bigint"
+BASKET_SCHEMA = "t_dat date, basket string, article_id bigint, units bigint"
 COUNT_SCHEMA = "article_id bigint, other_id bigint, pair_count bigint"
 
 
+def _by_date(lines: DataFrame) -> DataFrame:
+    """Merge basket lines and lay them out by date, so that a scan can skip other dates' files."""
+    return add_up(DATE, "basket", ARTICLE)(lines).orderBy(DATE, "basket", ARTICLE)
+
+
 class CopurchaseCounter:
     """Adds to the stored pair counts what each batch's purchases add to their baskets.
 
     Baskets are stored as rows and never expire, since a purchase may come at any time. A batch
-    only multiplies the baskets that it touches, in tiles, so a huge basket is no single task.
+    reads only the stored baskets of its own dates and multiplies those that it touches, in tiles,
+    so a huge basket is no single task.
     """
 
     def __init__(self, workspace: Workspace):
         self.workspace = workspace
         spark = workspace.spark
-        self._baskets = RunningTable(
-            spark, workspace.path("baskets"), BASKET_SCHEMA, add_up("basket", ARTICLE)
-        )
+        self._baskets = RunningTable(spark, workspace.path("baskets"), BASKET_SCHEMA, _by_date)
         self._counts = RunningTable(
             spark, workspace.path("pair_counts"), COUNT_SCHEMA, add_up(ARTICLE, "other_id")
         )
@@ -42,9 +46,12 @@ class CopurchaseCounter:
 
     def apply(self, purchases: DataFrame, batch: int) -> None:
         """Count one batch of complete purchases, unless it is counted already."""
-        added = materialize(basket_lines(purchases))
+        added = materialize(basket_lines(purchases, DATE))
+        days = added.agg(F.collect_set(F.unix_date(DATE))).first()[0]
+        on_those_days = F.col(DATE).isin([F.date_from_unix_date(F.lit(day)) for day in days])
+        stored = self._baskets.unmerged_rows(before=batch).filter(on_those_days)
         touched = added.select("basket").distinct()
-        earlier = lookup(self._baskets.unmerged_rows(before=batch), touched, "basket", "left_semi")
+        earlier = lookup(stored, touched, "basket", "left_semi")
         cells = (
             earlier.withColumn("added", F.lit(0))
             .unionByName(added.withColumn("added", F.col("units")))
@@ -55,7 +62,7 @@ class CopurchaseCounter:
             )
         )
         self._counts.upsert(batch, added_products(cells).toDF(ARTICLE, "other_id", "pair_count"))
-        self._baskets.upsert(batch, added)
+        self._baskets.upsert(batch, added.orderBy(DATE, "basket", ARTICLE))
 
     def current(self, min_count: int = 3) -> DataFrame:
         """The pairs, smaller id first, that were bought together at least ``min_count`` times."""

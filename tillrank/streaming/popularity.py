@@ -26,8 +26,9 @@ def _merge_recent(rows: DataFrame) -> DataFrame:
 
 
 class PopularityTracker:
-    """Rewrites the table ``article_popularity`` after every batch.
+    """Publishes a new version of the table ``article_popularity`` after every batch.
 
+    ``Workspace.published`` gives readers the latest complete one, even while the next is written.
     The state is the units per day, customer and article of the last two weeks. The latest date
     never falls, so older rows can be forgotten without loss, however late they arrive.
     """
@@ -47,7 +48,7 @@ class PopularityTracker:
         """Count one batch of complete purchases, unless it is counted already, and publish."""
         units = purchases.select(DATE, *PAIR, F.lit(1).alias("units"))
         self._recent.upsert(batch, _merge_recent(units))
-        self.workspace.write("article_popularity", self.current())
+        self.workspace.publish("article_popularity", batch, self.current())
 
     def current(self) -> DataFrame:
         """The popularity of every article bought within two weeks of the latest purchase."""
