@@ -5,25 +5,29 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from tillrank.columns import CUSTOMER, PAIR
-from tillrank.functions.scalars import hash_bucket
+from tillrank.functions.scalars import hash_bucket, uniform
 from tillrank.models.boosting import BoostingSettings, train_booster
 from tillrank.operators.ensembles import ScoreBoard
 from tillrank.session import side_by_side
 
 STACKING = BoostingSettings(max_trees=100)
+STOPPING_SHARE = 0.15
 
 
 def stacked_scores(
     board: ScoreBoard, folds: int = 3, settings: BoostingSettings = STACKING
 ) -> DataFrame:
-    """Each pair's chance of purchase, from a classifier trained on the other folds' customers."""
+    """Each pair's chance of purchase, from a classifier trained on the other folds' customers.
+
+    A share of those customers only tells the classifier when to stop.
+    """
     inputs = {f"score_{i}": score for i, score in enumerate(board.rescaled.values())}
     table = board.table.withColumns(inputs)
-    fold = hash_bucket(folds, CUSTOMER)
+    fold, stops = hash_bucket(folds, CUSTOMER), uniform(settings.seed, CUSTOMER) < STOPPING_SHARE
 
     def score_fold(number: int) -> DataFrame:
         others = table.filter((fold != number) & bool(inputs))
-        booster = train_booster(others, None, [*inputs], settings)
+        booster = train_booster(others.filter(~stops), others.filter(stops), [*inputs], settings)
         return table.filter(fold == number).select(
             *PAIR, "label", booster.score().alias("pred_score")
         )
