@@ -46,6 +46,14 @@ class SparseTile:
     def addresses(self) -> np.ndarray:
         return self.rows * self.shape[1] + self.columns
 
+    def between(self, rows: slice) -> "SparseTile":
+        """The tile of just this range of rows."""
+        cells = slice(self.starts[rows.start], self.starts[rows.stop])
+        shape = rows.stop - rows.start, self.shape[1]
+        return SparseTile(
+            self.rows[cells] - rows.start, self.columns[cells], self.values[cells], shape
+        )
+
     def transposed(self) -> "SparseTile":
         return SparseTile.of(self.columns, self.rows, self.values, self.shape[::-1])
 
@@ -70,15 +78,19 @@ class SparseTile:
             shape = (self.shape[0], width)
             yield SparseTile(rows + part.start, addresses - rows * width, sums, shape)
 
-    def times_dense(self, matrix: np.ndarray) -> np.ndarray:
-        """The product with a dense matrix. Rows with equally many cells are done together."""
-        result = np.zeros((self.shape[0], matrix.shape[1]), matrix.dtype)
+    def equal_rows(self, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Groups of rows with equally many cells, each with the matrix of its cells' positions."""
         for size in np.unique(self.lengths[self.lengths > 0]):
             rows = np.flatnonzero(self.lengths == size)
-            for part in chunks(np.full(len(rows), size * matrix.shape[1]), CHUNK_PRODUCTS):
-                cells = self.starts[rows[part], None] + np.arange(size)
-                weights = self.values[cells][:, None, :].astype(matrix.dtype)
-                result[rows[part]] = (weights @ matrix[self.columns[cells]])[:, 0]
+            for part in chunks(np.full(len(rows), size * width), CHUNK_PRODUCTS):
+                yield rows[part], self.starts[rows[part], None] + np.arange(size)
+
+    def times_dense(self, matrix: np.ndarray) -> np.ndarray:
+        """The product with a dense matrix."""
+        result = np.zeros((self.shape[0], matrix.shape[1]), matrix.dtype)
+        for rows, cells in self.equal_rows(matrix.shape[1]):
+            weights = self.values[cells][:, None, :].astype(matrix.dtype)
+            result[rows] = (weights @ matrix[self.columns[cells]])[:, 0]
         return result
 
     def row_dots(self, rows: np.ndarray, other: "SparseTile", other_rows: np.ndarray) -> np.ndarray:
