@@ -2,11 +2,14 @@
 
 import math
 
+import math
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import PAIR, map_at_12, mean_auc, run_sql
+from tests.support import PAIR, data_folder, map_at_12, mean_auc, run_sql
+from tillrank.models import stacking
 from tillrank.operators import metrics
 from tillrank.operators.blend_search import measure_blends, weight_grid
 from tillrank.operators.ensembles import ScoreBoard, performance_weights
@@ -63,7 +66,7 @@ def test_blends_are_measured_exactly_on_a_list_too_long_for_a_task(spark):
         }
     )
     rows["n_positive"] = rows.groupby("customer_id").label.transform("sum")
-    blends = weight_grid(2)
+    (blends,) = weight_grid(2)
     found = measure_blends(
         spark.createDataFrame(rows.assign(scores=scores.tolist())), blends, slice_rows=1
     )
@@ -88,8 +91,14 @@ def test_searched_weights_beat_the_whole_grid(spark, odd_shop, rescaled):
     np.testing.assert_allclose(found.solo_map, [*map(quality, np.eye(4))])
     np.testing.assert_allclose(found.equal_map, quality([0.25] * 4))
     np.testing.assert_allclose(found.blend_map, quality(found.weight.to_numpy()))
-    assert len(weight_grid(4)) == 286
-    assert found.blend_map[0] >= max(map(quality, weight_grid(4))) - 1e-12
+    (grid,) = weight_grid(4)
+    assert len(grid) == 286 and found.blend_map[0] >= max(map(quality, grid)) - 1e-12
+
+
+def test_the_grid_is_in_tenths_for_any_number_of_models():
+    tenths = 10 * np.vstack([*weight_grid(9)])
+    assert len(np.unique(tenths, axis=0)) == math.comb(18, 10)
+    assert np.allclose(tenths, tenths.round()) and np.allclose(tenths.sum(axis=1), 10)
 
 
 def test_stacking_keeps_up_with_the_best_ranker(spark, odd_shop, rescaled):
@@ -98,3 +107,25 @@ def test_stacking_keeps_up_with_the_best_ranker(spark, odd_shop, rescaled):
     assert stacked.pred_score.between(0, 1).all()
     best_alone = max(mean_auc(rescaled, model) for model in rescaled.columns[3:])
     assert mean_auc(stacked) > best_alone - 0.05
+
+
+def test_stacking_beats_every_ranker_without_seeing_its_own_customers(spark, monkeypatch):
+    shop, train, seen = data_folder("sf0.1"), stacking.train_booster, []
+
+    def train_and_record(training, stopping, *settings):
+        booster = train(training, stopping, *settings)
+        seen.append((booster, {row.customer_id for row in training.union(stopping).collect()}))
+        return booster
+
+    monkeypatch.setattr(stacking, "train_booster", train_and_record)
+    board = ensembles.score_board(spark, shop, None)
+    stacked = stacking.stacked_scores(board).toPandas()
+    inputs = {f"score_{i}": score for i, score in enumerate(board.rescaled.values())}
+    outputs = {f"by_{i}": booster.score() for i, (booster, _) in enumerate(seen)}
+    rows = board.table.withColumns(inputs).withColumns(outputs).toPandas().merge(stacked)
+    assert mean_auc(rows) > max(mean_auc(rows, f"score_{i}") for i in range(4))
+    from_a_stranger = [
+        ~rows.customer_id.isin(customers) & (rows.pred_score == rows[f"by_{i}"])
+        for i, (_, customers) in enumerate(seen)
+    ]
+    assert np.any(from_a_stranger, axis=0).all()

@@ -23,6 +23,7 @@ STREAMS = {
     "follow_popularity": (PopularityTracker, "purchases"),
     "follow_copurchases": (CopurchaseCounter, "purchases"),
 }
+OPTION_TYPES = {int: int, float: float, str: str, str | None: str}
 
 
 def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -56,9 +57,13 @@ def _parser() -> argparse.ArgumentParser:
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name == "output_dir":
                 command.add_argument("--output", dest="output_dir", help="folder for all outputs")
-            elif isinstance(parameter.default, int):
-                option = f"--{parameter.name.replace('_', '-')}"
-                command.add_argument(option, type=int, default=parameter.default)
+            elif parameter.kind is parameter.KEYWORD_ONLY and parameter.annotation in OPTION_TYPES:
+                command.add_argument(
+                    f"--{parameter.name.replace('_', '-')}",
+                    type=OPTION_TYPES[parameter.annotation],
+                    default=parameter.default,
+                    required=parameter.default is parameter.empty,
+                )
     return parser
 
 

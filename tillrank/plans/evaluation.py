@@ -1,4 +1,7 @@
-"""Jobs that measure how well the delivered rankers order the evaluation pairs."""
+"""Jobs that measure how well rankers order the evaluation pairs.
+
+Each job reads the shop's ``model_scores``, or with ``scores`` those that a training job wrote.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,18 +10,20 @@ from tillrank.columns import CUSTOMER
 from tillrank.operators import metrics
 from tillrank.operators.periods import PurchaseLog
 from tillrank.operators.sampling import hold_out_customers
-from tillrank.plans.ensembles import delivered_scores
+from tillrank.plans.ensembles import score_board
 from tillrank.sources.shop import Shop
 from tillrank.sources.workspace import Workspace
 
 
-def evaluate_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def evaluate_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, scores: str | None = None
+) -> DataFrame:
     """Compare the rankers by MAP, precision, recall and NDCG at five list lengths.
 
     A pair that a ranker did not score counts as 0 and is listed in ``unscored_pairs``.
     ``model_comparison.csv`` has one line per ranker, best first.
     """
-    board, workspace = delivered_scores(spark, data_dir), Workspace(spark, output_dir)
+    board, workspace = score_board(spark, data_dir, scores), Workspace(spark, output_dir)
     stored = workspace.write_all(
         model_metrics=metrics.metrics_at(metrics.hit_lists(board.rows(), exact_order=True)),
         unscored_pairs=board.unscored(),
@@ -29,9 +34,11 @@ def evaluate_models(spark: SparkSession, data_dir: str, output_dir: str | None =
     return stored["model_metrics"]
 
 
-def evaluate_on_test_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_on_test_customers(
+    spark: SparkSession, data_dir: str, *, scores: str | None = None
+) -> DataFrame:
     """Give the rankers' metrics for validation and test customers apart, to expose overtuning."""
-    board = delivered_scores(spark, data_dir)
+    board = score_board(spark, data_dir, scores)
     lists = metrics.hit_lists(board.rows(), exact_order=True).join(
         hold_out_customers(board.table), CUSTOMER
     )
@@ -39,17 +46,21 @@ def evaluate_on_test_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.metrics_at(lists.withColumn("subset", subset), by=["subset"])
 
 
-def map_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+def map_variants(
+    spark: SparkSession, data_dir: str, *, scores: str | None = None
+) -> DataFrame:
     """Give each ranker's MAP@12 under four definitions, so that outside figures can be compared."""
-    scores = delivered_scores(spark, data_dir).rows()
-    return metrics.all_map_variants(metrics.hit_lists(scores, exact_order=True))
+    rows = score_board(spark, data_dir, scores).rows()
+    return metrics.all_map_variants(metrics.hit_lists(rows, exact_order=True))
 
 
-def evaluate_against_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_against_purchases(
+    spark: SparkSession, data_dir: str, *, scores: str | None = None
+) -> DataFrame:
     """Judge the rankers by everything bought, candidate or not, for new and regular customers.
 
     Unlike the labels, this also counts what recall missed, so it is what customers would
     experience.
     """
     log = PurchaseLog(Shop(spark, data_dir)["purchases"])
-    return metrics.metrics_against_purchases(delivered_scores(spark, data_dir).rows(), log)
+    return metrics.metrics_against_purchases(score_board(spark, data_dir, scores).rows(), log)
