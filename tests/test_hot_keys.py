@@ -63,11 +63,12 @@ def test_numbers_have_no_gaps_across_ranges(facts):
 
 def test_ranks_of_a_hot_group_equal_those_of_a_window(facts):
     keys = {"up": F.col("value"), "down": F.struct(-F.col("id"))}
-    ranked = with_dense_ranks(facts, ["key"], keys, window_rows=100).toPandas()
+    ranked = with_dense_ranks(facts, ["key"], keys, window_rows=100, peak=F.max("id")).toPandas()
     groups = ranked.groupby("key")
     assert len(ranked) == 60_000
     assert (ranked.up == groups.value.rank("dense")).all()
     assert (ranked.down == groups.id.rank(ascending=False)).all()
+    assert (ranked.peak == groups.id.transform("max")).all()
 
 
 @pytest.mark.parametrize("size, max_values", [(1, 100), (40, 100), (41, 100), (300, 50), (301, 50)])

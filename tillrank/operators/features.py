@@ -281,13 +281,10 @@ def with_rank_features(pool: DataFrame) -> DataFrame:
     The pool is read several times, so pass a stored one.
     """
     descending = {f"{score}_rank": 0.0 - F.col(score) for score in RANKED_SCORES}
-    ranked = with_dense_ranks(
-        pool, [CUSTOMER], {**descending, "overall_rank": -F.col("n_strategies")}
-    )
+    descending["overall_rank"] = -F.col("n_strategies")
     copurchase = F.col("copurchase_score")
-    peaks = pool.groupBy(CUSTOMER).agg(F.max(copurchase).alias("peak"))
     return (
-        lookup(ranked, peaks, CUSTOMER)
+        with_dense_ranks(pool, [CUSTOMER], descending, peak=F.max(copurchase))
         .withColumn("copurchase_score_normalized", ratio(copurchase, F.col("peak") + SCORE_GUARD))
         .withColumn("has_copurchase_signal", flag(copurchase > 0))
         .select(*pool.columns, *FAMILIES["pair_rank"])

@@ -61,17 +61,20 @@ def with_dense_ranks(
     group: Sequence[str],
     keys: Mapping[str, Column],
     window_rows: int = WINDOW_ROWS,
+    **totals: Column,
 ) -> DataFrame:
     """Add, under each name, the dense rank from 1 of a non-null ascending key within the group.
 
-    Ordinary groups share one shuffle for all their ranks. Groups above ``window_rows`` are
-    ranked by key ranges across the cluster. The table is read twice, so pass a stored one.
+    Ordinary groups share one shuffle for all their ranks and for any ``totals``, which are
+    aggregates of the group. Groups above ``window_rows`` are ranked by key ranges across the
+    cluster. The table is read twice, so pass a stored one.
     """
     group = list(group)
     windows = {
         name: F.dense_rank().over(Window.partitionBy(*group).orderBy(key))
         for name, key in keys.items()
     }
+    windows |= {name: total.over(Window.partitionBy(*group)) for name, total in totals.items()}
     hot_groups = oversized_groups(table, group, window_rows)
     if hot_groups.isEmpty():
         return table.withColumns(windows)
@@ -87,4 +90,6 @@ def with_dense_ranks(
             *group, "_key", (F.col(name) - F.col("_first") + 1).cast("int").alias(name)
         )
         ranked = ranked.withColumn("_key", key).join(ranks, [*group, "_key"]).drop("_key")
+    for name, total in totals.items():
+        ranked = lookup(ranked, hot.groupBy(*group).agg(total.alias(name)), group)
     return table.join(hot_groups, group, "left_anti").withColumns(windows).unionByName(ranked)
