@@ -104,14 +104,17 @@ def metrics_at(
     )
 
 
-def comparison_table(metrics: DataFrame, cutoffs: Sequence[int] = CUTOFFS) -> DataFrame:
+def comparison_table(
+    metrics: DataFrame, cutoffs: Sequence[int] = CUTOFFS, by: Sequence[str] = ()
+) -> DataFrame:
     """The result of ``metrics_at`` as one line per model, best MAP at the last cutoff first."""
     cells = [
         F.max(F.when(F.col("k") == k, F.col(f"{metric}_at_k"))).alias(f"{metric}_at_{k}")
         for metric in ("map", "precision", "recall", "ndcg")
         for k in cutoffs
     ]
-    return metrics.groupBy("model").agg(*cells).orderBy(F.desc(f"map_at_{cutoffs[-1]}"), "model")
+    lines = metrics.groupBy(*by, "model").agg(*cells)
+    return lines.orderBy(*by, F.desc(f"map_at_{cutoffs[-1]}"), "model")
 
 
 def metrics_against_purchases(scores: DataFrame, log: PurchaseLog) -> DataFrame:

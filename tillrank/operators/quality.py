@@ -143,7 +143,8 @@ def narrow_columns(table: DataFrame) -> DataFrame:
     """Cast every numeric column to its narrow type. Parquet compacts repeated strings by itself."""
     kinds = {field.name: _kind(field.dataType) for field in table.schema}
     numeric = [name for name, kind in kinds.items() if kind in NARROW_TYPES]
-    ranges = table.agg(F.struct(*(F.array(F.min(name), F.max(name)) for name in numeric))).first()[0]
+    extremes = (F.array(F.min(name), F.max(name)) for name in numeric)
+    (ranges,) = table.agg(F.struct(*extremes)).first()
     for name, (least, most) in zip(numeric, ranges, strict=True):
         limits = NARROW_TYPES[kinds[name]].items() if least is not None else ()
         fitting = (narrow for narrow, (low, high) in limits if low < least and most < high)

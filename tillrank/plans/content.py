@@ -80,13 +80,9 @@ def add_semantic_features(
     shop, workspace = Shop(spark, data_dir), Workspace(spark, output_dir)
     pairs = extended = _candidates(shop, source)
     if "article_vectors" in shop:
-        vectors = shop["article_vectors"]
+        vectors, articles = shop["article_vectors"], shop["articles"]
         held = materialize(holdings(PurchaseLog(shop["purchases"]).training))
-        profiles = taste.mean_profiles(held, vectors, EMBEDDING_SIZE)
-        variety = taste.diversity(held, vectors).drop("n_vectors")
-        extended = taste.with_profile_match(pairs, profiles, vectors)
-        extended = lookup(extended, variety, CUSTOMER).fillna(0, variety.columns[1:])
-        extended = lookup(extended, encoding.frequency_codes(shop["articles"]), ARTICLE)
+        extended = taste.with_semantic_features(pairs, held, vectors, EMBEDDING_SIZE, articles)
     else:
         log.warning("There are no article vectors; the candidates stay as they are.")
     added = [name for name in extended.columns if name not in pairs.columns]

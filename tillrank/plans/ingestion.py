@@ -108,8 +108,9 @@ def upsert_purchase_history(
     stopped run resume. Returns the units, first and last date and repurchase score of every pair.
     """
     shop, workspace = Shop(spark, data_dir), Workspace(spark, output_dir)
-    history = RunningTable(spark, workspace.path("purchase_history"), HISTORY_SCHEMA, _merge_history)
-    ledger = RunningTable(spark, workspace.path("merged_lines"), LEDGER_SCHEMA, _by_closing_time)
+    path = workspace.path
+    history = RunningTable(spark, path("purchase_history"), HISTORY_SCHEMA, _merge_history)
+    ledger = RunningTable(spark, path("merged_lines"), LEDGER_SCHEMA, _by_closing_time)
     history.upsert(0, _merge_history(_as_history(complete_purchases(shop["purchases"]))))
 
     def catch_up(batch: int) -> None:
