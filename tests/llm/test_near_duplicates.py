@@ -37,7 +37,8 @@ def brute_force(rows, width: int) -> list[tuple]:
 
 def test_odd_rows_and_the_exact_threshold(spark):
     base, long = words(103, 1), prose(60_000, 2)
-    texts = [None, "", " \t\n", None, "One two", "one\x0bTWO ", "two one", "É", "é", "a\xa0b", "a b"]
+    texts = [None, "", " \t\n", None, "One two", "one\x0bTWO ", "two one"]
+    texts += ["É", "é", "a\xa0b", "a b"]
     texts += [" ".join(base), " ".join(base[:83]), " ".join(base[21:]), "ha " * 9, "ha " * 4]
     rows = list(enumerate([*texts, long, f"{long} more", long[: len(long) // 2]], -3))
     found = near_duplicate_groups(table(spark, rows * 2 + [(None, long)]), MinMaxHash(4))
@@ -72,7 +73,8 @@ def test_links_that_bypass_the_hub_are_found(spark):
 
 def test_minima_and_maxima_both_estimate_similarity():
     scheme, base = MinMaxHash(shingle_words=1, bands=2000), words(300, 1)
-    hashes, bounds = scheme.sets(pa.array([" ".join(base[:240]), " ".join(base[60:])]), SpanHasher())
+    texts = pa.array([" ".join(base[:240]), " ".join(base[60:])])
+    hashes, bounds = scheme.sets(texts, SpanHasher())
     signatures = scheme.signatures(hashes, bounds[:-1])
     np.testing.assert_allclose((signatures[:, 0] == signatures[:, 1]).mean(axis=0), 0.6, atol=0.03)
 

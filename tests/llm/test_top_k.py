@@ -19,7 +19,8 @@ def test_many_blocks_ties_and_a_hot_vector(spark):
     vectors = np.random.default_rng(1).integers(-4, 5, (600, 3))
     vectors[::3], vectors[50] = [4, 4, -4], 0
     rows = list(enumerate(vectors.tolist(), -100))
-    found = top_k_search(table(spark, rows[::5], VECTORS), table(spark, rows, VECTORS), block_cells=150)
+    queries, vectors = table(spark, rows[::5], VECTORS), table(spark, rows, VECTORS)
+    found = top_k_search(queries, vectors, block_cells=150)
     assert rows_of(found) == brute_force(rows[::5], rows, 5)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillrank.functions.batches import to_numbers
-from tillrank.llm.texts import bounds_of, slabs
+from tillrank.llm.texts import SLAB_BYTES, bounds_of, slabs
 from tillrank.session import spread
 
 UNDETERMINED = "und"
@@ -21,6 +21,14 @@ SPACE = ord(" ")
 COUNTS = "lang string, shard bigint, counts array<bigint>"
 
 
+def _portions(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
+    """Lower-cased texts a slab at a time, each with its first row. A longer text comes in parts."""
+    for rows in slabs(texts):
+        lowered = pc.utf8_lower(texts[rows]).fill_null("").to_pylist()
+        for start in range(0, max(map(len, lowered)), SLAB_BYTES):
+            yield rows.start, [text[start : start + SLAB_BYTES] for text in lowered]
+
+
 @dataclass(frozen=True)
 class NGrams:
     """The features of a text: all its n-grams up to ``longest``, hashed to ``bits`` bits.
@@ -37,8 +45,7 @@ class NGrams:
         Texts without a letter have no row.
         """
         is_letter = np.strings.isalpha(np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1"))
-        for part in slabs(texts):
-            lowered = pc.utf8_lower(texts[part]).fill_null("").to_pylist()
+        for first_row, lowered in _portions(texts):
             points = np.frombuffer("".join(f" {t}" for t in lowered).encode("utf-32-le"), np.uint32)
             letters = is_letter.take(points)
             kept = letters | np.append(letters[1:], False)
@@ -55,7 +62,7 @@ class NGrams:
                 hashes[: len(symbols) - n] ^= symbols[n:]
                 hashes *= np.uint32(0x9E3779B1)
                 buckets = (hashes[in_text] >> (32 - self.bits)).astype(np.intp)
-                yield part.start + rows, bounds_of(sizes[rows])[:-1], buckets
+                yield first_row + rows, bounds_of(sizes[rows])[:-1], buckets
                 hashes ^= hashes >> 15
 
 

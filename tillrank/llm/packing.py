@@ -105,12 +105,13 @@ def pack_documents(
         histogram[length] = count
     schema = ", ".join(f"{name} bigint" for name in Slot._fields)
     slots = small_table(documents.sparkSession, plan_slots(histogram), schema)
+    position = F.expr("position + n DIV together * stride + n % together * length")
     placed = (
         _number_by_length(pieces, histogram)
         .join(F.broadcast(slots), "length")
         .filter("number >= first AND number < stop")
         .withColumn("n", F.col("number") - F.col("first"))
-        .withColumn("position", F.expr("position + n DIV together * stride + n % together * length"))
+        .withColumn("position", position)
     )
     return _split_at_sequence_ends(placed, window)
 

@@ -5,19 +5,11 @@ from pyspark.sql import functions as F
 
 from tillrank.session import materialize
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "benchmark": "item_id bigint, text string",
-    "embeddings": "vec_id bigint, embedding array<float>",
-    "pages": "page_id bigint, url string, html string",
-    "conversations": "conv_id bigint, turn bigint, role string, text string",
-}
 BROADCAST_ROWS = 200_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the tables in ``SCHEMAS``, with whatever further columns it has."""
+    """The table ``<name>.parquet`` of a corpus folder, with all its columns."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

@@ -1,6 +1,7 @@
 """Batches of texts as flat numpy arrays: their bytes, hashed words and word shingles."""
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -96,8 +97,13 @@ class SpanHasher:
         inside = symbols != 0
         edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
         starts, stops = edges[::2], edges[1::2]
-        word_bounds = np.searchsorted(starts, bounds + np.arange(len(bounds)))
-        return scramble(self.spans(symbols, starts, stops)), word_bounds
+        hashes = np.empty(len(starts), np.uint64)
+        stretches = starts.searchsorted(range(0, len(symbols) + SLAB_BYTES, SLAB_BYTES))
+        for first, stop in pairwise(np.unique(stretches)):
+            part, begin = slice(first, stop), starts[first]
+            stretch = symbols[begin : stops[stop - 1]]
+            hashes[part] = scramble(self.spans(stretch, starts[part] - begin, stops[part] - begin))
+        return hashes, starts.searchsorted(bounds + np.arange(len(bounds)))
 
 
 def shingles(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -3,16 +3,19 @@
 import json
 import os
 import string
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tillrank.llm.texts import bounds_of, flat_bytes, slabs
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ENCODED_AT_ONCE = 1 << 15
+WORDS_PER_PHRASE = 32
 # The first UTF-8 bytes of the white-space characters beyond ASCII.
 WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
@@ -27,14 +30,17 @@ def _byte_set(members: bytes) -> np.ndarray:
 
 
 def _splits_at_words(definition: dict) -> bool:
-    """Whether a tokenizer cuts text by the usual byte-level pattern and by nothing else."""
+    """Whether a tokenizer cuts text by the usual byte-level pattern alone, and keeps every byte."""
     usual = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-    plain = all(
-        not (token["lstrip"] or token["rstrip"] or token["single_word"])
-        for token in definition["added_tokens"]
+    model, added = definition["model"], definition["added_tokens"]
+    return (
+        usual.items() <= (definition["pre_tokenizer"] or {}).items()
+        and not definition["normalizer"]
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+        and not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in added)
+        and all(t["content"].isascii() and " " not in t["content"] for t in added)
     )
-    splitter = definition["pre_tokenizer"] or {}
-    return plain and not definition["normalizer"] and usual.items() <= splitter.items()
 
 
 def _binary_array(content: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -55,36 +61,51 @@ class TextEncoder:
         self.tokenizer.no_padding()
         self.id_type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         settings = json.loads(definition)
-        reserved = "".join(token["content"] for token in settings["added_tokens"])
-        free = ~_byte_set(reserved.encode()) & _splits_at_words(settings)
+        self._by_words = _splits_at_words(settings)
+        reserved = _byte_set("".join(t["content"] for t in settings["added_tokens"]).encode())
         self._letter = _byte_set(string.ascii_letters.encode())
-        self._mark = _byte_set((string.punctuation + string.whitespace).encode()) & free
-        self._opens_word = ~_byte_set(bytes(range(33)) + WIDE_SPACE_LEADS) & free[ord(" ")]
-        self._opens_word[[t["content"].encode()[0] for t in settings["added_tokens"]]] = False
-
-    def _word_starts(self, content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        cuts = np.zeros(len(content) + 1, bool)
-        cuts[1:-1] = self._letter[content[:-1]] & self._mark[content[1:]]
-        cuts[:-2] |= (content[:-1] == ord(" ")) & self._opens_word[content[1:]]
-        cuts[bounds] = True
-        return np.flatnonzero(cuts)
-
-    def _encode_each(self, words: pa.Array) -> pa.Array:
-        """The ids of each word, as bytes."""
-        ids, counts = [np.empty(0, self.id_type)], [np.empty(0, int)]
-        for rows in slabs(words, ENCODED_AT_ONCE):
-            part = words[rows].cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-            encoding = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, self.id_type))
-            counts.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(part)))
-        return _binary_array(np.concatenate(ids), bounds_of(np.concatenate(counts)))
+        self._mark = _byte_set((string.punctuation + string.whitespace).encode()) & ~reserved
+        self._opens_word = ~_byte_set(bytes(range(33)) + WIDE_SPACE_LEADS)
+        vocabulary = self.tokenizer.get_vocab()
+        self._token_bytes = np.bincount([*vocabulary.values()], [*map(len, vocabulary)]).astype(int)
+
+    def _word_openings(self, content: np.ndarray) -> np.ndarray:
+        """For each byte and the end, whether it is a space that opens a word."""
+        openings = np.zeros(len(content) + 1, bool)
+        openings[:-2] = (content[:-1] == ord(" ")) & self._opens_word[content[1:]]
+        return openings
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, counts = [np.empty(0, self.id_type)], []
+        for rows in slabs(texts, ENCODED_AT_ONCE):
+            part = texts[rows].cast(pa.large_string()).fill_null("").to_pylist()
+            encodings = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            encoded = [encoding.ids for encoding in encodings]
+            ids.append(np.fromiter(chain.from_iterable(encoded), self.id_type))
+            counts += map(len, encoded)
+        return np.concatenate(ids), bounds_of(counts)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, as bytes.
+
+        A word that opens with a space is encoded alike after any other, so such words are passed
+        as phrases, whose ids are then parted by the tokens' sizes.
+        """
+        content, bounds = flat_bytes(words)
+        follows = self._word_openings(content)[bounds] & (np.diff(bounds, append=0) > 1)
+        follows[::WORDS_PER_PHRASE] = False
+        ids, _ = self._encode_whole(_binary_array(content, bounds[~follows]))
+        return _binary_array(ids, bounds_of(self._token_bytes[ids]).searchsorted(bounds))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each. Null counts as empty."""
+        if not self._by_words:
+            return self._encode_whole(texts)
         content, bounds = flat_bytes(texts)
-        starts = self._word_starts(content, bounds)
-        first_words = starts.searchsorted(bounds)
-        words = _binary_array(content, starts).dictionary_encode()
-        del starts
-        ids, offsets = flat_bytes(self._encode_each(words.dictionary).take(words.indices))
-        return ids.view(self.id_type), offsets[first_words] // self.id_type.itemsize
+        cuts = self._word_openings(content)
+        cuts[1:-1] |= self._letter[content[:-1]] & self._mark[content[1:]]
+        cuts[bounds] = True
+        cuts = np.flatnonzero(cuts)
+        words = _binary_array(content, cuts).dictionary_encode()
+        ids, offsets = flat_bytes(self._encode_words(words.dictionary).take(words.indices))
+        return ids.view(self.id_type), offsets[cuts.searchsorted(bounds)] // self.id_type.itemsize

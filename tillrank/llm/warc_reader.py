@@ -101,7 +101,7 @@ def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, _Archive]
 
 
 def _find_exits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each candidate whose chain does not break off, the offset at which it leaves the range."""
+    """For each candidate with an unbroken chain, the offset at which that leaves the range."""
     for span, archive in _opened(batches):
         links = [(at, end) for at in archive.candidates() if (end := archive.successor(at))]
         if links:
