@@ -1,6 +1,5 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams."""
 
-import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -44,10 +43,10 @@ class NGrams:
 
         Texts without a letter have no row.
         """
-        is_letter = np.strings.isalpha(np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1"))
         for first_row, lowered in _portions(texts):
             points = np.frombuffer("".join(f" {t}" for t in lowered).encode("utf-32-le"), np.uint32)
-            letters = is_letter.take(points)
+            alphabet = np.arange(points.max() + 1, dtype=np.uint32).view("U1")
+            letters = np.strings.isalpha(alphabet).take(points)
             kept = letters | np.append(letters[1:], False)
             symbols = np.where(letters, points, np.uint32(SPACE))[kept]
             sizes = np.add.reduceat(kept, bounds_of([len(t) + 1 for t in lowered])[:-1], dtype=int)
