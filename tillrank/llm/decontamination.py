@@ -19,9 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillrank.llm.tables import checkpoint, without_documents
+from tillrank.llm.tables import checkpoint, spread_texts, without_documents
 from tillrank.llm.texts import ALPHANUMERIC, SpanHasher, bounds_of, ranges, shingles, slab_batches
-from tillrank.session import spread
 
 BLOCKS, BLOCK_VALUES = 4, 1 << 16
 WINDOW_SHARE = 0.8
@@ -185,7 +184,7 @@ def find_leaks(
     or repeated. If a table is empty, so is the result.
     """
     text = F.make_valid_utf8("text").alias("text")
-    texts = spread(documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), text))
+    texts = spread_texts(documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), text))
     items = benchmark.groupBy(text).agg(F.min("item_id").cast("bigint").alias("item_id"))
     items = checkpoint(items)
     passes = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / pass_bytes)

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillrank.functions.batches import to_numbers
+from tillrank.llm.tables import spread_texts
 from tillrank.llm.texts import SLAB_BYTES, bounds_of, slabs
-from tillrank.session import spread
 
 UNDETERMINED = "und"
 MAX_MODEL_CELLS = 1 << 26
@@ -134,7 +134,8 @@ def _count_ngrams(labelled: DataFrame, features: NGrams) -> DataFrame:
                 shards = enumerate(np.split(counts, SHARDS))
                 yield _count_batch({(language, shard): part for shard, part in shards})
 
-    per_task = spread(labelled).mapInArrow(lambda rows: _add_counts(by_language(rows)), COUNTS)
+    labelled = spread_texts(labelled)
+    per_task = labelled.mapInArrow(lambda rows: _add_counts(by_language(rows)), COUNTS)
     return per_task.repartition("lang", "shard").mapInArrow(_add_counts, COUNTS)
 
 

@@ -24,11 +24,10 @@ from pyspark.sql import functions as F
 
 from tillrank.functions.batches import to_vectors
 from tillrank.llm.components import connected_components
-from tillrank.llm.tables import broadcast_if_small, checkpoint, without_documents
+from tillrank.llm.tables import broadcast_if_small, checkpoint, spread_texts, without_documents
 from tillrank.llm.texts import NON_BLANK, SpanHasher, bounds_of, scramble, shingles, slab_batches
 from tillrank.operators.ranking import top_rows
 from tillrank.operators.skew import lookup, salted_join
-from tillrank.session import spread
 
 POSTINGS_PER_TASK = 1000
 
@@ -107,7 +106,7 @@ def _sketch(texts: DataFrame, scheme: MinMaxHash) -> DataFrame:
             yield pa.record_batch(columns, ["node", "size", "digest", "buckets"])
 
     schema = "node bigint, size bigint, digest binary, buckets array<bigint>"
-    return top_rows(spread(texts).mapInArrow(sketch, schema), ["node"], ["digest"], 1)
+    return top_rows(spread_texts(texts).mapInArrow(sketch, schema), ["node"], ["digest"], 1)
 
 
 def _full_sets(texts: DataFrame, wanted: DataFrame, scheme: MinMaxHash) -> DataFrame:

@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillrank.llm.packing_plan import Slot, plan_slots
-from tillrank.llm.tables import checkpoint
+from tillrank.llm.tables import checkpoint, spread_texts
 from tillrank.llm.texts import ranges, slabs
 from tillrank.llm.tokens import TextEncoder, read_tokenizer
-from tillrank.session import small_table, spread
+from tillrank.session import small_table
 
 ENCODED_BYTES = 32 << 20
 PIECES_PER_BATCH = 2048
@@ -43,7 +43,7 @@ def _cut_pieces(texts: DataFrame, definition: str, window: int, separator: int)
             table = pa.table(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
             yield from table.to_batches(PIECES_PER_BATCH)
 
-    return spread(texts).mapInArrow(cut, PIECES)
+    return spread_texts(texts).mapInArrow(cut, PIECES)
 
 
 def _number_by_length(pieces: DataFrame, histogram: np.ndarray) -> DataFrame:

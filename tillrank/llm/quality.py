@@ -15,9 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillrank.functions.batches import to_numbers
-from tillrank.llm.tables import checkpoint
+from tillrank.llm.tables import checkpoint, spread_texts
 from tillrank.llm.texts import bounds_of, flat_bytes, ranges, slabs
-from tillrank.session import spread
 
 PADDING, ECHO, SYMBOLS = 256, 257, 258
 ECHO_REACH = 24
@@ -189,7 +188,7 @@ class QualityModel:
 
     def keep_good(self, documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows, with all their columns, whose ``text`` scores at least the threshold."""
-        return spread(documents).filter(self.score(F.col("text")) >= threshold)
+        return spread_texts(documents).filter(self.score(F.col("text")) >= threshold)
 
 
 def _labelled_sample(documents: DataFrame, labels: DataFrame, training: Training) -> pa.Table:

@@ -10,12 +10,11 @@ from tillrank.llm.near_duplicates import MinMaxHash, near_duplicate_groups
 from tillrank.llm.packing import ids_checksum, pack_documents
 from tillrank.llm.quality import THRESHOLD, fit_quality_model
 from tillrank.llm.repeats import find_repeats, kept_bytes
-from tillrank.llm.tables import checkpoint, read_table
+from tillrank.llm.tables import checkpoint, read_table, spread_texts
 from tillrank.llm.top_k import quantise, top_k_search
 from tillrank.llm.url_filter import judge_urls
 from tillrank.llm.warc_reader import read_warc, resolve_revisits
 from tillrank.llm.warc_writer import page_of, write_warc
-from tillrank.session import spread
 
 URL_RULES = """
 VALUES ('net', '/', 'block'),
@@ -79,7 +78,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     documents, held_out = read_table(spark, folder, "documents"), _in_fold(2, 4)
     guess = fit_language_model(documents.filter(~held_out)).predict(spark, F.col("text"))
     return (
-        spread(documents.select("doc_id", "text"))
+        spread_texts(documents.select("doc_id", "text"))
         .select("doc_id", held_out.alias("held_out"), guess.alias("guess"))
         .select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score")
     )
@@ -111,7 +110,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents, held_out = read_table(spark, folder, "documents"), _in_fold(0, 5)
     model = fit_quality_model(documents, read_table(spark, folder, "labels").filter(~held_out))
     return (
-        spread(documents.select("doc_id", "text"))
+        spread_texts(documents.select("doc_id", "text"))
         .select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
         .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
     )

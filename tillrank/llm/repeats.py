@@ -24,10 +24,9 @@ from pyspark.sql import functions as F
 
 from tillrank.functions.batches import to_numbers, whole_groups
 from tillrank.llm.suffix_array import suffix_array
-from tillrank.llm.tables import broadcast_if_small, checkpoint
+from tillrank.llm.tables import broadcast_if_small, checkpoint, spread_texts
 from tillrank.llm.texts import SpanHasher, bounds_of, flat_bytes, ranges, slab_batches
 from tillrank.operators.skew import lookup, oversized_groups
-from tillrank.session import spread
 
 PLACE_BITS = 20
 STRIDE = 1 << 15
@@ -193,7 +192,7 @@ def _search_blocks(batches: Iterable[pa.RecordBatch], length: int):
 def _candidate_pieces(texts: DataFrame, length: int, choices: int, crowd: int) -> DataFrame:
     """The pieces of text whose anchors occur more than once, each with its block."""
     find = partial(_find_runs, length=length, choices=choices)
-    runs = checkpoint(spread(texts).mapInArrow(find, RUNS))
+    runs = checkpoint(spread_texts(texts).mapInArrow(find, RUNS))
     home = F.col("doc").bitwiseAND(-1 << PLACE_BITS) + F.floor(F.col("start") / HOME_BYTES)
     shared = (
         runs.groupBy("anchor")

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillrank.session import materialize
+from tillrank.session import materialize, spread
 
 BROADCAST_ROWS = 200_000
+BATCH_BYTES = 2 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -13,6 +14,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def spread_texts(texts: DataFrame) -> DataFrame:
+    """Prepare long rows for Python: on all task slots, and in batches of ``BATCH_BYTES``.
+
+    Spark's own bound of 64 MB lets each task hold several such buffers outside the executor's
+    heap. The bound is a setting of the session and stays; no result depends on it.
+    """
+    texts.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return spread(texts)
+
+
 def checkpoint(table: DataFrame) -> DataFrame:
     """Store a table in the shared folder and free the shuffle files that were made for it.
 
