@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import prose, rows_of, table
 from tests.support import read_table
-from tillrank.llm import packing_plan, queries
+from tillrank.llm import packing_plan, queries, tokens
 from tillrank.llm.packing import assemble_sequences, pack_documents
 from tillrank.llm.tokens import TextEncoder, read_tokenizer
 
@@ -48,6 +48,14 @@ def test_encoding_by_distinct_words_equals_encoding_whole_texts(encoder, texts):
     assert_same_ids(encoder, texts)
 
 
+def test_words_beyond_the_encoders_memory_are_still_encoded(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 1000)
+    encoder = TextEncoder(read_tokenizer())
+    for seed in (1, 2, 3, 2):
+        assert_same_ids(encoder, [prose(100, seed), prose(50, 1)])
+    assert len(encoder._remembered) == 100
+
+
 def test_other_kinds_of_tokenizers_get_whole_texts():
     path = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     assert_same_ids(TextEncoder(read_tokenizer(str(path))), ["It's  Two.Words ", None, "é 12"])

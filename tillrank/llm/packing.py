@@ -19,7 +19,7 @@ from tillrank.llm.texts import ranges, slabs
 from tillrank.llm.tokens import TextEncoder, read_tokenizer
 from tillrank.session import small_table
 
-ENCODED_BYTES = 32 << 20
+ENCODED_BYTES = 4 << 20
 PIECES_PER_BATCH = 2048
 MAX_SLICES = 50_000
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -16,6 +17,7 @@ from tillrank.llm.texts import bounds_of, flat_bytes, slabs
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ENCODED_AT_ONCE = 1 << 15
 WORDS_PER_PHRASE = 32
+REMEMBERED_BYTES = 16 << 20
 # The first UTF-8 bytes of the white-space characters beyond ASCII.
 WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
@@ -52,10 +54,13 @@ class TextEncoder:
     """Gives the ids that the tokenizer gives for whole texts, but encodes each distinct word once.
 
     Texts are cut only where the byte-level pattern must cut as well: before a space that opens a
-    word, and between a letter and a mark. Other kinds of tokenizers get whole texts.
+    word, and between a letter and a mark. The first ``REMEMBERED_BYTES`` of words and their ids
+    are kept for later calls. Other kinds of tokenizers get whole texts.
     """
 
     def __init__(self, definition: str):
+        # A task has one core, and the library would start a thread for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -68,6 +73,8 @@ class TextEncoder:
         self._opens_word = ~_byte_set(bytes(range(33)) + WIDE_SPACE_LEADS)
         vocabulary = self.tokenizer.get_vocab()
         self._token_bytes = np.bincount([*vocabulary.values()], [*map(len, vocabulary)]).astype(int)
+        nothing = pa.array([], pa.large_binary())
+        self._remembered = pa.table({"word": nothing, "ids": nothing})
 
     def _word_openings(self, content: np.ndarray) -> np.ndarray:
         """For each byte and the end, whether it is a space that opens a word."""
@@ -97,6 +104,16 @@ class TextEncoder:
         ids, _ = self._encode_whole(_binary_array(content, bounds[~follows]))
         return _binary_array(ids, bounds_of(self._token_bytes[ids]).searchsorted(bounds))
 
+    def _recall_or_encode(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words, as bytes."""
+        known = self._remembered.filter(pc.is_in(self._remembered["word"], words))
+        unknown = words.filter(pc.invert(pc.is_in(words, known["word"])))
+        learned = pa.table({"word": unknown, "ids": self._encode_words(unknown)})
+        if self._remembered.nbytes < REMEMBERED_BYTES:
+            self._remembered = pa.concat_tables([self._remembered, learned]).combine_chunks()
+        both = pa.concat_tables([known, learned])
+        return both["ids"].take(pc.index_in(words, both["word"])).combine_chunks()
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each. Null counts as empty."""
         if not self._by_words:
@@ -107,5 +124,5 @@ class TextEncoder:
         cuts[bounds] = True
         cuts = np.flatnonzero(cuts)
         words = _binary_array(content, cuts).dictionary_encode()
-        ids, offsets = flat_bytes(self._encode_words(words.dictionary).take(words.indices))
+        ids, offsets = flat_bytes(self._recall_or_encode(words.dictionary).take(words.indices))
         return ids.view(self.id_type), offsets[cuts.searchsorted(bounds)] // self.id_type.itemsize
