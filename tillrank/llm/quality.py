@@ -144,14 +144,14 @@ def _descend(texts: pa.Array, labels: np.ndarray, training: Training) -> Weights
     weights = initial_weights(random)
     if not len(labels):
         return weights
-    chunks, bounds = chunk_texts(texts)
     means, squares = dict.fromkeys(weights, 0.0), dict.fromkeys(weights, 0.0)
     for step in range(1, training.steps + 1):
         rows = random.integers(len(labels), size=training.batch_rows)
-        counts = bounds[rows + 1] - bounds[rows]
+        chunks, bounds = chunk_texts(texts.take(rows))
+        counts = np.diff(bounds)
         drawn = np.minimum(counts, training.batch_chunks)
         shares = ranges(np.zeros_like(drawn), drawn) + random.random(drawn.sum())
-        picked = bounds[rows].repeat(drawn) + (shares * (counts / drawn).repeat(drawn)).astype(int)
+        picked = bounds[:-1].repeat(drawn) + (shares * (counts / drawn).repeat(drawn)).astype(int)
         gradients = loss_gradients(weights, chunks[picked], bounds_of(drawn), labels[rows])
         rate = training.learning_rate * (1 - (step - 1) / training.steps)
         rate *= np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
