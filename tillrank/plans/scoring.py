@@ -43,10 +43,11 @@ def score_candidates(
     """Score the distinct pairs of a candidate table with a ranker that an earlier job saved.
 
     Features come from the shop's purchases, and gaps and codes are handled as the model saved it,
-    so no label is read and nothing is learned. Writes ``scores/<model>``. Fails if the model is
-    missing or was trained on features that are not made here.
+    so no label is read and nothing is learned. ``candidates`` may also be a folder of tables, such
+    as another job's ``scores``. Writes ``scores/<model>``. Fails if the model is missing or was
+    trained on features that are not made here.
     """
-    pairs = spark.read.parquet(candidates)
+    pairs = read_scores(spark, candidates)
     return _apply_saved(Shop(spark, data_dir), pairs, model_dir, model, output_dir)
 
 
