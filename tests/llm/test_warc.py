@@ -1,12 +1,14 @@
 import gzip
+import tracemalloc
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import prose, rows_of, table
 from tillrank.llm import tables
-from tillrank.llm.warc_reader import read_warc, resolve_revisits
+from tillrank.llm.warc_reader import _Archive, read_warc, resolve_revisits
 from tillrank.llm.warc_writer import page_of, write_warc
 
 PAGES = "page_id bigint, url string, html string"
@@ -47,6 +49,20 @@ def test_gzip_members_inside_a_stored_payload(spark, tmp_path):
     assert rows_of(found) == [(f"<urn:outer{i}>", inner) for i in range(3)]
 
 
+@pytest.mark.parametrize("opening", [b"", b"WARC/1.0\r\nContent-Length: 999999999\r\n\r\n"])
+def test_a_false_member_is_rejected_without_being_held(opening):
+    # A made-up download that inflates a thousandfold, with or without a forged header.
+    inflated = 128 << 20
+    download = gzip.compress(opening + bytes(inflated))
+    archive = _Archive(pa.BufferReader(download), 0, len(download))
+    tracemalloc.start()
+    try:
+        assert archive.successor(0) is None
+        assert tracemalloc.get_traced_memory()[1] < inflated / 2
+    finally:
+        tracemalloc.stop()
+
+
 def test_a_broken_chain_is_reported(spark, tmp_path):
     # The second record is cut off on purpose.
     (tmp_path / "a.warc").write_bytes(record(b"whole") + record(b"x" * 300)[:-50])

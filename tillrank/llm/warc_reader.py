@@ -65,22 +65,38 @@ class _Archive:
         offsets = (self.start + match.start() for match in re.finditer(magic, self.held))
         return [offset for offset in offsets if offset < self.stop]
 
-    def _inflate(self, offset: int) -> tuple[bytes, int | None]:
-        """The content and the end of the gzip member here; no end if there is no whole one."""
-        stream, parts = zlib.decompressobj(wbits=31), []
+    def _inflate(self, offset: int) -> Iterator[tuple[bytes, int | None]]:
+        """The gzip member here in bounded parts. The last part of a whole one has its end."""
+        stream = zlib.decompressobj(wbits=31)
         while not stream.eof and (chunk := self.read(offset, READ_BYTES)):
             try:
-                parts.append(stream.decompress(chunk))
+                part = stream.decompress(chunk)
             except zlib.error:
-                break
+                return
             offset += len(chunk)
-        return b"".join(parts), offset - len(stream.unused_data) if stream.eof else None
+            yield part, offset - len(stream.unused_data) if stream.eof else None
+
+    def _member_end(self, offset: int) -> int | None:
+        """Where the gzip member here ends, if it holds exactly one record or nothing.
+
+        A payload may hold a member that inflates to any size. So only the header is kept, and
+        inflating stops once the content outgrows what that declares.
+        """
+        head, size, declared = b"", 0, None
+        for part, end in self._inflate(offset):
+            size += len(part)
+            if declared is None:
+                head += part
+                if end or BLANK_LINE in head or len(head) >= MAX_HEADER_BYTES:
+                    declared = _record_size(head) or 0
+            if end or (declared is not None and size > declared):
+                return end if size == declared else None
+        return None
 
     def successor(self, offset: int) -> int | None:
         """Where the record here ends; none if the bytes here are no well-formed record."""
         if self.compressed:
-            content, end = self._inflate(offset)
-            return end if not content or _record_size(content) == len(content) else None
+            return self._member_end(offset)
         wanted = READ_BYTES
         while BLANK_LINE not in (head := self.read(offset, wanted)) and wanted < MAX_HEADER_BYTES:
             wanted *= 4
@@ -89,7 +105,9 @@ class _Archive:
         return offset + size if closed else None
 
     def record(self, offset: int, end: int) -> bytes:
-        return self._inflate(offset)[0] if self.compressed else self.read(offset, end - offset)
+        if self.compressed:
+            return b"".join(part for part, _ in self._inflate(offset))
+        return self.read(offset, end - offset)
 
 
 def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, _Archive]]:
