@@ -3,6 +3,8 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import prose, rows_of, table, words
 from tillrank.llm import near_duplicates, tables
@@ -71,6 +73,21 @@ def test_links_that_bypass_the_hub_are_found(spark):
     )
 
 
+@pytest.mark.parametrize("hub", [0, 2999])
+def test_the_work_of_a_hot_hub_is_split_whatever_its_id(spark, hub, capsys):
+    cluster = spark.newSession()
+    cluster.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    cluster.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
+    cluster.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "200k")
+    shingles = F.transform(F.sequence(F.lit(1), F.lit(200)), lambda n: F.xxhash64("id", n))
+    sets = cluster.range(3000).select(F.col("id").alias("node"), shingles.alias("shingles"))
+    pairs = sets.select("node", F.lit(hub).cast("bigint").alias("hub"))
+    links = near_duplicates._confirm(*map(tables.checkpoint, (pairs, sets)), MinMaxHash())
+    assert links.collect() == [(hub, hub)]
+    links.explain()
+    assert "(skew=true) [hub" in capsys.readouterr().out
+
+
 def test_minima_and_maxima_both_estimate_similarity():
     scheme, base = MinMaxHash(shingle_words=1, bands=2000), words(300, 1)
     texts = pa.array([" ".join(base[:240]), " ".join(base[60:])])

@@ -136,16 +136,20 @@ def _spokes(nodes: DataFrame) -> DataFrame:
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, scheme: MinMaxHash) -> DataFrame:
-    """The distinct pairs of nodes whose full sets reach the threshold."""
-    ends = [F.least(*pairs.columns).alias("low"), F.greatest(*pairs.columns).alias("high")]
-    overlap = F.size(F.array_intersect("low_set", "high_set"))
+    """The distinct pairs of a ``node`` and a ``hub`` whose full sets reach the threshold.
+
+    One hub may be in a large part of all pairs, so its set is joined last and is never shuffled
+    once per pair. By then the rows carry the nodes' sets, and Spark, which judges skew by bytes,
+    sees how much work the hub is and splits it.
+    """
+    overlap = F.size(F.array_intersect("shingles", "hub_set"))
     return (
-        pairs.select(ends)
-        .distinct()
-        .join(sets.toDF("high", "high_set"), "high")
-        .join(sets.toDF("low", "low_set"), "low")
-        .filter(F.size("high_set") <= scheme.largest_partner(F.size("low_set"), overlap))
-        .select("high", "low")
+        pairs.groupBy(F.least("node", "hub"), F.greatest("node", "hub"))
+        .agg(F.min("node").alias("node"), F.max("hub").alias("hub"))
+        .join(sets, "node")
+        .join(sets.toDF("hub", "hub_set"), "hub")
+        .filter(F.size("hub_set") <= scheme.largest_partner(F.size("shingles"), overlap))
+        .select("node", "hub")
     )
 
 
@@ -211,7 +215,7 @@ def _pairs_across(entries: DataFrame) -> DataFrame:
     return (
         salted_join(seekers, partners, "key", "node", POSTINGS_PER_TASK)
         .filter("component != other.component AND size <= other.reach AND other.size <= reach")
-        .select("node", F.col("other.node").alias("other"))
+        .select("node", F.col("other.node").alias("hub"))
     )
 
 
@@ -221,7 +225,7 @@ def _link_nodes(nodes: DataFrame, texts: DataFrame, scheme: MinMaxHash) -> DataF
     involved = spokes.select(F.explode(F.array("node", "hub")).alias("node")).distinct()
     wanted = nodes.select("node", "digest").join(involved, "node")
     sets = checkpoint(_full_sets(texts, wanted, scheme))
-    components = connected_components(_confirm(spokes.select("node", "hub"), sets, scheme))
+    components = connected_components(_confirm(spokes, sets, scheme))
 
     divided = (
         _with_component(spokes, components)
