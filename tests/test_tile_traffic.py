@@ -37,3 +37,14 @@ def test_growth_of_products_sends_no_text(cells, sent):
     products = np.triu(MATRIX @ MATRIX.T, 1)
     assert sorted(found) == [(i, j, products[i, j]) for i, j in np.argwhere(products)]
     assert without_text(sent)
+
+
+def test_neighbours_send_no_text_and_still_tie_in_text_order(cells, sent):
+    named = cells.withColumn("row", cells.row.cast("string"))
+    found = similarity.nearest_rows(named, 3, "product").select("row", "place", "neighbour")
+    expected = []
+    for i, products in enumerate(MATRIX @ MATRIX.T):
+        others = sorted((-products[j], str(j)) for j in np.flatnonzero(products) if j != i)
+        expected += [(str(i), place, name) for place, (_, name) in enumerate(others[:3], 1)]
+    assert sorted(found.collect()) == sorted(expected)
+    assert without_text(sent)
