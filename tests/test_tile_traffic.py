@@ -48,3 +48,12 @@ def test_neighbours_send_no_text_and_still_tie_in_text_order(cells, sent):
         expected += [(str(i), place, name) for place, (_, name) in enumerate(others[:3], 1)]
     assert sorted(found.collect()) == sorted(expected)
     assert without_text(sent)
+
+
+def test_cosine_totals_send_no_text(spark, cells, sent):
+    asked = small_table(spark, [(0, "basket 1"), (0, "unknown")], "row bigint, feature string")
+    units = MATRIX / np.linalg.norm(MATRIX, axis=1, keepdims=True)
+    total = units[0] @ units.T @ np.sign(MATRIX[:, 1])
+    found = similarity.cosine_to_holders(cells, asked).collect()
+    assert found == [(0, "basket 1", pytest.approx(total))]
+    assert without_text(sent)
