@@ -57,3 +57,9 @@ def test_cosine_totals_send_no_text(spark, cells, sent):
     found = similarity.cosine_to_holders(cells, asked).collect()
     assert found == [(0, "basket 1", pytest.approx(total))]
     assert without_text(sent)
+
+
+def test_a_cell_carries_only_the_hubs_that_its_row_holds(cells, sent):
+    similarity.nearest_rows(cells, 3, "cosine", tiling=similarity.Tiling(hub_rows=0))
+    carried = {cell.row: len(cell.hubs) for cell in sent[0].collect()}
+    assert carried == dict(enumerate(np.count_nonzero(MATRIX, axis=1)))
