@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillrank.columns import ARTICLE, CUSTOMER, PAIR
 from tillrank.functions.scalars import tie_key
+from tillrank.operators.codes import Codes
 from tillrank.operators.ranking import top_rows
 from tillrank.operators.skew import lookup
 from tillrank.session import materialize
@@ -56,6 +57,8 @@ def nearly_nearest_customers(
     most promising neighbours by that floor are compared in full.
     """
     owned = with_set_sizes(purchases)
+    codes = Codes.of(owned, CUSTOMER, ordered=True)
+    owned = materialize(codes.encode(owned, CUSTOMER))
     met = shortlist_meetings(owned, count, paired_articles)
     scale = F.sqrt(F.col("size") * F.col("neighbour_size"))
     floor = F.size(F.array_union(F.collect_set(ARTICLE), F.collect_set("second"))) / scale
@@ -75,4 +78,4 @@ def nearly_nearest_customers(
         .filter(tie_key("similarity") >= tie_key(F.lit(min_similarity)))
     )
     best = top_rows(scored, [CUSTOMER], [tie_key("similarity").desc(), NEIGHBOUR], count)
-    return best.drop("place")
+    return codes.decode(codes.decode(best.drop("place"), CUSTOMER), NEIGHBOUR)
