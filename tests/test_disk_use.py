@@ -5,8 +5,10 @@ from urllib.parse import urlparse
 
 import numpy as np
 
+from tests.support import recorded_plans
+from tillrank.models import alternating
 from tillrank.models.alternating import factorise
-from tillrank.models.factors import als_method
+from tillrank.models.factors import als_method, svdpp_method
 from tillrank.session import materialize, shared_folder, small_table
 
 
@@ -36,3 +38,21 @@ def test_only_the_latest_factors_stay_on_disk(spark):
     # Each side keeps its cells and its factors.
     assert len(checkpoints(spark) - earlier) <= 4
     assert all(len(row.factors) == 2 for side in sides for row in side.collect())
+
+
+def test_factors_travel_in_waves_that_change_no_result(spark, monkeypatch):
+    cells = [(i, j, 1) for i, j in np.argwhere(np.random.default_rng(4).random((20, 6)) < 0.5)]
+    entries = small_table(spark, cells, "user_idx bigint, item_idx bigint, units bigint")
+
+    def fitted(block_cells):
+        sides = factorise(entries, svdpp_method(2, max_sweeps=1), block_cells=block_cells)
+        return [row.factors for side in sides for row in sorted(side.collect())]
+
+    at_once = fitted(1_000)
+    monkeypatch.setattr(alternating, "parallelism", lambda table: 2)
+    monkeypatch.setattr(alternating, "WAVE_CELLS", 1)
+    with recorded_plans(spark) as plans:
+        in_waves = fitted(len(cells) // 3 + 1)
+    np.testing.assert_allclose(in_waves, at_once, atol=1e-12)
+    # Three half-sweeps serve three blocks, two at a time.
+    assert sum("CoGroupsInArrow" in plan for plan in plans) == 6
