@@ -1,5 +1,6 @@
 """Finished steps leave neither shuffle files nor superseded checkpoints behind."""
 
+from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -10,6 +11,8 @@ from tillrank.models import alternating
 from tillrank.models.alternating import factorise
 from tillrank.models.factors import als_method, svdpp_method
 from tillrank.session import materialize, shared_folder, small_table
+from tillrank.sources.workspace import Workspace
+from tillrank.streaming.copurchases import CopurchaseCounter
 
 
 def shuffle_files(spark):
@@ -56,3 +59,13 @@ def test_factors_travel_in_waves_that_change_no_result(spark, monkeypatch):
     np.testing.assert_allclose(in_waves, at_once, atol=1e-12)
     # Three half-sweeps serve three blocks, two at a time.
     assert sum("CoGroupsInArrow" in plan for plan in plans) == 6
+
+
+def test_a_counted_batch_leaves_no_working_files(spark, tmp_path):
+    rows = [(date(2024, 3, 1), "a", article) for article in (1, 1, 2)]
+    batch = small_table(spark, rows, "t_dat date, customer_id string, article_id bigint")
+    counter = CopurchaseCounter(Workspace(spark, str(tmp_path)))
+    earlier = checkpoints(spark)
+    counter.apply(batch, 0)
+    assert checkpoints(spark) <= earlier
+    assert counter.current(min_count=1).collect() == [(1, 2, 2)]

@@ -9,7 +9,7 @@ from tillrank.operators.periods import complete_purchases
 from tillrank.operators.recall import basket_lines
 from tillrank.operators.similarity import added_products
 from tillrank.operators.skew import lookup
-from tillrank.session import materialize
+from tillrank.session import materialize, temporary_tables
 from tillrank.sources.running_table import RunningTable, add_up
 from tillrank.sources.workspace import Workspace
 from tillrank.streaming.batches import follow
@@ -27,8 +27,8 @@ class CopurchaseCounter:
     """Adds to the stored pair counts what each batch's purchases add to their baskets.
 
     Baskets are stored as rows and never expire, since a purchase may come at any time. A batch
-    reads only the stored baskets of its own dates and multiplies those that it touches, in tiles,
-    so a huge basket is no single task.
+    reads only the stored baskets of its own dates and multiplies those that it touches; a huge
+    basket in tiles, so that it is no single task. Nothing but the two tables outlasts a batch.
     """
 
     def __init__(self, workspace: Workspace):
@@ -46,7 +46,11 @@ class CopurchaseCounter:
 
     def apply(self, purchases: DataFrame, batch: int) -> None:
         """Count one batch of complete purchases, unless it is counted already."""
-        added = materialize(basket_lines(purchases, DATE))
+        with temporary_tables():
+            self._count(purchases, batch)
+
+    def _count(self, purchases: DataFrame, batch: int) -> None:
+        added = materialize(basket_lines(purchases, DATE).orderBy(DATE, "basket", ARTICLE))
         days = added.agg(F.collect_set(F.unix_date(DATE))).first()[0]
         on_those_days = F.col(DATE).isin([F.date_from_unix_date(F.lit(day)) for day in days])
         stored = self._baskets.unmerged_rows(before=batch).filter(on_those_days)
@@ -61,8 +65,9 @@ class CopurchaseCounter:
                 F.sum("added").cast("double").alias("added"),
             )
         )
-        self._counts.upsert(batch, added_products(cells).toDF(ARTICLE, "other_id", "pair_count"))
-        self._baskets.upsert(batch, added.orderBy(DATE, "basket", ARTICLE))
+        growth = materialize(added_products(cells))
+        self._counts.upsert(batch, growth.toDF(ARTICLE, "other_id", "pair_count"))
+        self._baskets.upsert(batch, added)
 
     def current(self, min_count: int = 3) -> DataFrame:
         """The pairs, smaller id first, that were bought together at least ``min_count`` times."""
