@@ -10,7 +10,8 @@ from tests.support import recorded_plans
 from tillrank.models import alternating
 from tillrank.models.alternating import factorise
 from tillrank.models.factors import als_method, svdpp_method
-from tillrank.session import materialize, shared_folder, small_table
+from tillrank.plans.collaborative import stored_scores
+from tillrank.session import materialize, shared_folder, side_by_side, small_table
 from tillrank.sources.workspace import Workspace
 from tillrank.streaming.copurchases import CopurchaseCounter
 
@@ -69,3 +70,18 @@ def test_a_counted_batch_leaves_no_working_files(spark, tmp_path):
     counter.apply(batch, 0)
     assert checkpoints(spark) <= earlier
     assert counter.current(min_count=1).collect() == [(1, 2, 2)]
+
+
+def test_at_most_two_scorers_share_the_disk(spark, tmp_path):
+    schema = "customer_id string, article_id bigint, label int, pred_score double"
+    pairs = materialize(small_table(spark, [("a", 1, 0, 0.5)], schema))
+    earlier, finished_at_start = checkpoints(spark), []
+
+    def scorer():
+        finished_at_start.append(len([*tmp_path.glob("scores/*/_FINISHED-*")]))
+        return side_by_side(spark, {"step": lambda: materialize(pairs)})["step"]
+
+    scores = stored_scores(Workspace(spark, str(tmp_path)), dict.fromkeys("abc", scorer))
+    assert max(finished_at_start) >= 1
+    assert checkpoints(spark) <= earlier
+    assert (scores.count(), pairs.count()) == (3, 1)
