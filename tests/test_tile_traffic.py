@@ -63,3 +63,17 @@ def test_a_cell_carries_only_the_hubs_that_its_row_holds(cells, sent):
     similarity.nearest_rows(cells, 3, "cosine", tiling=similarity.Tiling(hub_rows=0))
     carried = {cell.row: len(cell.hubs) for cell in sent[0].collect()}
     assert carried == dict(enumerate(np.count_nonzero(MATRIX, axis=1)))
+
+
+def test_a_tile_returns_a_bounded_number_of_neighbours(cells, monkeypatch):
+    sizes, multiply = [], similarity.multiply_cells
+
+    def recording(*arguments):
+        results = multiply(*arguments)
+        sizes.extend(results.rdd.glom().map(len).collect())
+        return results
+
+    monkeypatch.setattr(similarity, "multiply_cells", recording)
+    found = similarity.nearest_rows(cells, 3, "product", tiling=similarity.Tiling(tile_results=9))
+    assert found.count() == sum(sizes) == 36
+    assert max(sizes) <= 2 * 9
