@@ -77,3 +77,22 @@ def test_a_tile_returns_a_bounded_number_of_neighbours(cells, monkeypatch):
     found = similarity.nearest_rows(cells, 3, "product", tiling=similarity.Tiling(tile_results=9))
     assert found.count() == sum(sizes) == 36
     assert max(sizes) <= 2 * 9
+
+
+@pytest.fixture
+def with_bestseller(spark):
+    """A matrix whose first row holds every feature, its cells, and tiles too small for that row."""
+    matrix = np.vstack([np.full(12, 2.0), np.eye(12)[:6] + np.eye(12)[1:7]])
+    rows = [(i, j, matrix[i, j]) for i, j in np.argwhere(matrix)]
+    cells = small_table(spark, rows, "row bigint, feature bigint, weight double")
+    return matrix, cells, similarity.Tiling(block_cells=40)
+
+
+def test_a_long_row_adds_to_cosine_totals_without_entering_a_tile(spark, with_bestseller, sent):
+    matrix, cells, tiling = with_bestseller
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    totals, pairs = units @ units.T @ np.sign(matrix), [(0, 1), (0, 11), (2, 1), (2, 11)]
+    asked = small_table(spark, pairs, "row bigint, feature bigint")
+    found = similarity.cosine_to_holders(cells, asked, tiling).collect()
+    assert sorted(found) == [(*pair, pytest.approx(totals[pair])) for pair in pairs]
+    assert sent and all(table.filter("row = 0").isEmpty() for table in sent)
