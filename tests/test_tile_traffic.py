@@ -96,3 +96,12 @@ def test_a_long_row_adds_to_cosine_totals_without_entering_a_tile(spark, with_be
     found = similarity.cosine_to_holders(cells, asked, tiling).collect()
     assert sorted(found) == [(*pair, pytest.approx(totals[pair])) for pair in pairs]
     assert sent and all(table.filter("row = 0").isEmpty() for table in sent)
+
+
+def test_a_long_row_has_and_is_a_neighbour_without_entering_a_tile(with_bestseller, sent):
+    matrix, cells, tiling = with_bestseller
+    found = similarity.nearest_rows(cells, 6, "product", tiling=tiling)
+    products = matrix @ matrix.T
+    expected = [(i, j, products[i, j]) for i, j in np.argwhere(products) if i != j]
+    assert sorted(found.select("row", "neighbour", "product").collect()) == expected
+    assert sent and all(table.filter("row = 0").isEmpty() for table in sent)
