@@ -2,7 +2,7 @@
 
 import pytest
 
-from tillrank.operators import collaborative
+from tillrank.operators import collaborative, near_customers
 from tillrank.session import small_table
 
 HELD = "customer_id string, article_id bigint, units bigint"
@@ -27,3 +27,13 @@ def test_neighbouring_articles_are_looked_up_by_customer_number(spark, monkeypat
     found = collaborative.with_article_neighbour_score(pairs, held).collect()
     assert sorted(found) == [("b", 2, pytest.approx(3)), ("c", 2, 0)]
     assert kinds == ["bigint"]
+
+
+def test_meetings_are_grouped_where_their_shortlists_are_unpacked(spark):
+    rows = [(customer, 1, 1) for customer in range(3)]
+    owned = small_table(spark, rows, "customer_id bigint, article_id bigint, size bigint")
+    met = near_customers.shortlist_meetings(owned, 1, 12)
+    grouped = met.groupBy("customer_id", "neighbour_id").count()
+    plan = grouped._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.split("Generate")[0]
+    assert sorted(grouped.collect()) == [(0, 1, 1), (1, 0, 1), (2, 0, 1), (2, 1, 1)]

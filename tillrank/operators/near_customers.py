@@ -13,9 +13,10 @@ from tillrank.functions.scalars import tie_key
 from tillrank.operators.codes import Codes
 from tillrank.operators.ranking import top_rows
 from tillrank.operators.skew import lookup
-from tillrank.session import materialize
+from tillrank.session import materialize, parallelism
 
 NEIGHBOUR = "neighbour_id"
+TASK_SHORTLISTS = 50_000
 
 
 def shortlist_meetings(owned: DataFrame, count: int, paired_articles: int) -> DataFrame:
@@ -23,6 +24,7 @@ def shortlist_meetings(owned: DataFrame, count: int, paired_articles: int) -> Da
 
     ``owned`` holds stored distinct pairs with the customer's ``size``. Pairs of articles are formed
     among a customer's ``paired_articles`` most bought ones, where overlaps are likeliest.
+    Shortlists travel whole to their customers, so grouping the meetings needs no further shuffle.
     """
     buyers = lookup(owned, owned.groupBy(ARTICLE).count(), ARTICLE)
     popular = top_rows(buyers, [CUSTOMER], [F.desc("count"), ARTICLE], paired_articles)
@@ -35,10 +37,21 @@ def shortlist_meetings(owned: DataFrame, count: int, paired_articles: int) -> Da
     )
     key = [ARTICLE, "second"]
     keyed = materialize(article_pairs.unionByName(owned.withColumn("second", F.col(ARTICLE))))
-    shortlists = top_rows(keyed, key, ["size", CUSTOMER], count + 1).select(
-        *key, F.col(CUSTOMER).alias(NEIGHBOUR), F.col("size").alias("neighbour_size")
+    shortlists = (
+        top_rows(keyed, key, ["size", CUSTOMER], count + 1)
+        .groupBy(*key)
+        .agg(F.collect_list(F.struct(CUSTOMER, "size")).alias("listed"))
+        .filter(F.size("listed") > 1)
+        .selectExpr(*key, f"listed.{CUSTOMER} AS ids", "listed.size AS sizes")
+    )
+    tasks = max(parallelism(keyed), keyed.count() // TASK_SHORTLISTS)
+    listed = F.inline(F.arrays_zip("ids", "sizes")).alias(NEIGHBOUR, "neighbour_size")
+    return (
+        lookup(keyed, shortlists, key, "inner")
+        .repartition(tasks, CUSTOMER)
+        .select(*key, CUSTOMER, "size", listed)
+        .filter(F.col(CUSTOMER) != F.col(NEIGHBOUR))
     )
-    return lookup(keyed, shortlists, key, "inner").filter(F.col(CUSTOMER) != F.col(NEIGHBOUR))
 
 
 def with_set_sizes(purchases: DataFrame) -> DataFrame:
