@@ -1,8 +1,12 @@
 """Large tables are shuffled seldom, and with numbers in place of long customer ids."""
 
+from datetime import date
+
 import pytest
 
+from tests.support import recorded_plans, write_shop
 from tillrank.operators import collaborative, near_customers
+from tillrank.plans.features import build_feature_matrix
 from tillrank.session import small_table
 
 HELD = "customer_id string, article_id bigint, units bigint"
@@ -37,3 +41,31 @@ def test_meetings_are_grouped_where_their_shortlists_are_unpacked(spark):
     plan = grouped._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan.split("Generate")[0]
     assert sorted(grouped.collect()) == [(0, 1, 1), (1, 0, 1), (2, 0, 1), (2, 1, 1)]
+
+
+def tiny_shop(folder, nominated):
+    days_and_articles = [(1, 1), (2, 2), (2, 2), (20, 1)]
+    return write_shop(
+        folder,
+        purchases=[
+            {"t_dat": date(2024, 3, day), "customer_id": "a", "article_id": article, "price": 0.5}
+            for day, article in days_and_articles
+        ],
+        nominations=[
+            {"customer_id": customer, "article_id": 1, "strategy": "popularity", "score": 1.0}
+            for customer in nominated
+        ],
+    )
+
+
+def test_candidates_are_ranked_without_a_shuffle_of_their_own(spark, tmp_path):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(setting, -1)
+    try:
+        with recorded_plans(spark) as plans:
+            (row,) = build_feature_matrix(spark, tiny_shop(tmp_path, "a")).collect()
+    finally:
+        spark.conf.unset(setting)
+    (plan,) = (plan for plan in plans if "dense_rank" in plan)
+    assert "Exchange" not in plan.split("dense_rank")[-1].split("Join")[0]
+    assert (row.purchase_position, row.overall_rank) == (2, 1)
