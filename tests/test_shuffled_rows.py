@@ -5,8 +5,8 @@ from datetime import date
 import pytest
 
 from tests.support import recorded_plans, write_shop
-from tillrank.operators import collaborative, near_customers
-from tillrank.plans.features import build_feature_matrix
+from tillrank.operators import collaborative, features, near_customers
+from tillrank.plans.features import build_feature_matrix, pair_history_features
 from tillrank.session import small_table
 
 HELD = "customer_id string, article_id bigint, units bigint"
@@ -69,3 +69,11 @@ def test_candidates_are_ranked_without_a_shuffle_of_their_own(spark, tmp_path):
     (plan,) = (plan for plan in plans if "dense_rank" in plan)
     assert "Exchange" not in plan.split("dense_rank")[-1].split("Join")[0]
     assert (row.purchase_position, row.overall_rank) == (2, 1)
+
+
+def test_pair_history_is_summed_by_number_and_keeps_unknown_customers(spark, tmp_path, monkeypatch):
+    kinds = id_types(monkeypatch, features, "summarise_sales")
+    found = pair_history_features(spark, tiny_shop(tmp_path, ["a", "a", "b", None])).collect()
+    positions = [(row.customer_id, row.purchase_position) for row in found]
+    assert sorted(positions, key=str) == [("a", 2), ("b", 365), (None, 365)]
+    assert kinds == ["bigint"]
