@@ -13,6 +13,7 @@ from tillrank.models.factors import als_method, svdpp_method
 from tillrank.plans.collaborative import stored_scores
 from tillrank.session import materialize, shared_folder, side_by_side, small_table
 from tillrank.sources.workspace import Workspace
+from tillrank.streaming import copurchases
 from tillrank.streaming.copurchases import CopurchaseCounter
 
 
@@ -72,6 +73,26 @@ def test_a_counted_batch_leaves_no_working_files(spark, tmp_path):
     assert counter.current(min_count=1).collect() == [(1, 2, 2)]
 
 
+def test_a_large_batch_is_counted_in_waves_of_numbered_baskets(spark, tmp_path, monkeypatch):
+    def batch(*articles):
+        rows = [(date(2024, 3, day), "a", article) for day in (1, 2) for article in articles]
+        return small_table(spark, rows, "t_dat date, customer_id string, article_id bigint")
+
+    def recording(cells):
+        waves.append((dict(cells.dtypes)["feature"], len(checkpoints(spark) - earlier)))
+        return multiply(cells)
+
+    counter = CopurchaseCounter(Workspace(spark, str(tmp_path)))
+    counter.apply(batch(1, 2), 0)
+    waves, multiply, earlier = [], copurchases.added_products, checkpoints(spark)
+    monkeypatch.setattr(copurchases, "added_products", recording)
+    monkeypatch.setattr(copurchases, "WAVE_LINES", 1)
+    counter.apply(batch(1, 3), 1)
+    # A wave starts with the batch, its own basket numbers and the results of the earlier waves.
+    assert waves == [("bigint", 2), ("bigint", 3)]
+    assert sorted(counter.current(min_count=1).collect()) == [(1, 2, 4), (1, 3, 4), (2, 3, 2)]
+
+
 def test_at_most_two_scorers_share_the_disk(spark, tmp_path):
     schema = "customer_id string, article_id bigint, label int, pred_score double"
     pairs = materialize(small_table(spark, [("a", 1, 0, 0.5)], schema))

@@ -98,5 +98,5 @@ class RunningTable:
         if folded := self._worth_folding(_in_force(finished, batch)):
             rows, first = self.merge(rows.union(self._rows(folded))), folded[0].first
         path = self._path(_Part(first, batch))
-        rows.write.mode("overwrite").parquet(path)
+        rows.write.mode("overwrite").parquet(path, compression="zstd")
         files.write_bytes(self.spark, f"{path}/_FINISHED", b"")

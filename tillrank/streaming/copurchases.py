@@ -1,21 +1,29 @@
 """Keeping co-purchase counts current from a stream in which a basket may span batches."""
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Iterable
+from functools import reduce
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillrank.columns import ARTICLE, DATE, PAIR
+from tillrank.operators.codes import Codes
 from tillrank.operators.periods import complete_purchases
 from tillrank.operators.recall import basket_lines
 from tillrank.operators.similarity import added_products
-from tillrank.operators.skew import lookup
-from tillrank.session import materialize, temporary_tables
+from tillrank.session import materialize, materialize_alone, temporary_tables
 from tillrank.sources.running_table import RunningTable, add_up
 from tillrank.sources.workspace import Workspace
 from tillrank.streaming.batches import follow
 
 BASKET_SCHEMA = "t_dat date, basket string, article_id bigint, units bigint"
 COUNT_SCHEMA = "article_id bigint, other_id bigint, pair_count bigint"
+MAX_WAVES = 8
+# The working files for fewer basket lines than this are not worth jobs of their own.
+WAVE_LINES = 4_000_000
 
 
 def _by_date(lines: DataFrame) -> DataFrame:
@@ -23,12 +31,35 @@ def _by_date(lines: DataFrame) -> DataFrame:
     return add_up(DATE, "basket", ARTICLE)(lines).orderBy(DATE, "basket", ARTICLE)
 
 
+def _on(days: Iterable[int]) -> Column:
+    return F.col(DATE).isin([F.date_from_unix_date(F.lit(int(day))) for day in days])
+
+
+def _growth(stored: DataFrame, added: DataFrame) -> DataFrame:
+    """What the added lines add to the pair counts. The baskets they touch travel as numbers."""
+    lines = stored.withColumn("added", F.lit(0)).unionByName(
+        added.withColumn("added", F.col("units"))
+    )
+    cells = (
+        Codes.of(added, "basket")
+        .encode(lines, "basket")
+        .groupBy(F.col(ARTICLE).alias("row"), F.col("basket").alias("feature"))
+        .agg(
+            F.sum("units").cast("double").alias("weight"),
+            F.sum("added").cast("double").alias("added"),
+        )
+    )
+    growth = added_products(cells).toDF(ARTICLE, "other_id", "pair_count")
+    return growth.sortWithinPartitions(ARTICLE, "other_id")
+
+
 class CopurchaseCounter:
     """Adds to the stored pair counts what each batch's purchases add to their baskets.
 
     Baskets are stored as rows and never expire, since a purchase may come at any time. A batch
     reads only the stored baskets of its own dates and multiplies those that it touches; a huge
-    basket in tiles, so that it is no single task. Nothing but the two tables outlasts a batch.
+    basket in tiles, so that it is no single task. A large batch takes its dates in waves, and the
+    disk holds the working files of one wave. Nothing but the two tables outlasts a batch.
     """
 
     def __init__(self, workspace: Workspace):
@@ -51,22 +82,15 @@ class CopurchaseCounter:
 
     def _count(self, purchases: DataFrame, batch: int) -> None:
         added = materialize(basket_lines(purchases, DATE).orderBy(DATE, "basket", ARTICLE))
-        days = added.agg(F.collect_set(F.unix_date(DATE))).first()[0]
-        on_those_days = F.col(DATE).isin([F.date_from_unix_date(F.lit(day)) for day in days])
-        stored = self._baskets.unmerged_rows(before=batch).filter(on_those_days)
-        touched = added.select("basket").distinct()
-        earlier = lookup(stored, touched, "basket", "left_semi")
-        cells = (
-            earlier.withColumn("added", F.lit(0))
-            .unionByName(added.withColumn("added", F.col("units")))
-            .groupBy(F.col(ARTICLE).alias("row"), F.col("basket").alias("feature"))
-            .agg(
-                F.sum("units").cast("double").alias("weight"),
-                F.sum("added").cast("double").alias("added"),
-            )
-        )
-        growth = materialize(added_products(cells))
-        self._counts.upsert(batch, growth.toDF(ARTICLE, "other_id", "pair_count"))
+        size, days = added.agg(F.count("*"), F.collect_set(F.unix_date(DATE))).first()
+        stored = self._baskets.unmerged_rows(before=batch)
+        size += stored.filter(_on(days)).count()
+        waves = max(1, min(math.ceil(size / WAVE_LINES), MAX_WAVES, len(days)))
+        growth = [
+            materialize_alone(_growth, stored.filter(in_wave), added.filter(in_wave))
+            for in_wave in map(_on, np.array_split(sorted(days), waves))
+        ]
+        self._counts.upsert(batch, reduce(DataFrame.union, growth))
         self._baskets.upsert(batch, added)
 
     def current(self, min_count: int = 3) -> DataFrame:
