@@ -36,3 +36,10 @@ def test_rows_of_a_wide_feature_still_get_their_whole_lists(spark):
         others = sorted((-products[j], j) for j in np.flatnonzero(products) if j != i)
         expected += [(i, place, j, products[j]) for place, (_, j) in enumerate(others[:3], 1)]
     assert sorted(found.select("row", "place", "neighbour", "product").collect()) == expected
+
+
+def test_jaccard_companions_in_small_baskets_are_not_copied_to_tiles(spark, purchases):
+    with recorded_plans(spark) as plans:
+        found = recall.jaccard_edges(purchases, count=1, min_baskets=1).collect()
+    assert sorted(found) == [(1, 2, 2, 2 / 3), (2, 1, 2, 2 / 3), (3, 1, 1, 1 / 2)]
+    assert plans and not any("InArrow" in plan for plan in plans)
