@@ -43,3 +43,14 @@ def test_jaccard_companions_in_small_baskets_are_not_copied_to_tiles(spark, purc
         found = recall.jaccard_edges(purchases, count=1, min_baskets=1).collect()
     assert sorted(found) == [(1, 2, 2, 2 / 3), (2, 1, 2, 2 / 3), (3, 1, 1, 1 / 2)]
     assert plans and not any("InArrow" in plan for plan in plans)
+
+
+def test_lists_of_companions_are_not_collected_by_customer(spark):
+    rows = [("a", 1, 0), ("a", 2, 1), ("a", 4, 2), ("b", 4, 0)]
+    held = small_table(spark, rows, "customer_id string, article_id bigint, days_ago int")
+    rows = [(1, 2, 1.0), (1, 3, 0.5), (1, 4, 0.5), (2, 3, 0.25)]
+    edges = small_table(spark, rows, "article_id bigint, neighbour_id bigint, score double")
+    found = recall.copurchase_candidates(held, edges)
+    assert found.collect() == [("a", 3, 0.75)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate(keys=[customer_id" not in plan
