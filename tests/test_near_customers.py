@@ -17,3 +17,21 @@ def test_meetings_hold_no_text_and_ties_follow_the_ids(spark, monkeypatch):
     found = near_customers.nearly_nearest_customers(purchases, count=1).collect()
     assert sorted(found) == [("10", "8", 1), ("8", "10", 1), ("9", "10", 1)]
     assert kinds == {"bigint"}
+
+
+def test_only_undecided_pairs_are_compared_whether_listed_or_long(spark, monkeypatch):
+    compared, overlaps = [], near_customers._overlaps
+
+    def recording(meetings, owned):
+        compared.extend(meetings.select("size", "neighbour_size").collect())
+        return overlaps(meetings, owned)
+
+    monkeypatch.setattr(near_customers, "_overlaps", recording)
+    monkeypatch.setattr(near_customers, "LIST_ARTICLES", 4)
+    sets = {"a": {0}, "b": {0, 1, 2, 100}, "c": {0, 1, 2, 101}, "d": {*range(16)}}
+    rows = [(name, article) for name in sets for article in sets[name]]
+    purchases = small_table(spark, rows, "customer_id string, article_id bigint")
+    found = near_customers.nearly_nearest_customers(purchases, paired_articles=2).collect()
+    pairs = [(a, b, sets[a], sets[b]) for a in sets for b in sets if a != b]
+    assert sorted(found) == [(a, b, len(x & y) / (len(x) * len(y)) ** 0.5) for a, b, x, y in pairs]
+    assert sorted(compared) == sorted([(4, 4), (4, 16), (16, 4)] * 2)

@@ -5,7 +5,7 @@ the most similar. So every article, and every pair of articles, keeps a shortlis
 with the smallest sets. A customer meets only the shortlists of their own articles and pairs.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillrank.columns import ARTICLE, CUSTOMER, PAIR
@@ -16,7 +16,9 @@ from tillrank.operators.skew import lookup
 from tillrank.session import materialize, parallelism
 
 NEIGHBOUR = "neighbour_id"
+MEETING = [CUSTOMER, NEIGHBOUR, "size", "neighbour_size"]
 TASK_SHORTLISTS = 50_000
+LIST_ARTICLES = 256
 
 
 def shortlist_meetings(owned: DataFrame, count: int, paired_articles: int) -> DataFrame:
@@ -61,33 +63,67 @@ def with_set_sizes(purchases: DataFrame) -> DataFrame:
     return materialize(lookup(owned, sizes, CUSTOMER, "inner"))
 
 
+def _standing(key: Column) -> Column:
+    """A value that is higher for the neighbour who comes first, given their similarity's key."""
+    return F.struct(key.alias("key"), (-F.col(NEIGHBOUR)).alias("precedence"))
+
+
+def _overlaps(meetings: DataFrame, owned: DataFrame) -> DataFrame:
+    """The true number of articles ``shared`` by each two customers who met.
+
+    The smaller set travels to the larger as one list. Where the larger is too long for a list, it
+    is asked for each article of the smaller, which keeps the cost of a pair low even if it is huge.
+    """
+    is_smaller = F.col("size") <= F.col("neighbour_size")
+    smaller = F.when(is_smaller, F.col(CUSTOMER)).otherwise(F.col(NEIGHBOUR)) == F.col("smaller")
+    larger = F.when(is_smaller, F.col(NEIGHBOUR)).otherwise(F.col(CUSTOMER)) == F.col("larger")
+    are_short = F.greatest("size", "neighbour_size") <= LIST_ARTICLES
+    short = owned.filter(F.col("size") <= LIST_ARTICLES)
+    lists = materialize(short.groupBy(CUSTOMER).agg(F.collect_list(ARTICLE)))
+    by_lists = (
+        meetings.filter(are_short)
+        .join(lists.toDF("smaller", "mine"), smaller)
+        .join(lists.toDF("larger", "theirs"), larger)
+        .select(*MEETING, F.size(F.array_intersect("mine", "theirs")).alias("shared"))
+    )
+    return by_lists.unionByName(
+        meetings.filter(~are_short)
+        .join(owned.select(*PAIR).toDF("smaller", "mine"), smaller)
+        .join(owned.select(*PAIR).toDF("larger", "theirs"), larger & F.expr("mine = theirs"))
+        .groupBy(*MEETING)
+        .agg(F.count("*").alias("shared"))
+    )
+
+
 def nearly_nearest_customers(
     purchases: DataFrame, count: int = 20, min_similarity: float = 0.01, paired_articles: int = 12
 ) -> DataFrame:
     """Up to ``count`` neighbours per customer, with the true cosine of their sets of articles.
 
     The shortlists on which two customers meet give a floor for their overlap. The twice ``count``
-    most promising neighbours by that floor are compared in full.
+    most promising neighbours by that floor are compared in full, unless the floor is the whole
+    smaller set already, or even that whole set would not get them a place.
     """
     owned = with_set_sizes(purchases)
     codes = Codes.of(owned, CUSTOMER, ordered=True)
     owned = materialize(codes.encode(owned, CUSTOMER))
     met = shortlist_meetings(owned, count, paired_articles)
     scale = F.sqrt(F.col("size") * F.col("neighbour_size"))
-    floor = F.size(F.array_union(F.collect_set(ARTICLE), F.collect_set("second"))) / scale
-    promise = met.groupBy(CUSTOMER, NEIGHBOUR, "size", "neighbour_size").agg(floor.alias("floor"))
-    chosen = top_rows(promise, [CUSTOMER], [tie_key("floor").desc(), NEIGHBOUR], 2 * count)
-
-    # Going through the smaller set keeps the cost of a pair low even if the other is huge.
-    is_smaller = F.col("size") <= F.col("neighbour_size")
-    smaller = F.when(is_smaller, F.col(CUSTOMER)).otherwise(F.col(NEIGHBOUR)).alias("smaller")
-    larger = F.when(is_smaller, F.col(NEIGHBOUR)).otherwise(F.col(CUSTOMER)).alias("larger")
+    shared = F.size(F.array_union(F.collect_set(ARTICLE), F.collect_set("second")))
+    promise = met.groupBy(*MEETING).agg(shared.alias("shared"))
+    floor, most = tie_key(F.col("shared") / scale), F.least("size", "neighbour_size")
+    chosen = top_rows(promise, [CUSTOMER], [floor.desc(), NEIGHBOUR], 2 * count)
+    last = F.when(F.col("place") == count, _standing(floor))
+    chosen = materialize(
+        chosen.withColumn("last", F.max(last).over(Window.partitionBy(CUSTOMER)))
+        .filter(F.isnull("last") | (_standing(tie_key(most / scale)) >= F.col("last")))
+        .select(*MEETING, "shared")
+    )
+    is_whole = F.col("shared") == most
     scored = (
-        chosen.select(CUSTOMER, NEIGHBOUR, scale.alias("scale"), smaller, larger)
-        .join(owned.select(*PAIR).toDF("smaller", ARTICLE), "smaller")
-        .join(owned.select(*PAIR).toDF("larger", ARTICLE), ["larger", ARTICLE])
-        .groupBy(CUSTOMER, NEIGHBOUR)
-        .agg((F.count("*") / F.max("scale")).alias("similarity"))
+        chosen.filter(is_whole)
+        .unionByName(_overlaps(chosen.filter(~is_whole), owned))
+        .select(CUSTOMER, NEIGHBOUR, (F.col("shared") / scale).alias("similarity"))
         .filter(tie_key("similarity") >= tie_key(F.lit(min_similarity)))
     )
     best = top_rows(scored, [CUSTOMER], [tie_key("similarity").desc(), NEIGHBOUR], count)
