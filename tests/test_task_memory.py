@@ -3,8 +3,12 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
+from tillrank.functions.batches import to_matrix, to_packed
 from tillrank.functions.sparse import SparseTile
+from tillrank.models import alternating
+from tillrank.models.factors import nmf_method
 
 
 def with_peak_bytes(work):
@@ -22,3 +26,17 @@ def test_sparse_tiles_are_multiplied_in_little_memory():
     total, peak = with_peak_bytes(lambda: sum(part.values.sum() for part in parts))
     assert total == 4 * 1_000**2
     assert peak < 40_000_000
+
+
+def test_a_block_does_not_copy_all_factors_that_it_is_sent():
+    random, numbers = np.random.default_rng(5), np.arange(200_000)
+    factors, columns = random.random((len(numbers), 50)), random.permutation(numbers)
+    sent = pa.table({"column": numbers, "factors": to_packed(factors)})
+    sent = pa.Table.from_batches(sent.to_batches(10_000))
+    ones = dict.fromkeys(["units", "n_slices", "reader"], np.ones_like(numbers))
+    cells = pa.table({"row": numbers // 20, "column": columns, **ones})
+    lines = alternating._solve_block(cells, sent, nmf_method(), lambda sums, _: sums, np.eye(50))
+    solved, peak = with_peak_bytes(lambda: pa.Table.from_batches(lines))
+    expected = factors[columns].reshape(-1, 20, 50).sum(axis=1)
+    np.testing.assert_allclose(to_matrix(solved["factors"]), expected)
+    assert peak < factors.nbytes
