@@ -5,7 +5,7 @@ import pytest
 
 from tests.support import recorded_plans
 from tillrank.functions.batches import from_stream
-from tillrank.operators import vector_search
+from tillrank.operators import taste, vector_search
 from tillrank.session import small_table
 
 HELD = "customer_id string, article_id bigint, units bigint"
@@ -21,6 +21,17 @@ def test_held_copies_are_counted_without_shuffling_customer_ids(spark):
     assert plans and not any("hashpartitioning(customer_id" in plan for plan in plans)
 
 
+@pytest.mark.parametrize("task_vectors", [1, 100])
+def test_single_precision_vectors_are_summed_after_their_shuffle(spark, monkeypatch, task_vectors):
+    monkeypatch.setattr(taste, "TASK_VECTORS", task_vectors)
+    vectors = small_table(spark, [(1, [1.0, 0.0]), (2, [0.0, 2.0])], VECTORS)
+    held = small_table(spark, [("a", 1, 3), ("a", 2, 1), ("b", 3, 1)], HELD)
+    profiles = taste.mean_profiles(held, vectors, 2)
+    plan = profiles._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(customer_id" in plan.split("partial_sum")[-1]
+    assert profiles.collect() == [("a", 4, [0.75, 0.5])]
+
+
 @pytest.mark.parametrize("full, expected", [(1, (0.2, 0.9)), (0, (float("inf"), -1))])
 def test_floors_meet_their_profiles_inside_a_block(full, expected):
     customers = pa.table({"customer_id": ["b", "a"], "horizon": [0.2, 0.3]})
