@@ -1,11 +1,14 @@
 """Vectors and long customer ids take part in as few shuffles as a search allows."""
 
+import re
+
 import pyarrow as pa
 import pytest
 
 from tests.support import recorded_plans
 from tillrank.functions.batches import from_stream
 from tillrank.operators import taste, vector_search
+from tillrank.operators.skew import gathered
 from tillrank.session import small_table
 
 HELD = "customer_id string, article_id bigint, units bigint"
@@ -40,3 +43,28 @@ def test_floors_meet_their_profiles_inside_a_block(full, expected):
     (block,) = vector_search._block_with_floors(customers, floors)["block"].to_pylist()
     rows = [tuple(row.values()) for row in from_stream(block).to_pylist()]
     assert rows == [("a", float("inf"), -1), ("b", *expected)]
+
+
+def test_vectors_travel_by_number_and_profiles_bring_their_lists(spark):
+    vectors = small_table(spark, [(1, [1.0, 0.0]), (2, [0.0, 2.0])], VECTORS)
+    held = small_table(spark, [("a", 1, 3), ("a", 2, 1), ("a", 3, 5), ("b", 3, 1)], HELD)
+    profiles = vector_search._with_held(taste.search_profiles(held, vectors, 2), held)
+    plan = profiles._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(customer_id#\d+,", plan)
+    ((customer, profile, articles),) = profiles.collect()
+    assert (customer, profile, sorted(articles)) == ("a", [0.75, 0.5], [1, 2, 3])
+
+
+def test_the_copies_of_a_vector_do_not_grow_with_the_shuffle_partitions(spark):
+    vectors = small_table(spark, [(1, [1.0, 0.0])], VECTORS)
+    held = small_table(spark, [(str(i), 1, 1) for i in range(50)], HELD)
+    plan = taste._ready_to_sum(held, vectors)._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"hashpartitioning\(customer_id#\d+, (\d+)", plan) == ["2"]
+
+
+def test_only_ordinary_keys_are_gathered_and_no_row_is_lost(spark):
+    keys = "CASE WHEN id < 40 THEN 'hot' WHEN id % 5 > 0 THEN string(id % 5) END AS key"
+    ordinary, rest = gathered(spark.range(60, numPartitions=6).selectExpr("id", keys), "key", 10)
+    assert sorted(row.id for row in rest.collect()) == [*range(40)]
+    assert sorted(row.id for row in ordinary.collect()) == [*range(40, 60)]
+    assert len(set(ordinary.selectExpr("key", "spark_partition_id()").collect())) == 5
